@@ -47,12 +47,12 @@ def _conform_column(c: Column, source: T.DataType, target: T.DataType) -> Column
         if isinstance(source, (T.FloatType, T.DoubleType)):
             # Go through the shortest decimal text of the double so that 12.345
             # (stored as 12.3449999...) rounds half up to 12.35.
-            exact = F.try_cast(c.cast("string"), T.DecimalType(38, 10))
-            return F.try_cast(F.round(exact, target.scale), target)
-        return F.try_cast(c, target)
+            exact = (c.cast("string")).try_cast(T.DecimalType(38, 10))
+            return (F.round(exact, target.scale)).try_cast(target)
+        return (c).try_cast(target)
     if isinstance(target, T.StringType):
         return c.cast(target)
-    return F.try_cast(c, target)
+    return (c).try_cast(target)
 
 
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
