@@ -18,26 +18,52 @@ SUBMITTED_MONEY = "decimal(12,2)"
 SUBMITTED_QTY = "decimal(10,1)"
 
 
-def _line(x: Column, i: Column) -> Column:
-    service, item_type = J.field(x, "service_id"), J.field(x, "item_type")
-    qty, unit, sub = J.field(x, "quantity"), J.field(x, "unit_price"), J.field(x, "subtotal")
-    pieces, desc = J.field(x, "total_pieces"), J.field(x, "description")
-    quantity = J.number(qty, SUBMITTED_QTY)
-    unit_price = J.number(unit, SUBMITTED_MONEY)
-    subtotal = J.number(sub, SUBMITTED_MONEY)
-    service_id = J.number(service, "bigint")
-    complete = (J.is_given(service) & J.is_given(item_type) & J.is_given(qty)
-                & J.is_given(unit) & J.is_given(sub))
+LINE_FIELDS = ("service_id", "item_type", "quantity", "total_pieces", "unit_price",
+               "subtotal", "description")
+
+
+def _line_values(x: Column, i: Column) -> Column:
+    """First pass: each field's sub-value and JSON type, extracted once."""
+    parts = [(i + 1).cast("int").alias("line_no")]
+    for name in LINE_FIELDS:
+        sub = J.field(x, name)
+        parts += [sub.alias(name), J.json_type(sub).alias(f"{name}_type")]
+    return F.struct(*parts)
+
+
+def _typed_number(x: Column, name: str, dtype: str) -> Column:
+    sub, kind = x[name], x[f"{name}_type"]
+    is_num = kind.isin(*J.NUMERIC_TYPES) | kind.startswith("DECIMAL")
+    return (F.when(kind == "STRING", F.try_variant_get(sub, "$", "string").try_cast(dtype))
+            .when(is_num, F.try_variant_get(sub, "$", dtype)))
+
+
+def _given(x: Column, name: str) -> Column:
+    kind = x[f"{name}_type"]
+    return kind.isNotNull() & (kind != "VOID")
+
+
+def _typed_line(x: Column) -> Column:
+    """Second pass: typed values and the completeness flag."""
+    quantity = _typed_number(x, "quantity", SUBMITTED_QTY)
+    unit_price = _typed_number(x, "unit_price", SUBMITTED_MONEY)
+    subtotal = _typed_number(x, "subtotal", SUBMITTED_MONEY)
+    service_id = _typed_number(x, "service_id", "bigint")
+    item_type = F.when(_given(x, "item_type"),
+                       F.try_variant_get(x["item_type"], "$", "string"))
+    complete = (_given(x, "service_id") & _given(x, "item_type") & _given(x, "quantity")
+                & _given(x, "unit_price") & _given(x, "subtotal"))
     return F.struct(
-        (i + 1).cast("int").alias("line_no"),
+        x["line_no"].alias("line_no"),
         service_id.alias("service_id"),
-        J.text(item_type).alias("item_type"),
+        item_type.alias("item_type"),
         quantity.alias("quantity"),
-        J.number(qty, "decimal(20,4)").alias("quantity_exact"),
-        J.number(pieces, "decimal(20,4)").alias("pieces_exact"),
+        _typed_number(x, "quantity", "decimal(20,4)").alias("quantity_exact"),
+        _typed_number(x, "total_pieces", "decimal(20,4)").alias("pieces_exact"),
         unit_price.alias("unit_price"),
         subtotal.alias("subtotal"),
-        J.text(desc).alias("description"),
+        F.when(_given(x, "description"), F.try_variant_get(x["description"], "$", "string"))
+        .alias("description"),
         (complete & service_id.isNotNull() & quantity.isNotNull() & unit_price.isNotNull()
          & subtotal.isNotNull()).alias("is_complete"),
     )
@@ -68,7 +94,7 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
         J.is_given(status).alias("has_status"),
         J.text(status).alias("payment_status"),
         J.text(J.field(v, "payment_method")).alias("payment_method"),
-        F.transform(items, _line).alias("items"),
+        F.transform(F.transform(items, _line_values), _typed_line).alias("items"),
     )
 
 

@@ -158,3 +158,118 @@ def priced_lines(path):
                 subtotal=q(d * qty, 2), description=desc or None,
                 submitted=q(sub, 2) if sub is not None else None)
     return out
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def _integral(v):
+    n = number(v)
+    return int(n) if n is not None and n == int(n) else None
+
+
+def validated(path):
+    """seq -> (row, body, reason) for every distinct request."""
+    services = {r["id"] for r in rows(path, "service_catalog")}
+    staff = {r["id"] for r in rows(path, "staff_users")}
+    first = {}
+    for r in rows(path, "order_feed"):
+        first.setdefault(r["seq"], r)
+    out = {}
+    for seq, r in first.items():
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            body = None
+        out[seq] = (r, body, _reason(r, body, services, staff))
+    return out
+
+
+def _reason(r, body, services, staff):
+    if not isinstance(body, dict):
+        return "malformed"
+    for key in ("customer_name", "customer_phone"):
+        if body.get(key) in (None, ""):
+            return "missing_customer"
+    items = body.get("items")
+    if not isinstance(items, list) or not items:
+        return "no_items"
+    for x in items:
+        if not isinstance(x, dict):
+            return "bad_line"
+        if any(x.get(k) is None for k in ("service_id", "item_type", "quantity", "unit_price",
+                                          "subtotal")):
+            return "bad_line"
+        if any(number(x.get(k)) is None for k in ("quantity", "unit_price", "subtotal")):
+            return "bad_line"
+        sid = _integral(x.get("service_id"))
+        if sid is None or sid not in services:
+            return "bad_line"
+    if "payment_status" in body and body["payment_status"] is not None \
+            and body["payment_status"] not in ("paid", "unpaid"):
+        return "bad_status"
+    if r["staff_id"] not in staff:
+        return "unknown_staff"
+    return None
+
+
+def accepted_requests(path):
+    return sorted(((seq, r, b) for seq, (r, b, why) in validated(path).items() if why is None),
+                  key=lambda t: t[0])
+
+
+def upserted(path):
+    """phone -> (id, name, address, created_at) after the accepted requests."""
+    customers = {}
+    for c in rows(path, "customers"):
+        customers.setdefault(c["phone"], [c["id"], c["name"], c["address"], c["created_at"]])
+    next_id = max([c["id"] for c in rows(path, "customers")] or [0])
+    for seq, r, b in accepted_requests(path):
+        phone = _text(b["customer_phone"])
+        if phone not in customers:
+            next_id += 1
+            customers[phone] = [next_id, None, None, r["event_ts"]]
+        customers[phone][1] = _text(b["customer_name"])
+        address = b.get("customer_address")
+        if isinstance(address, str) and address != "":
+            customers[phone][2] = address
+    return customers
+
+
+def ingested(path):
+    """(sales by seq, lines by (seq, line_no)) the feed appends."""
+    customers = upserted(path)
+    by_phone = {}
+    for c in rows(path, "customers"):
+        by_phone[c["phone"]] = min(by_phone.get(c["phone"], c["id"]), c["id"])
+    sale_id = max([s["id"] for s in rows(path, "sale_headers")] or [0])
+    item_id = max([i["id"] for i in rows(path, "sale_items")] or [0])
+    sales, lines = {}, {}
+    for seq, r, b in accepted_requests(path):
+        sale_id += 1
+        phone = _text(b["customer_phone"])
+        status = _text(b.get("payment_status"))
+        method = _text(b.get("payment_method"))
+        total = sum((number(x["subtotal"]) for x in b["items"]), D(0))
+        sales[seq] = dict(
+            sale_id=sale_id, customer_id=by_phone.get(phone, customers[phone][0]),
+            staff_id=r["staff_id"], total_amount=q(total, 2), payment_status=status,
+            payment_date=r["event_ts"] if status == "paid" else None,
+            payment_method=method or None, created_at=r["event_ts"],
+            line_count=len(b["items"]))
+        for n, x in enumerate(b["items"], 1):
+            item_id += 1
+            pieces = number(x.get("total_pieces"))
+            pieces = int(pieces) if pieces is not None else 0
+            desc = _text(x.get("description"))
+            lines[(seq, n)] = dict(
+                item_id=item_id, sale_id=sale_id, service_id=_integral(x["service_id"]),
+                item_type=_text(x["item_type"]), quantity=q(number(x["quantity"]), 1),
+                total_pieces=pieces or 1, unit_price=q(number(x["unit_price"]), 2),
+                subtotal=q(number(x["subtotal"]), 2), description=desc or None)
+    return sales, lines
