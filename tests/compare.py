@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
+
+import duckdb
 
 
 def _norm(v):
@@ -43,3 +46,18 @@ def assert_same(df, con, sql, ordered=False):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"
+
+
+TABLES = ["staff_users", "service_catalog", "pricelist_docs", "customers", "sale_headers",
+          "sale_items", "order_feed", "payment_updates", "item_edits", "staff_changes",
+          "service_changes", "pricelist_changes"]
+
+
+def duck_for(path: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        file = os.path.join(path, f"{name}.parquet")
+        if os.path.exists(file):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{file}')")
+    return con

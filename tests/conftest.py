@@ -5,20 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from compare import duck_for
 from ledger_analytics.session import get_session
 
-TABLES = ["staff_users", "service_catalog", "pricelist_docs", "customers", "sale_headers",
-          "sale_items", "order_feed", "payment_updates", "item_edits", "staff_changes",
-          "service_changes", "pricelist_changes"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
@@ -32,7 +23,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_dir() -> str:
-    return data_dir("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -40,16 +31,6 @@ def odd_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
-def duck_for(path: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        file = os.path.join(path, f"{name}.parquet")
-        if os.path.exists(file):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{file}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)

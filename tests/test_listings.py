@@ -6,8 +6,7 @@ from ledger_analytics.operators import customers as C
 from ledger_analytics.operators import details as D
 from ledger_analytics.operators import listings as L
 from ledger_analytics.plans import listings as P
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 
 CASES = [
     (P.sales_in_period, L.SALES_IN_LAST_31_DAYS_SQL, False),

@@ -4,7 +4,7 @@ import pytest
 
 from ledger_analytics.operators import reports as R
 from ledger_analytics.plans import reports as P
-from compare import assert_same
+from compare import assert_same, duck_for
 
 CASES = [
     (P.daily_revenue, R.DAILY_REVENUE_SQL, True),
@@ -34,8 +34,7 @@ def test_report_matches_sql(spark, sf_dir, duck, job, sql, ordered):
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_on_odd_rows(spark, odd_dir, job, sql, ordered):
-    from conftest import duck_for
-    assert_same(job(spark, odd_dir), duck_for(odd_dir), sql, ordered)
+        assert_same(job(spark, odd_dir), duck_for(odd_dir), sql, ordered)
 
 
 def test_empty_day_gives_one_zero_row(spark, sf_dir):
