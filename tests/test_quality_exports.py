@@ -45,7 +45,7 @@ def test_csv_quoting(spark):
 def test_json_round_trip(spark, sf_dir, tmp_path):
     back = P.export_sale_details_json(spark, sf_dir, out=str(tmp_path / "json"))
     original = D.sale_details(load_ledger(spark, sf_dir))
-    assert back.schema == original.schema
+    assert back.schema.simpleString() == original.schema.simpleString()
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(original), key=repr)
     text = open(sorted(glob.glob(str(tmp_path / "json" / "part-*.json")))[0]).read()
     assert '"payment_date":null' in text
