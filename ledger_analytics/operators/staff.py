@@ -10,7 +10,10 @@ small however large the ledger grows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 ROLES = ("admin", "staff")
@@ -128,6 +131,8 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def apply_staff_changes(users: DataFrame, changes: DataFrame,
                         shop: str = "shop") -> tuple[DataFrame, DataFrame]:
     """Users after the changes, and the refused changes with a reason."""
+    # Ship this module's fold with the task so workers need not import the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     user_rows = users.select(F.lit(shop).alias("shop"), F.lit("user").alias("kind"),
                              *USER_COLUMNS)
     change_rows = changes.select(F.lit(shop).alias("shop"), F.lit("change").alias("kind"),
