@@ -93,39 +93,6 @@ def customer_orders_flat(ledger: Ledger) -> DataFrame:
             .orderBy("customer_id", F.col("created_at").desc(), F.col("sale_id").desc()))
 
 
-def customer_history(ledger: Ledger, customer_ids=None) -> DataFrame:
-    """Each customer with summary totals and a nested list of orders, newest
-    first; each order has its staff name and lines (staff and service joins
-    are inner).  One row per customer: use ``customer_orders_flat`` for
-    accounts too active for a single row."""
-    summary = customer_summary(ledger, ordered=False)
-    sales = ledger.sales
-    if customer_ids is not None:
-        ids = list(customer_ids)
-        summary = summary.filter(F.col("id").isin(ids))
-        sales = sales.filter(F.col("customer_id").isin(ids))
-    staff = ledger.users.select(F.col("id").alias("staff_id"),
-                                F.col("full_name").alias("staff_name"))
-    services = ledger.services.select(F.col("id").alias("service_id"),
-                                      F.col("name").alias("service_name"))
-    lines = (ledger.items.join(services, "service_id")
-             .groupBy("sale_id")
-             .agg(F.sort_array(F.collect_list(F.struct(
-                 F.col("id").alias("item_id"), "quantity", "unit_price", "subtotal",
-                 "item_type", "service_name"))).alias("items")))
-    orders = (sales.join(staff, "staff_id")
-              .join(lines.withColumnRenamed("sale_id", "id"), "id", "left")
-              .select("customer_id", F.struct(
-                  F.col("created_at"), F.col("id"), "total_amount", "payment_status",
-                  "staff_name",
-                  F.coalesce("items", F.array().cast(lines.schema["items"].dataType))
-                  .alias("items")).alias("order"))
-              .groupBy("customer_id")
-              .agg(F.reverse(F.sort_array(F.collect_list("order"))).alias("orders")))
-    return (summary.join(orders.withColumnRenamed("customer_id", "id"), "id", "left")
-            .orderBy(F.col("created_at").desc(), F.col("id").desc()))
-
-
 _TOTALS = """
 WITH t AS (SELECT customer_id, COUNT(*) AS n, SUM(total_amount) AS spent,
                   SUM(CASE WHEN payment_status = 'unpaid' THEN total_amount END) AS owed
