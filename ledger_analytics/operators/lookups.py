@@ -1,0 +1,22 @@
+"""Membership tests against small key sets, with a join when a set is large.
+
+Service and staff ids are checked for every order request and line.  When a
+key set is small (its size is checked first), it is inlined into the plan as
+a hash-set predicate and no join or shuffle is needed; beyond the limit the
+callers fall back to a distributed join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+INLINE_LIMIT = 10_000
+
+
+def small_key_set(df: DataFrame, column: str = "id", limit: int = INLINE_LIMIT) -> list | None:
+    """The distinct non-null keys when there are at most ``limit``, else None."""
+    rows = (df.select(column).where(df[column].isNotNull()).distinct()
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    return [r[0] for r in rows]

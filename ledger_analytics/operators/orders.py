@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledger_analytics.operators.lookups import small_key_set
 from ledger_analytics.operators.sequence import max_id, next_ids, running_total
-from ledger_analytics.sources.feeds import distinct_requests, parse_order_feed
+from ledger_analytics.sources.feeds import (
+    distinct_requests, line_is_complete, line_values, order_lines, parse_order_feed)
 
 VALID_STATUSES = ("paid", "unpaid")
 
@@ -26,30 +28,50 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+def _line_flags(requests: DataFrame, services: DataFrame) -> DataFrame:
+    """Requests with ``bad_line``: some line is incomplete or names a service
+    id not in the catalogue."""
+    ids = small_key_set(services)
+    incomplete = F.exists(F.col("items"), lambda x: ~line_is_complete(x))
+    if ids is not None:
+        known = F.lit(ids) if ids else F.array().cast("array<bigint>")
+        unknown = F.exists(F.col("items"), lambda x: F.coalesce(
+            ~F.array_contains(known, line_values(x)["service_id"]), F.lit(False)))
+        return requests.withColumn("bad_line", incomplete | unknown)
+    line_services = (order_lines(requests).select("seq", "service_id")
+                     .filter(F.col("service_id").isNotNull()))
+    catalogue = services.select(F.col("id").alias("service_id")).distinct()
+    unknown = (line_services.join(catalogue, "service_id", "left_anti")
+               .select("seq").distinct().withColumn("_unknown", F.lit(True)))
+    return (requests.join(unknown, "seq", "left")
+            .withColumn("bad_line", incomplete | F.coalesce(F.col("_unknown"), F.lit(False)))
+            .drop("_unknown"))
+
+
+def _staff_flag(requests: DataFrame, users: DataFrame) -> DataFrame:
+    ids = small_key_set(users)
+    if ids is not None:
+        return requests.withColumn("staff_known", F.col("staff_id").isin(ids))
+    staff = users.select(F.col("id").alias("staff_id")).distinct().withColumn(
+        "staff_known", F.lit(True))
+    return requests.join(staff, "staff_id", "left").withColumn(
+        "staff_known", F.coalesce(F.col("staff_known"), F.lit(False)))
+
+
 def validate_orders(feed: DataFrame, users: DataFrame, services: DataFrame) -> DataFrame:
     """Every distinct request, parsed, with ``reason`` = the first rule it
     fails (null when accepted)."""
     requests = parse_order_feed(distinct_requests(feed))
-    line_services = (requests.select("seq", F.explode("items").alias("l"))
-                     .select("seq", F.col("l.service_id").alias("service_id"))
-                     .filter(F.col("service_id").isNotNull()))
-    known = services.select(F.col("id").alias("service_id")).distinct()
-    unknown_service = (line_services.join(known, "service_id", "left_anti")
-                       .select("seq").distinct().withColumn("has_unknown_service", F.lit(True)))
-    staff = users.select(F.col("id").alias("staff_id")).distinct().withColumn(
-        "staff_known", F.lit(True))
-    incomplete = F.exists(F.col("items"), lambda x: ~x["is_complete"])
-    checked = (requests.join(unknown_service, "seq", "left").join(staff, "staff_id", "left"))
+    checked = _staff_flag(_line_flags(requests, services), users)
     reason = (F.when(~F.col("is_object"), "malformed")
               .when(_missing(F.col("customer_name")) | _missing(F.col("customer_phone")),
                     "missing_customer")
               .when(F.col("items").isNull() | (F.size("items") == 0), "no_items")
-              .when(incomplete | F.coalesce(F.col("has_unknown_service"), F.lit(False)),
-                    "bad_line")
+              .when(F.col("bad_line"), "bad_line")
               .when(F.col("has_status") & ~F.col("payment_status").isin(*VALID_STATUSES),
                     "bad_status")
-              .when(F.col("staff_known").isNull(), "unknown_staff"))
-    return checked.withColumn("reason", reason).drop("has_unknown_service", "staff_known")
+              .when(~F.col("staff_known"), "unknown_staff"))
+    return checked.withColumn("reason", reason).drop("bad_line", "staff_known")
 
 
 def quarantined(validated: DataFrame) -> DataFrame:
@@ -89,7 +111,7 @@ def upsert_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def new_sales(orders: DataFrame, customers: DataFrame, sale_start: int) -> DataFrame:
     """One sale header per accepted request, in seq order from ``sale_start + 1``."""
     total = F.aggregate(F.col("items"), F.lit(0).cast("decimal(22,2)"),
-                        lambda acc, x: (acc + x["subtotal"]).cast("decimal(22,2)"))
+                        lambda acc, x: (acc + line_values(x)["subtotal"]).cast("decimal(22,2)"))
     status = F.col("payment_status")
     by_phone = customers.groupBy(F.col("phone").alias("customer_phone")).agg(
         F.min("id").alias("customer_id"))
@@ -117,8 +139,7 @@ def new_lines(orders: DataFrame, sales: DataFrame, item_start: int) -> DataFrame
     counts = orders.select("seq", F.size("items").cast("bigint").alias("n"))
     offsets = running_total(counts, "seq", "_through", F.col("n")).select(
         "seq", (F.col("_through") - F.col("n")).alias("_before"))
-    lines = (orders.select("seq", F.explode("items").alias("l"))
-             .select("seq", "l.*")
+    lines = (order_lines(orders)
              .join(offsets, "seq")
              .join(sales.select("seq", "sale_id"), "seq"))
     pieces = F.col("pieces_exact").cast("int")

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledger_analytics.sources.feeds import distinct_requests, parse_order_feed
+from ledger_analytics.sources.feeds import (
+    distinct_requests, line_values, order_lines, parse_order_feed)
 
 # Service slots of the price list, in slot order; service id = slot + 1.
 SERVICE_NAMES = ["Hanging", "Pressing", "Express", "Washing"]
@@ -110,8 +111,9 @@ def basket_requests(feed: DataFrame) -> DataFrame:
 
 
 def basket_lines(requests: DataFrame) -> DataFrame:
-    """One row per submitted line with its item read from item_type."""
-    lines = requests.select("seq", F.explode("items").alias("l")).select("seq", "l.*")
+    """One row per submitted line with its item read from item_type, plus
+    one row with null line columns for a basket without lines."""
+    lines = order_lines(requests, outer=True)
     label = F.col("item_type")
     service = F.regexp_extract(label, ITEM_TYPE_PATTERN, 3)
     names = F.array(*[F.lit(n) for n in SERVICE_NAMES])
@@ -132,11 +134,16 @@ def _priced(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(book), ["p_section", "p_name", "p_service_index"], "left")
 
 
+def _line_pieces() -> Column:
+    """Pieces of one line: null, absent or non-numeric count 0."""
+    return F.coalesce(F.col("pieces_exact").cast("bigint"), F.lit(0))
+
+
 def basket_pieces(requests: DataFrame) -> DataFrame:
     """Per basket: total pieces; null, absent or non-numeric pieces count 0."""
     pieces = F.aggregate(
         F.col("items"), F.lit(0).cast("bigint"),
-        lambda acc, x: acc + F.coalesce(x["pieces_exact"].cast("bigint"), F.lit(0)))
+        lambda acc, x: acc + F.coalesce(line_values(x)["pieces_exact"].cast("bigint"), F.lit(0)))
     return requests.select("seq", pieces.alias("pieces"))
 
 
@@ -144,16 +151,27 @@ def bulk_discount_for_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
     return with_discount(basket_pieces(basket_requests(feed)), discount_bands(flat))
 
 
+def _priced_baskets(feed: DataFrame, flat: DataFrame) -> DataFrame:
+    """Every basket line priced, with its basket's pieces and discount.
+
+    The requests are hash-partitioned by seq after removing copies, so the
+    per-basket window below needs no further shuffle.
+    """
+    lines = _priced(basket_lines(basket_requests(feed)), effective_prices(flat))
+    per_basket = Window.partitionBy("seq")
+    lines = lines.withColumn("pieces", F.sum(_line_pieces()).over(per_basket))
+    return with_discount(lines, discount_bands(flat))
+
+
 def quote_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
     """Per basket: raw total (price times whole quantity), pieces, tier,
     discount amount and final total, all unrounded."""
-    requests = basket_requests(feed)
-    lines = _priced(basket_lines(requests), effective_prices(flat))
+    lines = _priced_baskets(feed, flat)
     whole_qty = F.coalesce(F.col("quantity_exact").cast("bigint"), F.lit(0))
-    raw = (lines.groupBy("seq")
-           .agg(F.sum(F.coalesce(F.col("price") * whole_qty, F.lit(0))).alias("raw_total")))
-    with_tier = with_discount(basket_pieces(requests), discount_bands(flat))
-    out = with_tier.join(raw, "seq", "left")
+    out = lines.groupBy("seq").agg(
+        F.sum(F.coalesce(F.col("price") * whole_qty, F.lit(0))).alias("raw_total"),
+        F.first("pieces").alias("pieces"), F.first("discount_pct").alias("discount_pct"),
+        F.first("label").alias("label"))
     raw_total = F.coalesce(F.col("raw_total"), F.lit(0)).cast("decimal(22,2)")
     discount = (raw_total * F.col("discount_pct") / F.lit(100)).cast("decimal(30,6)")
     return out.select(
@@ -172,10 +190,7 @@ def price_order_lines(feed: DataFrame, flat: DataFrame) -> tuple[DataFrame, Data
     With d = price * (1 - pct / 100): unit_price = round(d, 2) and subtotal =
     round(d * quantity, 2), both half up, subtotal from the unrounded d.
     """
-    requests = basket_requests(feed)
-    tiers = with_discount(basket_pieces(requests), discount_bands(flat)).select(
-        "seq", "discount_pct")
-    lines = _priced(basket_lines(requests), effective_prices(flat)).join(tiers, "seq")
+    lines = _priced_baskets(feed, flat).filter(F.col("line_no").isNotNull())
     qty = F.coalesce(F.when(F.col("quantity") != 0, F.col("quantity")),
                      F.lit(1)).cast("decimal(10,1)")
     d = (F.col("price") * (F.lit(100) - F.col("discount_pct"))).cast("decimal(20,4)") / 100

@@ -21,52 +21,53 @@ SUBMITTED_QTY = "decimal(10,1)"
 LINE_FIELDS = ("service_id", "item_type", "quantity", "total_pieces", "unit_price",
                "subtotal", "description")
 
-
-def _line_values(x: Column, i: Column) -> Column:
-    """First pass: each field's sub-value and JSON type, extracted once."""
-    parts = [(i + 1).cast("int").alias("line_no")]
-    for name in LINE_FIELDS:
-        sub = J.field(x, name)
-        parts += [sub.alias(name), J.json_type(sub).alias(f"{name}_type")]
-    return F.struct(*parts)
-
-
-def _typed_number(x: Column, name: str, dtype: str) -> Column:
-    sub, kind = x[name], x[f"{name}_type"]
-    is_num = kind.isin(*J.NUMERIC_TYPES) | kind.startswith("DECIMAL")
-    return (F.when(kind == "STRING", F.try_variant_get(sub, "$", "string").try_cast(dtype))
-            .when(is_num, F.try_variant_get(sub, "$", dtype)))
-
-
-def _given(x: Column, name: str) -> Column:
-    kind = x[f"{name}_type"]
-    return kind.isNotNull() & (kind != "VOID")
-
-
-def _typed_line(x: Column) -> Column:
-    """Second pass: typed values and the completeness flag."""
-    quantity = _typed_number(x, "quantity", SUBMITTED_QTY)
-    unit_price = _typed_number(x, "unit_price", SUBMITTED_MONEY)
-    subtotal = _typed_number(x, "subtotal", SUBMITTED_MONEY)
-    service_id = _typed_number(x, "service_id", "bigint")
-    item_type = F.when(_given(x, "item_type"),
-                       F.try_variant_get(x["item_type"], "$", "string"))
-    complete = (_given(x, "service_id") & _given(x, "item_type") & _given(x, "quantity")
-                & _given(x, "unit_price") & _given(x, "subtotal"))
-    return F.struct(
-        x["line_no"].alias("line_no"),
-        service_id.alias("service_id"),
-        item_type.alias("item_type"),
-        quantity.alias("quantity"),
-        _typed_number(x, "quantity", "decimal(20,4)").alias("quantity_exact"),
-        _typed_number(x, "total_pieces", "decimal(20,4)").alias("pieces_exact"),
-        unit_price.alias("unit_price"),
-        subtotal.alias("subtotal"),
-        F.when(_given(x, "description"), F.try_variant_get(x["description"], "$", "string"))
-        .alias("description"),
-        (complete & service_id.isNotNull() & quantity.isNotNull() & unit_price.isNotNull()
-         & subtotal.isNotNull()).alias("is_complete"),
-    )
+# Line fields are read as text: a JSON string gives its value, a number its
+# digits, anything else its JSON text, so "a number or a numeric string" is
+# exactly "text that casts to a number".
+LINES_AS_TEXT = ("struct<items:array<struct<"
+                 + ",".join(f"{name}:string" for name in LINE_FIELDS) + ">>>")
+
+
+def _integral(text: Column) -> Column:
+    value = text.try_cast("decimal(38,4)")
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
+def line_values(x: Column) -> dict[str, Column]:
+    """Typed values of one submitted line (a struct of text fields)."""
+    return {
+        "service_id": _integral(x["service_id"]),
+        "item_type": x["item_type"],
+        "quantity": x["quantity"].try_cast(SUBMITTED_QTY),
+        "quantity_exact": x["quantity"].try_cast("decimal(20,4)"),
+        "pieces_exact": x["total_pieces"].try_cast("decimal(20,4)"),
+        "unit_price": x["unit_price"].try_cast(SUBMITTED_MONEY),
+        "subtotal": x["subtotal"].try_cast(SUBMITTED_MONEY),
+        "description": x["description"],
+    }
+
+
+def line_is_complete(x: Column) -> Column:
+    """The line has a service id, item type, quantity, unit price and
+    subtotal, each amount a number or numeric string."""
+    v = line_values(x)
+    return F.coalesce(v["service_id"].isNotNull() & v["item_type"].isNotNull()
+                      & v["quantity"].isNotNull() & v["unit_price"].isNotNull()
+                      & v["subtotal"].isNotNull(), F.lit(False))
+
+
+def order_lines(requests: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """One typed row per submitted line (line_no from 1), with ``seq`` and
+    the ``keep`` columns.  Lines are exploded first and typed in a plain
+    projection, so the casts run in generated code.  With ``outer`` a request
+    without lines keeps one row whose line columns are null."""
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = requests.select("seq", *keep, explode("items").alias("_pos", "_x"))
+    values = line_values(F.col("_x"))
+    return exploded.select(
+        "seq", *keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
+        *[c.alias(name) for name, c in values.items()],
+        line_is_complete(F.col("_x")).alias("is_complete"))
 
 
 def parse_order_feed(feed: DataFrame) -> DataFrame:
@@ -75,14 +76,19 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
     Columns: seq, event_ts, staff_id, body, is_object, customer_name,
     customer_phone, phone_is_string, customer_address, address_is_string,
     has_status, payment_status, payment_method, items (null unless a JSON
-    list; each line typed and flagged ``is_complete``).
+    list; each line a struct of text fields, see ``order_lines``).
     """
     v = F.try_parse_json(F.col("body"))
-    parsed = feed.select("seq", "event_ts", "staff_id", "body", v.alias("v"))
+    lines = F.from_json(F.col("body"), LINES_AS_TEXT)["items"]
+    parsed = feed.select("seq", "event_ts", "staff_id", "body", v.alias("v"), lines.alias("l"))
     v = F.col("v")
     phone, address = J.field(v, "customer_phone"), J.field(v, "customer_address")
     status = J.field(v, "payment_status")
-    items = F.try_variant_get(v, "$.items", "array<variant>")
+    is_list = F.coalesce(J.json_type(J.field(v, "items")).startswith("ARRAY"), F.lit(False))
+    # A list whose elements are not all objects does not read as lines; it
+    # stands for one incomplete line so that validation refuses it.
+    unreadable = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in LINE_FIELDS]))
+    items = F.when(F.col("l").isNotNull(), F.col("l")).when(is_list, unreadable)
     return parsed.select(
         "seq", "event_ts", "staff_id", "body",
         J.is_object(v).alias("is_object"),
@@ -94,7 +100,7 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
         J.is_given(status).alias("has_status"),
         J.text(status).alias("payment_status"),
         J.text(J.field(v, "payment_method")).alias("payment_method"),
-        F.transform(F.transform(items, _line_values), _typed_line).alias("items"),
+        items.alias("items"),
     )
 
 
