@@ -45,6 +45,20 @@ def period_days(period: str, as_of=None, year: int | None = None) -> tuple[dt.da
     raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
 
 
+def period_months(period: str, as_of=None, year: int | None = None,
+                  tz: str = "UTC") -> tuple[str, str]:
+    """First and last UTC month ('yyyy-MM') a period's sales can fall in."""
+    first, last = period_days(period, as_of, year)
+    lo = _utc_midnight(first, tz)
+    hi = _utc_midnight(last + dt.timedelta(days=1), tz) - dt.timedelta(microseconds=1)
+    return lo.strftime("%Y-%m"), hi.strftime("%Y-%m")
+
+
+def months_of(*ranges: tuple[str, str]) -> tuple[str, str]:
+    """The smallest month range covering all ``ranges``."""
+    return min(r[0] for r in ranges), max(r[1] for r in ranges)
+
+
 def _utc_midnight(day: dt.date, tz: str) -> dt.datetime:
     local = dt.datetime.combine(day, dt.time(), tzinfo=ZoneInfo(tz))
     return local.astimezone(dt.timezone.utc).replace(tzinfo=None)

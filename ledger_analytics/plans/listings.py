@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_analytics.operators import customers as C
 from ledger_analytics.operators import details as D
 from ledger_analytics.operators import listings as L
+from ledger_analytics.functions.periods import period_months
 from ledger_analytics.plans import REPORT_DATE, REPORT_YEAR
 from ledger_analytics.sources.ledger import load_ledger, read_feed, read_table
 
 
+def _period_ledger(spark: SparkSession, path: str, period: str, as_of=None,
+                   year: int | None = None):
+    return load_ledger(spark, path, period_months(period, as_of, year))
+
+
 def sales_in_period(spark: SparkSession, path: str, period: str = "last_31",
                     as_of=REPORT_DATE) -> DataFrame:
-    return L.sales_in_period(read_table(spark, path, "sale_headers"), period, as_of)
+    sales = read_table(spark, path, "sale_headers", period_months(period, as_of))
+    return L.sales_in_period(sales, period, as_of)
 
 
 def filter_sales(spark: SparkSession, path: str, payment_status="unpaid", staff_id=7,
@@ -23,30 +30,30 @@ def filter_sales(spark: SparkSession, path: str, payment_status="unpaid", staff_
 
 
 def sales_list_day(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    return L.sales_ledger(load_ledger(spark, path), "day", as_of)
+    return L.sales_ledger(_period_ledger(spark, path, "day", as_of), "day", as_of)
 
 
 def sales_list_last_7(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    return L.sales_ledger(load_ledger(spark, path), "last_7", as_of)
+    return L.sales_ledger(_period_ledger(spark, path, "last_7", as_of), "last_7", as_of)
 
 
 def sales_list_month(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    return L.sales_ledger(load_ledger(spark, path), "month", as_of)
+    return L.sales_ledger(_period_ledger(spark, path, "month", as_of), "month", as_of)
 
 
 def sales_list_year(spark: SparkSession, path: str, year: int = REPORT_YEAR) -> DataFrame:
-    return L.sales_ledger(load_ledger(spark, path), "year", year=year)
+    return L.sales_ledger(_period_ledger(spark, path, "year", year=year), "year", year=year)
 
 
 def sales_list_last_7_filtered(spark: SparkSession, path: str, as_of=REPORT_DATE,
                                staff_id=7, service_id=3) -> DataFrame:
-    return L.sales_ledger(load_ledger(spark, path), "last_7", as_of, staff_id=staff_id,
-                          service_id=service_id)
+    return L.sales_ledger(_period_ledger(spark, path, "last_7", as_of), "last_7", as_of,
+                          staff_id=staff_id, service_id=service_id)
 
 
 def sales_with_service(spark: SparkSession, path: str, year: int = REPORT_YEAR,
                        service_id=3) -> DataFrame:
-    ledger = load_ledger(spark, path)
+    ledger = _period_ledger(spark, path, "year", year=year)
     sales = L.sales_in_period(ledger.sales, "year", year=year)
     return (L.sales_with_service(sales, ledger.items, service_id)
             .select("id", "total_amount", "created_at", "payment_status", "staff_id",
@@ -55,13 +62,14 @@ def sales_with_service(spark: SparkSession, path: str, year: int = REPORT_YEAR,
 
 def yearly_sales_page(spark: SparkSession, path: str, year: int = REPORT_YEAR,
                       payment_status="unpaid", page: int = 3, limit: int = 50) -> DataFrame:
-    return L.sales_page(load_ledger(spark, path), year, page, limit,
+    return L.sales_page(_period_ledger(spark, path, "year", year=year), year, page, limit,
                         payment_status=payment_status)
 
 
 def yearly_sales_count(spark: SparkSession, path: str, year: int = REPORT_YEAR,
                        payment_status="unpaid", limit: int = 50) -> DataFrame:
-    return L.sales_count(load_ledger(spark, path), year, limit, payment_status=payment_status)
+    return L.sales_count(_period_ledger(spark, path, "year", year=year), year, limit,
+                         payment_status=payment_status)
 
 
 def latest_sales(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
@@ -106,17 +114,17 @@ def sale_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def staff_sales_day(spark: SparkSession, path: str, staff_id=7, as_of=REPORT_DATE) -> DataFrame:
-    return D.staff_sales(load_ledger(spark, path), "day", as_of, staff_id)
+    return D.staff_sales(_period_ledger(spark, path, "day", as_of), "day", as_of, staff_id)
 
 
 def staff_sales_last_7(spark: SparkSession, path: str, staff_id=7,
                        as_of=REPORT_DATE) -> DataFrame:
-    return D.staff_sales(load_ledger(spark, path), "last_7", as_of, staff_id)
+    return D.staff_sales(_period_ledger(spark, path, "last_7", as_of), "last_7", as_of, staff_id)
 
 
 def staff_sales_month(spark: SparkSession, path: str, staff_id=7,
                       as_of=REPORT_DATE) -> DataFrame:
-    return D.staff_sales(load_ledger(spark, path), "month", as_of, staff_id)
+    return D.staff_sales(_period_ledger(spark, path, "month", as_of), "month", as_of, staff_id)
 
 
 def build_receipts(spark: SparkSession, path: str, branch_address: str = "Head office",
@@ -126,11 +134,12 @@ def build_receipts(spark: SparkSession, path: str, branch_address: str = "Head o
 
 
 def label_sales_admin(spark: SparkSession, path: str, year: int = REPORT_YEAR) -> DataFrame:
-    return D.label_ledger(L.sales_ledger(load_ledger(spark, path), "year", year=year), "admin")
+    return D.label_ledger(L.sales_ledger(_period_ledger(spark, path, "year", year=year), "year",
+                                         year=year), "admin")
 
 
 def label_sales_staff(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    ledger = load_ledger(spark, path)
+    ledger = _period_ledger(spark, path, "month", as_of)
     listing = L.sales_ledger(ledger, "month", as_of, ordered=False).join(
         ledger.sales.select("id", "payment_method"), "id")
     return D.label_ledger(listing, "staff")

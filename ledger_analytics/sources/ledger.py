@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledger_analytics.schemas import FEED_TABLES
 from ledger_analytics.sources.conform import conform_schema
@@ -26,19 +26,33 @@ def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one ledger table and conform it; Catalyst prunes unused columns."""
-    return conform_schema(spark.read.parquet(table_path(path, name)), name)
+MONTH_COLUMN = "sale_month"
 
 
-def load_ledger(spark: SparkSession, path: str) -> Ledger:
-    """Scan the ledger tables stored as ``<path>/<table>.parquet``."""
+def read_table(spark: SparkSession, path: str, name: str,
+               months: tuple[str, str] | None = None) -> DataFrame:
+    """Read one ledger table and conform it; Catalyst prunes unused columns.
+
+    ``months`` ('yyyy-MM', 'yyyy-MM', inclusive) prunes the ``sale_month``
+    partitions of a snapshot written by this library; a table without that
+    partition column is read whole and filtered by the caller.
+    """
+    df = spark.read.parquet(table_path(path, name))
+    if months is not None and MONTH_COLUMN in df.columns:
+        df = df.filter(F.col(MONTH_COLUMN).between(*months))
+    return conform_schema(df, name)
+
+
+def load_ledger(spark: SparkSession, path: str,
+                months: tuple[str, str] | None = None) -> Ledger:
+    """Scan the ledger tables stored as ``<path>/<table>.parquet``; ``months``
+    limits sales and lines to those partitions when the snapshot has them."""
     return Ledger(
         users=read_table(spark, path, "staff_users"),
         services=read_table(spark, path, "service_catalog"),
         customers=read_table(spark, path, "customers"),
-        sales=read_table(spark, path, "sale_headers"),
-        items=read_table(spark, path, "sale_items"),
+        sales=read_table(spark, path, "sale_headers", months),
+        items=read_table(spark, path, "sale_items", months),
         pricelist_docs=read_table(spark, path, "pricelist_docs"),
     )
 
