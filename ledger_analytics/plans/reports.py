@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_analytics.functions.periods import months_of, period_months
 from ledger_analytics.operators import reports as R
+from ledger_analytics.operators.listings import outstanding_sales
 from ledger_analytics.plans import REPORT_DATE, REPORT_YEAR
 from ledger_analytics.sources.ledger import load_ledger, read_table
 
@@ -89,3 +90,15 @@ def staff_sales_summary_month(spark: SparkSession, path: str, as_of=REPORT_DATE)
 
 def admin_dashboard_kpis(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
     return R.admin_dashboard_kpis(load_ledger(spark, path), as_of)
+
+
+def admin_dashboard(spark: SparkSession, path: str, as_of=REPORT_DATE) -> dict[str, DataFrame]:
+    """Everything the administrator dashboard shows, from one loaded snapshot:
+    headline figures, revenue and garments per service, and unpaid sales."""
+    ledger = load_ledger(spark, path)
+    return {
+        "kpis": R.admin_dashboard_kpis(ledger, as_of),
+        "revenue_by_service": R.revenue_by_service(ledger, as_of),
+        "garments_by_service": R.garments_by_service(ledger, as_of),
+        "outstanding_sales": outstanding_sales(ledger),
+    }
