@@ -1,8 +1,9 @@
 """Ledger constraint checks: the keys, references, not-null rules, enums and
 text lengths the operational database declares but Parquet does not enforce.
 
-Every rule is a filter, an anti join or a grouped count over one table, and
-the violations of all rules are stacked into one table of
+Per-row rules (not-null, enum, length) are evaluated together in one scan of
+each table; keys and uniqueness are grouped counts and references are anti
+joins.  The violations of all rules are stacked into one table of
 (table_name, rule, column_name, row_key).
 """
 
@@ -57,17 +58,31 @@ def _rows(df: DataFrame, table: str, rule: str, column: str, key) -> DataFrame:
                      F.lit(column).alias("column_name"), key.cast("string").alias("row_key"))
 
 
+def _row_rules(name: str) -> list[tuple[str, str, object]]:
+    """(rule, column, violated-predicate) for the per-row rules of a table."""
+    rules = [("not_null", column, F.col(column).isNull()) for column in ["id", *NOT_NULL[name]]]
+    rules += [("enum", column, F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+              for (table, column), allowed in ENUMS.items() if table == name]
+    rules += [("length", column, F.length(column) > limit)
+              for (table, column), limit in MAX_LENGTH.items() if table == name]
+    return rules
+
+
 def check_constraints(ledger: Ledger) -> DataFrame:
+    """Violations of all rules; per-row rules take one scan per table."""
     tables = _tables(ledger)
     parts = []
     for name, df in tables.items():
+        hits = F.array(*[F.when(violated, F.struct(F.lit(rule).alias("rule"),
+                                                   F.lit(column).alias("column_name")))
+                         for rule, column, violated in _row_rules(name)])
+        per_row = (df.select("id", F.explode(F.array_compact(hits)).alias("v"))
+                   .select(F.lit(name).alias("table_name"), "v.rule", "v.column_name",
+                           F.col("id").cast("string").alias("row_key")))
+        parts.append(per_row)
         repeated = (df.filter(F.col("id").isNotNull()).groupBy("id").count()
                     .filter(F.col("count") > 1))
         parts.append(_rows(repeated, name, "primary_key", "id", F.col("id")))
-        parts.append(_rows(df.filter(F.col("id").isNull()), name, "not_null", "id", F.col("id")))
-        for column in NOT_NULL[name]:
-            parts.append(_rows(df.filter(F.col(column).isNull()), name, "not_null", column,
-                               F.col("id")))
     for name, column in UNIQUE:
         repeated = (tables[name].filter(F.col(column).isNotNull()).groupBy(column).count()
                     .filter(F.col("count") > 1))
@@ -76,12 +91,6 @@ def check_constraints(ledger: Ledger) -> DataFrame:
         keys = tables[parent].select(F.col("id").alias(column)).distinct()
         orphans = tables[name].filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(_rows(orphans, name, "foreign_key", column, F.col("id")))
-    for (name, column), allowed in ENUMS.items():
-        bad = tables[name].filter(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-        parts.append(_rows(bad, name, "enum", column, F.col("id")))
-    for (name, column), limit in MAX_LENGTH.items():
-        long = tables[name].filter(F.length(column) > limit)
-        parts.append(_rows(long, name, "length", column, F.col("id")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -51,8 +51,12 @@ def upsert(spark: SparkSession, ledger: Ledger, validated: DataFrame, work: str)
 
 
 def ingest_feed(spark: SparkSession, ledger: Ledger, feed: DataFrame,
-                out: str | None = None) -> Ingested:
-    """Apply ``feed`` to ``ledger`` and write the next snapshot under ``out``."""
+                out: str | None = None, write_snapshot: bool = True) -> Ingested:
+    """Apply ``feed`` to ``ledger`` and write the next snapshot under ``out``.
+
+    With ``write_snapshot=False`` only the stage tables are written; the caller
+    builds the ledger with ``ingested_ledger`` and writes it itself.
+    """
     out = out or new_output_dir(spark, "ledger-snapshots")
     work = f"{out}/_ingest"
     validated = validate(spark, ledger, feed, work)
@@ -63,14 +67,19 @@ def ingest_feed(spark: SparkSession, ledger: Ledger, feed: DataFrame,
     sales = read_back(spark, work, "new_sales")
     lines = O.new_lines(orders, sales, max_id(ledger.items))
     write_table(lines, work, "new_lines")
-    lines = read_back(spark, work, "new_lines")
-    snapshot = Ledger(
+    run = Ingested(snapshot=out, work=work)
+    if write_snapshot:
+        write_ledger(ingested_ledger(spark, ledger, run), out)
+    return run
+
+
+def ingested_ledger(spark: SparkSession, ledger: Ledger, run: Ingested) -> Ledger:
+    """``ledger`` with the customers, sales and lines of an ingest run."""
+    return Ledger(
         users=ledger.users, services=ledger.services, pricelist_docs=ledger.pricelist_docs,
-        customers=customers,
-        sales=ledger.sales.unionByName(O.as_sale_headers(sales)),
-        items=ledger.items.unionByName(O.as_sale_items(lines)))
-    write_ledger(snapshot, out)
-    return Ingested(snapshot=out, work=work)
+        customers=run.table(spark, "customers"),
+        sales=ledger.sales.unionByName(O.as_sale_headers(run.table(spark, "new_sales"))),
+        items=ledger.items.unionByName(O.as_sale_items(run.table(spark, "new_lines"))))
 
 
 def _run(spark: SparkSession, path: str) -> Ingested:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledger_analytics.operators import updates as U
-from ledger_analytics.plans.ingest import ingest_feed
+from ledger_analytics.plans.ingest import ingest_feed, ingested_ledger
 from ledger_analytics.schemas import ORDER_FEED, PAYMENT_UPDATES
 from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
 from ledger_analytics.sources.ledger import Ledger, load_ledger
@@ -67,8 +67,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_pat
     orders = (batch.filter(F.col("kind") == "order")
               .select("seq", "event_ts", "staff_id", "body")
               .join(seen, "seq", "left_anti"))
-    ingested = ingest_feed(spark, ledger, orders, out=f"{target}/_orders")
-    after_orders = load_ledger(spark, ingested.snapshot)
+    ingested = ingest_feed(spark, ledger, orders, out=target, write_snapshot=False)
+    after_orders = ingested_ledger(spark, ledger, ingested)
 
     updates = (batch.filter(F.col("kind") == "payment")
                .select("seq", "event_ts", "sale_id", "payment_status", "payment_method")
