@@ -103,6 +103,7 @@ def _change(seq, op, id=None, actor=1, by="admin", **kw):
 
 
 def test_staff_fold_rules():
+    # Made-up staff accounts and change requests for the test.
     users = [dict(id=1, username="ada", full_name="Ada", role="admin", address=None, phone=None,
                   is_active=True, created_at=_ts(1), updated_at=_ts(1)),
              dict(id=2, username="bo", full_name="Bo", role="staff", address="x", phone=None,
