@@ -42,11 +42,6 @@ def text(sub: Column) -> Column:
     return F.when(is_given(sub), F.try_variant_get(sub, "$", "string"))
 
 
-def string_value(sub: Column) -> Column:
-    """The value only when it is a JSON string."""
-    return F.when(is_string(sub), F.try_variant_get(sub, "$", "string"))
-
-
 def number(sub: Column, dtype: str) -> Column:
     """A JSON number, or a string holding a number, as ``dtype``; else null.
 

@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 from ledger_analytics.sources.feeds import distinct_requests, parse_order_feed
 from ledger_analytics.sources.ledger import Ledger
 
-SUMMARY_COLUMNS = ["id", "name", "phone", "address", "created_at", "total_orders",
-                   "total_spent", "outstanding_amount"]
-
-
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Per customer id: order count, total spent and the exact-'unpaid' amount."""
     amount = F.col("total_amount")

@@ -20,9 +20,6 @@ from ledger_analytics.sources.feeds import (
 
 VALID_STATUSES = ("paid", "unpaid")
 
-REJECT_REASONS = ("malformed", "missing_customer", "no_items", "bad_line", "bad_status",
-                  "unknown_staff")
-
 
 def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")

@@ -26,7 +26,6 @@ NEW_TIER_PCT = 5
 
 FLAT_COLUMNS = ["section", "position", "name", "base", "price0", "price1", "price2", "price3",
                 "threshold", "discount_pct"]
-SECTION_ORDER = {"male": 0, "female": 1, "tiers": 2}
 
 ITEM_TYPE_PATTERN = r"^\[([^\]]*)\] (.*) \(([^()]*)\)$"
 

@@ -80,10 +80,6 @@ def apply_description_edits(items: DataFrame, sales: DataFrame,
     return merged, checked.filter(F.col("reason").isNotNull())
 
 
-SERVICE_COLUMNS = ["id", "name", "description", "base_price", "is_active", "created_at",
-                   "updated_at"]
-
-
 def apply_service_changes(services: DataFrame,
                           changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Create, update and soft-delete services in seq order.

@@ -86,6 +86,3 @@ FEED_TABLES = {
     "service_changes": SERVICE_CHANGES,
     "pricelist_changes": PRICELIST_CHANGES,
 }
-
-# Rejected change rows keep their sequence number, time and reason.
-REJECT_COLUMNS = ["seq", "event_ts", "reason"]
