@@ -1,152 +1,201 @@
 """Staff account changes: create, patch and soft-delete in seq order.
 
-Usernames form one namespace for the whole shop: whether a rename or a new
-account may take a username depends on every earlier accepted change, so the
-changes of one shop are folded in seq order inside one pandas task per shop
-(``applyInPandas`` grouped by shop).  The staff table and its change feed are
-bounded by the size of a shop's team, not by its sales, so that group stays
-small however large the ledger grows.
+Whether a change is accepted can depend on earlier accepted changes: an
+update needs its account to exist (possibly created earlier in the batch),
+and a username may be taken only if no other account holds it at that point,
+which renames and creates earlier in the batch decide.  The changes are
+therefore resolved by iterating to a fixpoint: starting from the changes that
+pass their own checks, every change is re-evaluated against the state implied
+by the earlier changes currently accepted.  A change depends only on earlier
+ones, so after k rounds the first k changes are final and the fixpoint is the
+result of applying the changes one by one; in practice two or three rounds
+suffice.  Each round is a few joins and windows over the change table, and
+username holders are counted with a running sum per username, never by
+pairing changes with each other.
 """
 
 from __future__ import annotations
 
-import sys
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F
+from ledger_analytics.operators.sequence import next_ids
+from ledger_analytics.session import shared_dir
 
 ROLES = ("admin", "staff")
 USER_COLUMNS = ["id", "username", "full_name", "role", "address", "phone", "is_active",
                 "created_at", "updated_at"]
-CHANGE_COLUMNS = ["seq", "event_ts", "op", "id", "actor_id", "actor_role", "username",
-                  "full_name", "role", "has_address", "address", "has_phone", "phone"]
-
-OUT_SCHEMA = ("kind string, seq long, reason string, id long, username string, "
-              "full_name string, role string, address string, phone string, "
-              "is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz")
-
-
-def _present(value) -> bool:
-    return value is not None and not (isinstance(value, float) and pd.isna(value)) and value != ""
-
-
-def _value(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-
-
-def fold_changes(users: list[dict], changes: list[dict]) -> tuple[dict, list[tuple]]:
-    """Apply ``changes`` to ``users`` one at a time; return users by id and
-    refused (seq, reason) pairs."""
-    table = {u["id"]: dict(u) for u in users}
-    next_id = max(table, default=0)
-    refused = []
-
-    def taken(name, by=None):
-        return any(u["username"] == name and uid != by for uid, u in table.items())
-
-    for c in sorted(changes, key=lambda c: c["seq"]):
-        admin = c["actor_role"] == "admin"
-        op, ts = c["op"], c["event_ts"]
-        target = _value(c["id"])
-        if op == "create":
-            if not admin:
-                reason = "not_admin"
-            elif not _present(c["username"]) or not _present(c["full_name"]):
-                reason = "missing_field"
-            elif c["role"] not in ROLES:
-                reason = "bad_role"
-            elif taken(c["username"]):
-                reason = "username_taken"
-            else:
-                next_id += 1
-                table[next_id] = dict(
-                    id=next_id, username=c["username"], full_name=c["full_name"],
-                    role=c["role"], address=_value(c["address"]) if c["has_address"] else None,
-                    phone=_value(c["phone"]) if c["has_phone"] else None, is_active=True,
-                    created_at=ts, updated_at=ts)
-                continue
-        elif op == "update":
-            if target is None or target not in table:
-                reason = "unknown_id"
-            elif not admin and c["actor_id"] != target:
-                reason = "not_authorized"
-            else:
-                patch = {}
-                if _present(c["username"]):
-                    patch["username"] = c["username"]
-                if _present(c["full_name"]):
-                    patch["full_name"] = c["full_name"]
-                if _present(c["role"]) and admin:
-                    patch["role"] = c["role"]
-                if c["has_address"]:
-                    patch["address"] = _value(c["address"])
-                if c["has_phone"]:
-                    patch["phone"] = _value(c["phone"])
-                if not patch:
-                    reason = "empty_update"
-                elif "role" in patch and patch["role"] not in ROLES:
-                    reason = "bad_role"
-                elif "username" in patch and taken(patch["username"], by=target):
-                    reason = "username_taken"
-                else:
-                    table[target].update(patch, updated_at=ts)
-                    continue
-        elif op == "delete":
-            if not admin:
-                reason = "not_admin"
-            elif target is None or target not in table:
-                reason = "unknown_id"
-            else:
-                table[target].update(is_active=False, updated_at=ts)
-                continue
-        else:
-            reason = "unknown_op"
-        refused.append((c["seq"], reason))
-    return table, refused
-
-
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    users = pdf[pdf["kind"] == "user"][USER_COLUMNS].to_dict("records")
-    changes = pdf[pdf["kind"] == "change"][CHANGE_COLUMNS].to_dict("records")
-    for c in changes:
-        c["id"] = None if pd.isna(c["id"]) else int(c["id"])
-        c["actor_id"] = None if pd.isna(c["actor_id"]) else int(c["actor_id"])
-        for key in ("has_address", "has_phone"):
-            c[key] = bool(c[key]) if not pd.isna(c[key]) else False
-        for key in ("username", "full_name", "role", "address", "phone", "actor_role", "op"):
-            c[key] = _value(c[key])
-    for u in users:
-        u["id"] = int(u["id"])
-        for key in ("username", "full_name", "role", "address", "phone", "is_active"):
-            u[key] = _value(u[key])
-    table, refused = fold_changes(users, changes)
-    out = [dict(kind="user", seq=None, reason=None, **u) for u in table.values()]
-    out += [dict(kind="reject", seq=seq, reason=why) for seq, why in refused]
-    frame = pd.DataFrame(out, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
-    frame["is_active"] = frame["is_active"].astype("object")
-    return frame
-
-
-def apply_staff_changes(users: DataFrame, changes: DataFrame,
-                        shop: str = "shop") -> tuple[DataFrame, DataFrame]:
+MAX_ROUNDS = 1000
+
+# Sorts before every change: the usernames held when the batch starts.
+BEFORE_ALL = -(2 ** 63)
+
+
+def _present(c: Column) -> Column:
+    return c.isNotNull() & (c != "")
+
+
+def _static(changes: DataFrame) -> DataFrame:
+    """Per-change facts that do not depend on other changes."""
+    admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
+    op = F.col("op")
+    sets_username = _present(F.col("username"))
+    sets_role = (op == "create") | (_present(F.col("role")) & admin)
+    patch = (sets_username | _present(F.col("full_name")) | sets_role
+             | F.coalesce(F.col("has_address"), F.lit(False))
+             | F.coalesce(F.col("has_phone"), F.lit(False)))
+    bad_role = sets_role & ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False))
+    static_reason = (
+        F.when(op == "create",
+               F.when(~admin, "not_admin")
+               .when(~sets_username | ~_present(F.col("full_name")), "missing_field")
+               .when(bad_role, "bad_role"))
+        .when(op == "update",
+              F.when(F.col("id").isNull(), "unknown_id")
+              .when(~admin & ~F.coalesce(F.col("actor_id") == F.col("id"), F.lit(False)),
+                    "not_authorized")
+              .when(~patch, "empty_update")
+              .when(bad_role, "bad_role"))
+        .when(op == "delete",
+              F.when(~admin, "not_admin").when(F.col("id").isNull(), "unknown_id"))
+        .otherwise("unknown_op"))
+    return changes.select(
+        "*", admin.alias("_admin"), sets_username.alias("_sets_username"),
+        sets_role.alias("_sets_role"), static_reason.alias("_static_reason"))
+
+
+def _created_ids(creates: DataFrame, start_id: int) -> DataFrame:
+    """(seq, _new_id): accepted creates numbered in seq order after ``start_id``."""
+    return next_ids(creates.select("seq"), "seq", start_id, "_new_id")
+
+
+def _evaluate(static: DataFrame, accepted: DataFrame, users: DataFrame,
+              start_id: int) -> DataFrame:
+    """(seq, reason) for every change, given the changes accepted so far."""
+    ok = static.join(accepted, "seq")
+    ranked = _created_ids(ok.filter((F.col("op") == "create") & F.col("_ok")), start_id)
+    # Each change acts on an account: the target id, or the id a create gets.
+    acting = (ok.join(ranked, "seq", "left")
+              .withColumn("_user", F.coalesce(F.col("_new_id"), F.col("id"))))
+    known_from = (users.select(F.col("id").alias("_user"),
+                               F.lit(BEFORE_ALL).cast("bigint").alias("_since"))
+                  .unionByName(ranked.select(F.col("_new_id").alias("_user"),
+                                             F.col("seq").alias("_since")))
+                  .groupBy("_user").agg(F.min("_since").alias("_since")))
+    acting = acting.join(known_from, "_user", "left")
+    exists_then = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))
+
+    # Who holds which username over time: the names held at the start of the
+    # batch, then every accepted claim; an account holds a name until its
+    # next claim.
+    claims = (acting.filter(F.col("_ok") & F.col("_sets_username")
+                            & F.col("op").isin("create", "update"))
+              .select("_user", F.col("username").alias("_name"), "seq"))
+    held = (users.filter(F.col("username").isNotNull())
+            .select(F.col("id").alias("_user"), F.col("username").alias("_name"),
+                    F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
+            .unionByName(claims))
+    intervals = held.withColumn(
+        "_until", F.lead("seq").over(Window.partitionBy("_user").orderBy("seq")))
+    marks = (intervals.select("_name", "seq", F.lit(1).alias("_delta"))
+             .unionByName(intervals.filter(F.col("_until").isNotNull())
+                          .select("_name", F.col("_until").alias("seq"),
+                                  F.lit(-1).alias("_delta"))))
+    wanted = acting.filter(F.col("_sets_username") & F.col("op").isin("create", "update"))
+    asks = wanted.select(F.col("username").alias("_name"), "seq", F.lit(0).alias("_delta"),
+                         F.lit(True).alias("_ask"))
+    # A request sees the holders just before it: at an equal seq it sorts first.
+    by_name = (Window.partitionBy("_name").orderBy("seq", F.col("_ask").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    holders = (marks.withColumn("_ask", F.lit(False)).unionByName(asks)
+               .withColumn("_holders", F.sum("_delta").over(by_name))
+               .filter("_ask").select("seq", "_holders"))
+    # The acting account may already hold the name it asks for.
+    own = intervals.select("_user", F.col("_name").alias("username"),
+                           F.col("seq").alias("_from"), "_until")
+    self_held = (wanted.select("seq", "_user", "username")
+                 .join(own, ["_user", "username"])
+                 .filter((F.col("_from") < F.col("seq"))
+                         & (F.col("_until").isNull() | (F.col("_until") >= F.col("seq"))))
+                 .select("seq", F.lit(1).alias("_self")).distinct())
+    checked = (acting.join(holders, "seq", "left").join(self_held, "seq", "left")
+               .withColumn("_others", F.coalesce(F.col("_holders"), F.lit(0))
+                           - F.coalesce(F.col("_self"), F.lit(0))))
+    taken = F.col("_sets_username") & (F.col("_others") > 0)
+    static_reason = F.col("_static_reason")
+    op = F.col("op")
+    reason = (F.when(op == "create", F.coalesce(static_reason,
+                                                F.when(taken, F.lit("username_taken"))))
+              .when(op == "update", F.when(~exists_then, "unknown_id")
+                    .when(static_reason.isNotNull(), static_reason)
+                    .when(taken, "username_taken"))
+              .when(op == "delete", F.coalesce(static_reason,
+                                               F.when(~exists_then, F.lit("unknown_id"))))
+              .otherwise(static_reason))
+    return checked.select("seq", reason.alias("reason"))
+
+
+def _last(sets: Column, value: Column) -> Column:
+    """The value of the latest accepted change (by seq) that sets it."""
+    return F.max(F.when(sets, F.struct(F.col("seq"), value.alias("v"))))
+
+
+def resolve(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """(seq, reason) of every change, reason null when accepted.
+
+    Each round's verdict is checkpointed to the shared folder, which keeps
+    the plan of the next round short.
+    """
+    shared_dir(changes.sparkSession)
+    static = _static(changes).checkpoint()
+    start_id = users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    accepted = static.select("seq", F.col("_static_reason").isNull().alias("_ok"))
+    for _ in range(MAX_ROUNDS):
+        verdict = _evaluate(static, accepted, users, start_id).checkpoint()
+        nxt = verdict.select("seq", F.col("reason").isNull().alias("_ok"))
+        changed = (nxt.join(accepted.withColumnRenamed("_ok", "_was"), "seq")
+                   .filter(F.col("_ok") != F.col("_was")).limit(1).count())
+        accepted = nxt
+        if not changed:
+            return verdict
+    raise RuntimeError("staff changes did not settle")
+
+
+def apply_staff_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Users after the changes, and the refused changes with a reason."""
-    # Ship this module's fold with the task so workers need not import the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    user_rows = users.select(F.lit(shop).alias("shop"), F.lit("user").alias("kind"),
-                             *USER_COLUMNS)
-    change_rows = changes.select(F.lit(shop).alias("shop"), F.lit("change").alias("kind"),
-                                 *[F.col(c).alias(f"c_{c}") for c in CHANGE_COLUMNS])
-    stacked = user_rows.unionByName(change_rows, allowMissingColumns=True)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        users_part = pdf[pdf["kind"] == "user"][["kind", *USER_COLUMNS]]
-        changes_part = pdf[pdf["kind"] == "change"][["kind", *[f"c_{c}" for c in CHANGE_COLUMNS]]]
-        changes_part = changes_part.rename(columns={f"c_{c}": c for c in CHANGE_COLUMNS})
-        return _fold_group(pd.concat([users_part, changes_part], ignore_index=True))
-
-    out = stacked.groupBy("shop").applyInPandas(fold, OUT_SCHEMA)
-    merged = out.filter(F.col("kind") == "user").select(*USER_COLUMNS)
-    rejects = (out.filter(F.col("kind") == "reject").select("seq", "reason")
-               .join(changes, "seq"))
+    verdict = resolve(users, changes)
+    start_id = users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    good = _static(changes).join(verdict.filter(F.col("reason").isNull()), "seq", "left_semi")
+    ranked = _created_ids(good.filter(F.col("op") == "create"), start_id)
+    acts = (good.join(ranked, "seq", "left")
+            .withColumn("_user", F.coalesce(F.col("_new_id"), F.col("id"))))
+    op = F.col("op")
+    has_address = F.coalesce(F.col("has_address"), F.lit(False))
+    has_phone = F.coalesce(F.col("has_phone"), F.lit(False))
+    per_user = acts.groupBy(F.col("_user").alias("id")).agg(
+        _last(F.col("_sets_username"), F.col("username")).alias("n_username"),
+        _last(_present(F.col("full_name")), F.col("full_name")).alias("n_full_name"),
+        _last(F.col("_sets_role"), F.col("role")).alias("n_role"),
+        _last(has_address, F.col("address")).alias("n_address"),
+        _last(has_phone, F.col("phone")).alias("n_phone"),
+        F.max(F.when(op == "delete", F.lit(True))).alias("n_deleted"),
+        F.min(F.when(op == "create", F.col("event_ts"))).alias("n_created"),
+        _last(F.lit(True), F.col("event_ts")).alias("n_touched"))
+    blanks = [F.lit(None).cast(users.schema[c].dataType).alias(c)
+              for c in USER_COLUMNS if c != "id"]
+    base = users.select(*USER_COLUMNS).unionByName(
+        ranked.select(F.col("_new_id").alias("id"), *blanks))
+
+    def latest(name: str) -> Column:
+        change = F.col(f"n_{name}")
+        return F.when(change.isNotNull(), change["v"]).otherwise(F.col(name)).alias(name)
+
+    merged = base.join(per_user, "id", "left").select(
+        "id", latest("username"), latest("full_name"), latest("role"), latest("address"),
+        latest("phone"),
+        F.when(F.col("n_deleted"), F.lit(False))
+        .when(F.col("n_created").isNotNull(), F.lit(True)).otherwise(F.col("is_active"))
+        .alias("is_active"),
+        F.coalesce(F.col("n_created"), F.col("created_at")).alias("created_at"),
+        F.coalesce(F.col("n_touched.v"), F.col("updated_at")).alias("updated_at"))
+    rejects = changes.join(verdict.filter(F.col("reason").isNotNull()), "seq")
     return merged, rejects

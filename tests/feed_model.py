@@ -273,3 +273,85 @@ def ingested(path):
                 total_pieces=pieces or 1, unit_price=q(number(x["unit_price"]), 2),
                 subtotal=q(number(x["subtotal"]), 2), description=desc or None)
     return sales, lines
+
+
+STAFF_ROLES = ("admin", "staff")
+
+
+def _present(value) -> bool:
+    return value is not None and not (isinstance(value, float) and value != value) and value != ""
+
+
+def _value(value):
+    return None if value is None or (isinstance(value, float) and value != value) else value
+
+
+def fold_changes(users: list[dict], changes: list[dict]) -> tuple[dict, list[tuple]]:
+    """Apply ``changes`` to ``users`` one at a time; return users by id and
+    refused (seq, reason) pairs."""
+    table = {u["id"]: dict(u) for u in users}
+    next_id = max(table, default=0)
+    refused = []
+
+    def taken(name, by=None):
+        return any(u["username"] == name and uid != by for uid, u in table.items())
+
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        admin = c["actor_role"] == "admin"
+        op, ts = c["op"], c["event_ts"]
+        target = _value(c["id"])
+        if op == "create":
+            if not admin:
+                reason = "not_admin"
+            elif not _present(c["username"]) or not _present(c["full_name"]):
+                reason = "missing_field"
+            elif c["role"] not in STAFF_ROLES:
+                reason = "bad_role"
+            elif taken(c["username"]):
+                reason = "username_taken"
+            else:
+                next_id += 1
+                table[next_id] = dict(
+                    id=next_id, username=c["username"], full_name=c["full_name"],
+                    role=c["role"], address=_value(c["address"]) if c["has_address"] else None,
+                    phone=_value(c["phone"]) if c["has_phone"] else None, is_active=True,
+                    created_at=ts, updated_at=ts)
+                continue
+        elif op == "update":
+            if target is None or target not in table:
+                reason = "unknown_id"
+            elif not admin and c["actor_id"] != target:
+                reason = "not_authorized"
+            else:
+                patch = {}
+                if _present(c["username"]):
+                    patch["username"] = c["username"]
+                if _present(c["full_name"]):
+                    patch["full_name"] = c["full_name"]
+                if _present(c["role"]) and admin:
+                    patch["role"] = c["role"]
+                if c["has_address"]:
+                    patch["address"] = _value(c["address"])
+                if c["has_phone"]:
+                    patch["phone"] = _value(c["phone"])
+                if not patch:
+                    reason = "empty_update"
+                elif "role" in patch and patch["role"] not in STAFF_ROLES:
+                    reason = "bad_role"
+                elif "username" in patch and taken(patch["username"], by=target):
+                    reason = "username_taken"
+                else:
+                    table[target].update(patch, updated_at=ts)
+                    continue
+        elif op == "delete":
+            if not admin:
+                reason = "not_admin"
+            elif target is None or target not in table:
+                reason = "unknown_id"
+            else:
+                table[target].update(is_active=False, updated_at=ts)
+                continue
+        else:
+            reason = "unknown_op"
+        refused.append((c["seq"], reason))
+    return table, refused

@@ -6,7 +6,6 @@ import re
 import pytest
 
 import feed_model as M
-from ledger_analytics.operators.staff import fold_changes
 from ledger_analytics.plans import changes as P
 
 D = decimal.Decimal
@@ -84,7 +83,7 @@ def test_service_changes(spark, where):
 
 def test_staff_changes(spark, where):
     users = M.rows(where, "staff_users")
-    want, _ = fold_changes(users, _by_seq(where, "staff_changes"))
+    want, _ = M.fold_changes(users, _by_seq(where, "staff_changes"))
     got = {r.id: r.asDict() for r in P.apply_staff_changes(spark, where).collect()}
     assert got == want
 
@@ -102,7 +101,7 @@ def _change(seq, op, id=None, actor=1, by="admin", **kw):
     return base
 
 
-def test_staff_fold_rules():
+def _staff_case():
     # Made-up staff accounts and change requests for the test.
     users = [dict(id=1, username="ada", full_name="Ada", role="admin", address=None, phone=None,
                   is_active=True, created_at=_ts(1), updated_at=_ts(1)),
@@ -121,14 +120,36 @@ def test_staff_fold_rules():
         _change(11, "delete", 3),
         _change(12, "update", 9),                                          # unknown id
         _change(13, "update", 2, role="boss"),                             # bad role
+        _change(14, "update", 3, username="ada2"),                         # held by 1
+        _change(15, "update", 1, username="ada3"),                         # frees "ada2"
+        _change(16, "update", 3, username="ada2"),                         # now free
+        _change(17, "create", username="ada3", full_name="D", role="staff"),  # taken
     ]
-    table, refused = fold_changes(users, changes)
+    return users, changes
+
+
+def test_staff_fold_rules():
+    users, changes = _staff_case()
+    table, refused = M.fold_changes(users, changes)
     assert dict(refused) == {2: "username_taken", 5: "username_taken", 8: "empty_update",
-                             10: "not_admin", 12: "unknown_id", 13: "bad_role"}
-    assert table[1]["username"] == "ada2" and table[2]["username"] == "ada"
+                             10: "not_admin", 12: "unknown_id", 13: "bad_role",
+                             14: "username_taken", 17: "username_taken"}
+    assert table[1]["username"] == "ada3" and table[2]["username"] == "ada"
     assert table[3]["full_name"] == "Cyd" and table[3]["role"] == "staff"
     assert table[3]["is_active"] is False
     assert table[2]["address"] is None and table[2]["updated_at"] == _ts(9)
+    assert table[3]["username"] == "ada2"
+
+
+def test_staff_changes_match_in_order_model(spark):
+    from ledger_analytics.operators.staff import apply_staff_changes
+    from ledger_analytics.schemas import STAFF_CHANGES, USERS
+    users, changes = _staff_case()
+    want, refused = M.fold_changes(users, changes)
+    got, rejects = apply_staff_changes(spark.createDataFrame(users, USERS),
+                                       spark.createDataFrame(changes, STAFF_CHANGES))
+    assert {r.id: r.asDict() for r in got.collect()} == want
+    assert {r.seq: r.reason for r in rejects.collect()} == dict(refused)
 
 
 def _parse_float(text):
