@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 INLINE_LIMIT = 10_000
 
 
-def small_key_set(df: DataFrame, column: str = "id", limit: int = INLINE_LIMIT) -> list | None:
-    """The distinct non-null keys when there are at most ``limit``, else None."""
+def small_key_set(df: DataFrame, column: str = "id", limit: int | None = None) -> list | None:
+    """The distinct non-null keys when there are at most ``limit`` (default
+    ``INLINE_LIMIT``), else None."""
+    limit = INLINE_LIMIT if limit is None else limit
     rows = (df.select(column).where(df[column].isNotNull()).distinct()
             .limit(limit + 1).collect())
     if len(rows) > limit:

@@ -34,6 +34,7 @@ def running_total(df: DataFrame, key: str, out: str, weight: Column | None = Non
         return df.withColumn(out, F.lit(None).cast("bigint"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
+    # Equal-width buckets hold at most ``width`` distinct keys each.
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint")
     tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)

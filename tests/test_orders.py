@@ -62,3 +62,28 @@ def test_running_total_matches_python(spark):
         acc += k % 3
         want[k] = acc
     assert got == want
+
+
+def test_running_total_over_many_buckets(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ledger_analytics.operators import sequence
+    monkeypatch.setattr(sequence, "ROWS_PER_BUCKET", 3)
+    keys = [5, 1, 99, 1000003, 7, 42, 3_000_000, 8, 13, 500, 501, 2]
+    df = spark.createDataFrame([(k, k % 4) for k in keys], "k long, w long")
+    got = {r.k: r.t for r in sequence.running_total(df, "k", "t", F.col("w")).collect()}
+    acc, want = 0, {}
+    for k in sorted(keys):
+        acc += k % 4
+        want[k] = acc
+    assert got == want
+    ranks = {r.k: r.id for r in sequence.next_ids(df, "k", 100).collect()}
+    assert ranks == {k: 100 + i for i, k in enumerate(sorted(keys), 1)}
+
+
+def test_validation_without_inlined_id_sets(spark, sf_dir, monkeypatch):
+    from ledger_analytics.operators import lookups
+    inline = {r.seq: r.reason for r in P.validate_order_feed(spark, sf_dir).collect()}
+    monkeypatch.setattr(lookups, "INLINE_LIMIT", 0)
+    joined = {r.seq: r.reason for r in P.validate_order_feed(spark, sf_dir).collect()}
+    assert joined == inline
