@@ -1,17 +1,16 @@
 """Reading fields of loosely typed JSON documents held as VARIANT values.
 
-Requests arrive as raw JSON text in which numbers may be sent as numbers or as
-numeric strings, fields may be absent or null, and whole bodies may be
-truncated.  ``try_parse_json`` turns each body into a VARIANT once; these
-helpers read one field with its JSON type in view, all inside the JVM.
+Requests arrive as raw JSON text in which fields may be absent or null, values
+may be strings or numbers, and whole bodies may be truncated.
+``try_parse_json`` turns each body into a VARIANT once (null when it is not
+JSON at all); these helpers read one field with its JSON type in view, all
+inside the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 
 def field(v: Column, name: str) -> Column:
     """The sub-value at key ``name`` (SQL null when the key is absent)."""
@@ -40,15 +39,3 @@ def is_object(v: Column) -> Column:
 def text(sub: Column) -> Column:
     """The value as text (numbers as their text); null when absent or null."""
     return F.when(is_given(sub), F.try_variant_get(sub, "$", "string"))
-
-
-def number(sub: Column, dtype: str) -> Column:
-    """A JSON number, or a string holding a number, as ``dtype``; else null.
-
-    Booleans, objects and arrays are not numbers.
-    """
-    kind = json_type(sub)
-    is_num = kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL")
-    return (F.when(kind == "STRING",
-                   (F.try_variant_get(sub, "$", "string")).try_cast(dtype))
-            .when(is_num, F.try_variant_get(sub, "$", dtype)))

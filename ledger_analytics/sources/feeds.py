@@ -1,10 +1,11 @@
 """Order-feed requests: parse raw JSON bodies into typed, flagged columns.
 
-Each feed row holds one submitted sale request as raw JSON.  The body is parsed
-once into a VARIANT; every field is read with its JSON type in view, so a later
-validation step can tell absent from null, numbers from numeric strings, and a
-body that is not a JSON object from one that merely lacks fields.  Nothing is
-dropped here: malformed bodies keep ``is_object = false``.
+Each feed row holds one submitted sale request as raw JSON.  Request fields
+are read from a VARIANT parse with their JSON type in view (absent vs. null,
+string vs. number, and whether the body is a JSON object at all); the lines
+are read with ``from_json`` as text fields and typed after exploding, where
+the casts run in generated code.  Nothing is dropped here: malformed bodies
+keep ``is_object = false`` so validation can quarantine them.
 """
 
 from __future__ import annotations
