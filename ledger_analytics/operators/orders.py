@@ -71,9 +71,14 @@ def validate_orders(feed: DataFrame, users: DataFrame, services: DataFrame) -> D
     return checked.withColumn("reason", reason).drop("bad_line", "staff_known")
 
 
-def quarantined(validated: DataFrame) -> DataFrame:
-    """Refused requests with their reason and body as received."""
-    return (validated.filter(F.col("reason").isNotNull())
+def quarantined(feed: DataFrame, validated: DataFrame) -> DataFrame:
+    """Refused requests with their reason and body as received.
+
+    Bodies are fetched from the raw feed for the refused seqs only (a semi
+    join against a small set), so the parsed requests never carry them.
+    """
+    refused = validated.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    return (feed.join(refused, "seq").dropDuplicates(["seq"])
             .select("seq", "event_ts", "staff_id", "reason", "body"))
 
 

@@ -38,10 +38,10 @@ class Ingested:
 
 
 def validate(spark: SparkSession, ledger: Ledger, feed: DataFrame, work: str) -> DataFrame:
-    validated = O.validate_orders(feed, ledger.users, ledger.services)
+    validated = O.validate_orders(feed, ledger.users, ledger.services).drop("body")
     write_table(validated, work, "validated_requests")
     validated = read_back(spark, work, "validated_requests")
-    write_table(O.quarantined(validated), work, "order_quarantine")
+    write_table(O.quarantined(feed, validated), work, "order_quarantine")
     return validated
 
 
