@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledger_analytics.operators.pricelist_edits import renest
 from ledger_analytics.sources.ledger import Ledger, table_path
 
 
@@ -46,3 +47,10 @@ def write_ledger(ledger: Ledger, path: str) -> str:
 
 def read_back(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(path, name))
+
+
+def write_pricelist(flat: DataFrame, path: str, updated_at=None) -> str:
+    """Write flattened price-list rows back as the one-row ``pricelist_docs``
+    table (row id 1, both sections present, entries in position order)."""
+    stamp = (F.lit(updated_at) if updated_at else F.current_timestamp()).cast("timestamp_ntz")
+    return write_table(renest(flat, stamp), path, "pricelist_docs")

@@ -10,9 +10,10 @@ keep ``is_object = false`` so validation can quarantine them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledger_analytics.functions import json as J
+from ledger_analytics.sources.ledger import read_feed
 
 # Line amounts are parsed wide enough to keep the submitted text exactly.
 SUBMITTED_MONEY = "decimal(12,2)"
@@ -108,3 +109,9 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
 def distinct_requests(feed: DataFrame) -> DataFrame:
     """One row per seq: redelivered copies of a request are identical rows."""
     return feed.dropDuplicates(["seq"])
+
+
+def read_order_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The order feed of a ledger folder, one parsed row per distinct request
+    (malformed bodies kept, flagged ``is_object = false``)."""
+    return parse_order_feed(distinct_requests(read_feed(spark, path, "order_feed")))

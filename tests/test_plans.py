@@ -64,3 +64,21 @@ def test_pricelist_document_round_trip(spark, sf_dir):
     docs = spark.read.parquet(written)
     again = PR.flatten_pricelist(read_pricelist(spark, docs))
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in merged.collect()]
+
+
+def test_write_pricelist_round_trip(spark, sf_dir, tmp_path):
+    from ledger_analytics.sinks.snapshot import write_pricelist
+    from ledger_analytics.sources.ledger import read_table
+    flat = PR.flatten_pricelist(read_pricelist(spark, read_table(spark, sf_dir, "pricelist_docs")))
+    write_pricelist(flat, str(tmp_path))
+    docs = spark.read.parquet(str(tmp_path / "pricelist_docs.parquet"))
+    again = PR.flatten_pricelist(read_pricelist(spark, docs))
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in flat.collect()]
+
+
+def test_read_order_feed_keeps_one_row_per_request(spark, sf_dir):
+    from ledger_analytics.sources.feeds import read_order_feed
+    parsed = read_order_feed(spark, sf_dir)
+    raw = spark.read.parquet(f"{sf_dir}/order_feed.parquet")
+    assert parsed.count() == raw.select("seq").distinct().count()
+    assert parsed.filter(~F.col("is_object")).count() > 0
