@@ -3,6 +3,8 @@ wildcard, case-insensitive unpaid-sales search."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledger_analytics.operators.customers import search_customers
 from ledger_analytics.operators.listings import unpaid_sales
 from ledger_analytics.schemas import CUSTOMERS, SALE_ITEMS, SALES, USERS
@@ -45,3 +47,23 @@ def test_unpaid_search_trims_and_treats_percent_and_underscore_as_wildcards(spar
     assert [r.id for r in unpaid_sales(ledger, "b%L").collect()] == [14, 11]
     assert [r.id for r in unpaid_sales(ledger, "   ").collect()] == [14, 13, 12, 11]
     assert all(r.item_count is None for r in unpaid_sales(ledger, "").collect())
+
+
+def test_report_days_follow_the_time_zone(spark):
+    from ledger_analytics.operators.reports import daily_revenue, weekly_revenue
+    # Made-up sales just before and after midnight in Lagos (UTC+1).
+    sales = spark.createDataFrame(
+        [(1, 1, 7, 100, "paid", None, None, dt.datetime(2026, 3, 13, 22, 30), T0),
+         (2, 1, 7, 200, "paid", None, None, dt.datetime(2026, 3, 13, 23, 30), T0),
+         (3, 1, 7, 400, "paid", None, None, dt.datetime(2026, 3, 14, 23, 30), T0)],
+        "id long, customer_id long, staff_id long, total_amount int, payment_status string, "
+        "payment_date timestamp_ntz, payment_method string, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz")
+    sales = sales.withColumn("total_amount", F.col("total_amount").cast("decimal(10,2)"))
+    utc = daily_revenue(sales, "2026-03-14").collect()[0]
+    lagos = daily_revenue(sales, "2026-03-14", tz="Africa/Lagos").collect()[0]
+    assert (utc.revenue, utc.sales_count) == (400, 1)
+    assert (lagos.revenue, lagos.sales_count) == (200, 1)
+    days = {r.date: r.sales_count
+            for r in weekly_revenue(sales, "2026-03-15", tz="Africa/Lagos").collect()}
+    assert days == {dt.date(2026, 3, 13): 1, dt.date(2026, 3, 14): 1, dt.date(2026, 3, 15): 1}
