@@ -171,7 +171,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     contexts = written(every.groupBy("context").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "place", "first", "last", "bucket", "n", "mixed")).alias("one")),
         "anchor-contexts")
-    whole = every.join(contexts.where("copies > 1").select("context"), "context").select("key", "first", "last")
+    # Written by itself, so that its own size decides between a broadcast and a join that can split a hot context.
+    copied = written(contexts.where("copies > 1").select("context"), "copied-contexts")
+    whole = every.join(copied, "context").select("key", "first", "last")
 
     # One example of each context is compared with the other contexts of its bucket.
     examples = contexts.where("one.mixed").select("one.*", (F.col("copies") == 1).alias("wanted")).groupBy("key").agg(
