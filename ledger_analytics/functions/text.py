@@ -34,3 +34,21 @@ def csv_field(c: Column) -> Column:
     value = F.coalesce(c, F.lit(""))
     needs_quotes = value.rlike('[,"\\r\\n]')
     return F.when(needs_quotes, csv_quoted(value)).otherwise(value)
+
+
+def iso_utc(moment: Column) -> Column:
+    """A time without zone as ISO text in UTC with milliseconds.
+
+    Built from its text form: formatting functions go through the session's time
+    zone, where the hour may not exist.
+    """
+    text = moment.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("Z"))
+
+
+def day_and_time(moment: Column) -> Column:
+    """A time without zone as dd/MM/yyyy HH:mm."""
+    text = moment.cast("string")
+    return F.concat(F.substring(text, 9, 2), F.lit("/"), F.substring(text, 6, 2), F.lit("/"),
+                    F.substring(text, 1, 4), F.lit(" "), F.substring(text, 12, 5))

@@ -7,10 +7,10 @@ global sort, and every group is bounded by one sale's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ledger_analytics.functions.periods import in_period
-from ledger_analytics.functions.text import naira, non_empty, slip_number
+from ledger_analytics.functions.text import day_and_time, naira, non_empty, slip_number
 from ledger_analytics.sources.ledger import Ledger
 
 DETAIL_LINE = T.StructType([
@@ -113,7 +113,7 @@ def build_receipts(details: DataFrame, branch_address: str = "Head office",
             .select(
                 "id",
                 slip_number(F.col("id")).alias("slip_no"),
-                F.date_format("created_at", "dd/MM/yyyy HH:mm").alias("order_time"),
+                day_and_time(F.col("created_at")).alias("order_time"),
                 F.date_format(F.date_add(F.to_date("created_at"), 3), "dd/MM/yyyy")
                 .alias("collection_date"),
                 F.when(paid, F.concat(method, F.lit(" (PAID)"))).otherwise("PENDING")
@@ -245,3 +245,47 @@ SELECT id, '#' || lpad(CAST(id AS VARCHAR), CAST(GREATEST(8, length(CAST(id AS V
             ELSE COALESCE(list_sum(list_transform(lines, lambda x: x.subtotal)), 0) END AS balance
 FROM l
 """
+
+
+PAGE_LINE = T.StructType([f for f in STAFF_LINE.fields
+                          if f.name not in ("total_pieces", "description")])
+
+
+def customer_orders_page(ledger: Ledger, size: int = 50) -> DataFrame:
+    """Every customer's orders with nested lines, newest first, in numbered pages.
+
+    An order's position is its rank within its day plus the customer's orders of
+    later days, so an account with very many orders is numbered day by day in
+    parallel.  Orders whose customer or staff member is missing take no position.
+    """
+    customers = ledger.customers.select(F.col("id").alias("customer_id"))
+    staff = ledger.users.select(F.col("id").alias("staff_id"), F.col("full_name").alias("staff_name"))
+    orders = (ledger.sales.join(customers, "customer_id", "left_semi").join(staff, "staff_id")
+              .withColumn("_day", F.col("created_at").cast("date")))
+    later = Window.partitionBy("customer_id").orderBy(F.col("_day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = (orders.groupBy("customer_id", "_day").count()
+              .select("customer_id", "_day", F.coalesce(F.sum("count").over(later), F.lit(0)).alias("_before")))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    numbered = orders.withColumn("_rank", F.row_number().over(in_day)).join(before, ["customer_id", "_day"])
+    position = (F.col("_before") + F.col("_rank")).cast("bigint")
+    return (_with_lines(numbered, nested_lines(ledger.items, ledger.services, PAGE_LINE), PAGE_LINE)
+            .select("customer_id", F.ceil(position / size).cast("bigint").alias("page"),
+                    position.alias("position"), F.col("id").alias("sale_id"), "staff_id", "staff_name",
+                    "total_amount", "payment_status", "payment_date", "payment_method", "created_at",
+                    "updated_at", "items"))
+
+
+# Reference SQL (DuckDB dialect) of the customers' order pages.
+CUSTOMER_ORDERS_PAGE_SQL = """
+WITH o AS (
+  SELECT s.*, u.full_name, ROW_NUMBER() OVER (
+           PARTITION BY s.customer_id ORDER BY s.created_at DESC, s.id DESC) AS position
+  FROM sale_headers s JOIN customers c ON c.id = s.customer_id JOIN staff_users u ON u.id = s.staff_id)
+SELECT customer_id, (position + 49) // 50 AS page, position, id AS sale_id, staff_id, full_name AS staff_name,
+       total_amount, payment_status, payment_date, payment_method, created_at, updated_at,
+       COALESCE((SELECT LIST({'item_id': i.id, 'service_name': v.name, 'item_type': i.item_type,
+                              'quantity': i.quantity, 'unit_price': i.unit_price, 'subtotal': i.subtotal}
+                             ORDER BY i.id)
+                 FROM sale_items i JOIN service_catalog v ON v.id = i.service_id WHERE i.sale_id = o.id), []) AS items
+FROM o"""

@@ -121,6 +121,8 @@ def latest_sales(ledger: Ledger, k: int = 1) -> DataFrame:
         "payment_status", "created_at")
     lines = ledger.items.select(F.col("id").alias("item_id"), "sale_id", "service_id",
                                 "item_type", "quantity", "subtotal")
+    # Only the k sales' lines pass the first join, whose small side is bounded by k.
+    lines = lines.join(F.broadcast(top.select("sale_id")), "sale_id", "left_semi")
     return (top.join(lines, "sale_id", "left")
             .select("sale_id", "customer_id", "staff_id", "total_amount", "payment_status",
                     "created_at", "item_id", "service_id", "item_type", "quantity", "subtotal")

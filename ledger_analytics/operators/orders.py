@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledger_analytics.operators.lookups import small_key_set
 from ledger_analytics.operators.sequence import max_id, next_ids, running_total
+from ledger_analytics.session import new_output_dir
 from ledger_analytics.sources.feeds import (
     distinct_requests, line_is_complete, line_values, order_lines, parse_order_feed)
 
@@ -25,16 +25,19 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+def _total(items: Column) -> Column:
+    """The exact sum of the submitted subtotals, not yet rounded."""
+    return F.aggregate(
+        items, F.lit(0).cast("decimal(38,10)"),
+        lambda acc, x: F.try_add(acc, F.coalesce(line_values(x)["subtotal_exact"], F.lit(0)))
+        .try_cast("decimal(38,10)"))
+
+
 def _line_flags(requests: DataFrame, services: DataFrame) -> DataFrame:
     """Requests with ``bad_line``: some line is incomplete or names a service
-    id not in the catalogue."""
-    ids = small_key_set(services)
-    incomplete = F.exists(F.col("items"), lambda x: ~line_is_complete(x))
-    if ids is not None:
-        known = F.lit(ids) if ids else F.array().cast("array<bigint>")
-        unknown = F.exists(F.col("items"), lambda x: F.coalesce(
-            ~F.array_contains(known, line_values(x)["service_id"]), F.lit(False)))
-        return requests.withColumn("bad_line", incomplete | unknown)
+    id not in the catalogue, or the lines' total is too large to store."""
+    incomplete = F.exists(F.col("items"), lambda x: ~line_is_complete(x)) | _total(
+        F.col("items")).try_cast("decimal(10,2)").isNull()
     line_services = (order_lines(requests).select("seq", "service_id")
                      .filter(F.col("service_id").isNotNull()))
     catalogue = services.select(F.col("id").alias("service_id")).distinct()
@@ -46,9 +49,6 @@ def _line_flags(requests: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def _staff_flag(requests: DataFrame, users: DataFrame) -> DataFrame:
-    ids = small_key_set(users)
-    if ids is not None:
-        return requests.withColumn("staff_known", F.col("staff_id").isin(ids))
     staff = users.select(F.col("id").alias("staff_id")).distinct().withColumn(
         "staff_known", F.lit(True))
     return requests.join(staff, "staff_id", "left").withColumn(
@@ -112,14 +112,16 @@ def upsert_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def new_sales(orders: DataFrame, customers: DataFrame, sale_start: int) -> DataFrame:
     """One sale header per accepted request, in seq order from ``sale_start + 1``."""
-    total = F.aggregate(F.col("items"), F.lit(0).cast("decimal(22,2)"),
-                        lambda acc, x: (acc + line_values(x)["subtotal"]).cast("decimal(22,2)"))
     status = F.col("payment_status")
-    by_phone = customers.groupBy(F.col("phone").alias("customer_phone")).agg(
-        F.min("id").alias("customer_id"))
+    # Written, so that the join has a plain side on either hand and Spark can split a
+    # phone with very many requests.
+    path = new_output_dir(customers.sparkSession, "customer-phones")
+    customers.groupBy(F.col("phone").alias("customer_phone")).agg(
+        F.min("id").alias("customer_id")).write.parquet(path)
+    by_phone = customers.sparkSession.read.parquet(path)
     headers = orders.select(
         "seq", "staff_id", "customer_phone",
-        total.alias("_total"), status.alias("payment_status"),
+        _total(F.col("items")).alias("_total"), status.alias("payment_status"),
         F.when(status == "paid", F.col("event_ts")).alias("payment_date"),
         F.when(F.col("payment_method") != "", F.col("payment_method")).alias("payment_method"),
         F.col("event_ts").alias("created_at"),
@@ -144,7 +146,7 @@ def new_lines(orders: DataFrame, sales: DataFrame, item_start: int) -> DataFrame
     lines = (order_lines(orders)
              .join(offsets, "seq")
              .join(sales.select("seq", "sale_id"), "seq"))
-    pieces = F.col("pieces_exact").cast("int")
+    pieces = F.col("pieces_exact").try_cast("int")
     return lines.select(
         "seq", "line_no",
         (F.lit(item_start) + F.col("_before") + F.col("line_no")).cast("bigint").alias("item_id"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledger_analytics.operators.pricing import (
-    FLAT_COLUMNS, NEW_ITEM_BASE, NEW_ITEM_PRICES, NEW_TIER_PCT, NEW_TIER_THRESHOLD)
+    FLAT_COLUMNS, NEW_ITEM_BASE, NEW_ITEM_PRICES, NEW_TIER_PCT, NEW_TIER_THRESHOLD,
+    trim_outer)
 
 ITEM_FIELDS = ("name", "base", "price0", "price1", "price2", "price3")
 TIER_FIELDS = ("label", "threshold", "discountPct")
@@ -23,7 +24,7 @@ NUMBER_PREFIX = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 def parse_float(value: Column, dtype: str) -> Column:
     """The leading number of the trimmed text, null when there is none."""
-    prefix = F.regexp_extract(F.trim(value), NUMBER_PREFIX, 0)
+    prefix = F.regexp_extract(trim_outer(value), NUMBER_PREFIX, 0)
     return F.when(prefix != "", prefix.try_cast("double").try_cast(dtype))
 
 

@@ -59,8 +59,11 @@ def flatten_pricelist(doc: DataFrame) -> DataFrame:
 
 def effective_prices(flat: DataFrame) -> DataFrame:
     """One row per offered (section, item, service): the slot price, or the
-    base when the slot is absent or null; 0 or less means not offered."""
-    items = flat.filter(F.col("section").isin("male", "female"))
+    base when the slot is absent or null; 0 or less means not offered.  Of items
+    with the same name in a section the first counts."""
+    items = (flat.filter(F.col("section").isin("male", "female")).groupBy("section", "name")
+             .agg(F.min(F.struct("position", "base", *[f"price{i}" for i in range(4)])).alias("i"))
+             .select("section", "name", "i.*"))
     slots = F.explode(F.array(*[
         F.struct(F.lit(i).alias("service_index"), F.col(f"price{i}").alias("slot"))
         for i in range(4)])).alias("s")
@@ -135,14 +138,14 @@ def _priced(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _line_pieces() -> Column:
     """Pieces of one line: null, absent or non-numeric count 0."""
-    return F.coalesce(F.col("pieces_exact").cast("bigint"), F.lit(0))
+    return F.coalesce(F.col("pieces_exact").try_cast("bigint"), F.lit(0))
 
 
 def basket_pieces(requests: DataFrame) -> DataFrame:
     """Per basket: total pieces; null, absent or non-numeric pieces count 0."""
     pieces = F.aggregate(
         F.col("items"), F.lit(0).cast("bigint"),
-        lambda acc, x: acc + F.coalesce(line_values(x)["pieces_exact"].cast("bigint"), F.lit(0)))
+        lambda acc, x: acc + F.coalesce(line_values(x)["pieces_exact"].try_cast("bigint"), F.lit(0)))
     return requests.select("seq", pieces.alias("pieces"))
 
 
@@ -166,7 +169,7 @@ def quote_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
     """Per basket: raw total (price times whole quantity), pieces, tier,
     discount amount and final total, all unrounded."""
     lines = _priced_baskets(feed, flat)
-    whole_qty = F.coalesce(F.col("quantity_exact").cast("bigint"), F.lit(0))
+    whole_qty = F.coalesce(F.col("quantity_exact").try_cast("bigint"), F.lit(0))
     out = lines.groupBy("seq").agg(
         F.sum(F.coalesce(F.col("price") * whole_qty, F.lit(0))).alias("raw_total"),
         F.first("pieces").alias("pieces"), F.first("discount_pct").alias("discount_pct"),
@@ -179,49 +182,62 @@ def quote_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
         (raw_total - discount).cast("decimal(30,6)").alias("final_total"))
 
 
-def _trim_outer(c: Column) -> Column:
+def trim_outer(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
 
 
-def price_order_lines(feed: DataFrame, flat: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored line rows for basket lines with an offered price, and rejects.
+def price_order_lines(feed: DataFrame, flat: DataFrame) -> DataFrame:
+    """Basket lines as the ledger stores them, with ``reason`` where it can't.
 
     With d = price * (1 - pct / 100): unit_price = round(d, 2) and subtotal =
-    round(d * quantity, 2), both half up, subtotal from the unrounded d.
+    round(d * quantity, 2), both half up, from the unrounded d and quantity.
+    Lines without an offered price or with amounts too large to store have a
+    reason; it is null for the others.
     """
     lines = _priced_baskets(feed, flat).filter(F.col("line_no").isNotNull())
-    qty = F.coalesce(F.when(F.col("quantity") != 0, F.col("quantity")),
-                     F.lit(1)).cast("decimal(10,1)")
-    d = (F.col("price") * (F.lit(100) - F.col("discount_pct"))).cast("decimal(20,4)") / 100
-    pieces = F.col("pieces_exact").cast("int")
-    desc = _trim_outer(F.col("description"))
-    priced = lines.filter(F.col("price").isNotNull()).select(
-        "seq", "line_no",
+    given = F.col("quantity_exact")
+    # Ten digits before the point are more than a stored quantity can have.
+    fits = F.coalesce(F.abs(given) < 10_000_000_000, F.lit(True))
+    qty = F.coalesce(F.when(fits & (given != 0), given), F.lit(1)).cast("decimal(20,8)")
+    d = (F.col("price") * (F.lit(100) - F.col("discount_pct"))).cast("decimal(16,4)") / 100
+    pieces = F.col("pieces_exact").try_cast("int")
+    desc = trim_outer(F.col("description"))
+    stored = lines.select(
+        "seq", "line_no", F.col("item_type").alias("submitted_item_type"), "p_section", "price",
         (F.col("p_service_index") + 1).cast("bigint").alias("service_id"),
         F.concat(F.lit("["), F.upper("p_section"), F.lit("] "), F.col("p_name"), F.lit(" ("),
                  F.col("p_service_name"), F.lit(")")).alias("item_type"),
-        qty.alias("quantity"),
+        F.when(fits, qty).try_cast("decimal(10,1)").alias("quantity"),
         F.coalesce(F.when(pieces != 0, pieces), F.lit(1)).cast("int").alias("total_pieces"),
-        F.round(d, 2).cast("decimal(10,2)").alias("unit_price"),
-        F.round(d * qty, 2).cast("decimal(10,2)").alias("subtotal"),
+        (F.col("pieces_exact").isNotNull() & pieces.isNull()).alias("_too_many"),
+        F.round(d, 2).try_cast("decimal(10,2)").alias("unit_price"),
+        F.round(F.try_multiply(d.cast("decimal(16,6)"), qty), 2).try_cast("decimal(10,2)")
+        .alias("subtotal"),
         F.when(desc != "", desc).alias("description"),
         F.col("subtotal").alias("submitted_subtotal"))
-    rejects = lines.filter(F.col("price").isNull()).select(
-        "seq", "line_no", "item_type",
-        F.when(F.col("p_section").isNull(), "unreadable_item_type")
-        .otherwise("not_offered").alias("reason"))
-    return priced, rejects
+    too_large = (F.col("quantity").isNull() | F.col("subtotal").isNull()
+                 | F.col("unit_price").isNull() | F.col("_too_many"))
+    return stored.withColumn("reason", F.when(F.col("p_section").isNull(), "unreadable_item_type")
+                             .when(F.col("price").isNull(), "not_offered")
+                             .when(too_large, "amount_too_large")).drop("p_section", "price", "_too_many")
 
 
-def price_feed_lines(feed: DataFrame, flat: DataFrame) -> DataFrame:
-    lines, _ = price_order_lines(feed, flat)
-    return lines.drop("submitted_subtotal").orderBy("seq", "line_no")
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The priced lines that can be stored."""
+    return lines.filter(F.col("reason").isNull()).drop(
+        "reason", "submitted_subtotal", "submitted_item_type")
+
+
+def refused_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, each with its item type as submitted and the reason."""
+    return lines.filter(F.col("reason").isNotNull()).select(
+        "seq", "line_no", F.col("submitted_item_type").alias("item_type"), "reason")
 
 
 def reprice_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
     """Priced lines whose submitted numeric subtotal differs from the price list."""
-    lines, _ = price_order_lines(feed, flat)
-    return (lines.filter(F.col("submitted_subtotal").isNotNull()
+    lines = price_order_lines(feed, flat)
+    return (lines.filter(F.col("reason").isNull() & F.col("submitted_subtotal").isNotNull()
                          & (F.col("submitted_subtotal") != F.col("subtotal")))
             .select("seq", "line_no", "item_type",
                     F.col("submitted_subtotal").cast("decimal(12,2)").alias("submitted_subtotal"),

@@ -88,7 +88,7 @@ def check_constraints(ledger: Ledger) -> DataFrame:
                     .filter(F.col("count") > 1))
         parts.append(_rows(repeated, name, "unique", column, F.col(column)))
     for name, column, parent in FOREIGN_KEYS:
-        keys = tables[parent].select(F.col("id").alias(column)).distinct()
+        keys = tables[parent].select(F.col("id").alias(column))
         orphans = tables[name].filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(_rows(orphans, name, "foreign_key", column, F.col("id")))
     return reduce(DataFrame.unionByName, parts)

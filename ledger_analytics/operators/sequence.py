@@ -2,12 +2,11 @@
 
 New ledger rows get ids "largest existing id plus rank", like an
 auto-increment column.  A plain ``row_number()`` over the whole table would
-move every row into one task.  Instead the (unique) key range is cut into
-equal-width buckets: rows are numbered inside each bucket by a window
-partitioned by bucket, and each bucket's starting offset comes from the
-per-bucket totals, a table with at most ``MAX_BUCKETS`` rows that is safe to
-broadcast.  A bucket holds at most ``width`` distinct keys, so no task grows
-with the table.
+move every row into one task.  Instead Spark deals the rows into ranges of the
+(unique) key that it balances by a sample of the keys, however these are spread.
+Rows are numbered inside each range, and the range's starting offset comes from
+the totals of the ranges before it, a table with one row for each
+``ROWS_PER_BUCKET`` rows.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
+from ledger_analytics.session import new_output_dir
+
+ROWS_PER_BUCKET = 200_000
 
 
 def running_total(df: DataFrame, key: str, out: str, weight: Column | None = None) -> DataFrame:
@@ -28,16 +28,17 @@ def running_total(df: DataFrame, key: str, out: str, weight: Column | None = Non
     the 1-based rank of the row.
     """
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if not stats or stats["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    # Equal-width buckets hold at most ``width`` distinct keys each.
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)
+    buckets = math.ceil(df.count() / ROWS_PER_BUCKET)
+    tagged = df.withColumn("_w", w)
+    if buckets <= 1:
+        tagged = tagged.withColumn("_bucket", F.lit(0))
+    else:
+        # Written, so that both uses below see the same ranges.
+        path = new_output_dir(df.sparkSession, "numbering")
+        tagged = (tagged.repartitionByRange(buckets, key)
+                  .withColumn("_bucket", F.spark_partition_id()))
+        tagged.write.parquet(path)
+        tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     inside = Window.partitionBy("_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = tagged.withColumn("_inside", F.sum("_w").over(inside))

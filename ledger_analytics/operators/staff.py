@@ -24,7 +24,6 @@ from ledger_analytics.session import shared_dir
 ROLES = ("admin", "staff")
 USER_COLUMNS = ["id", "username", "full_name", "role", "address", "phone", "is_active",
                 "created_at", "updated_at"]
-MAX_ROUNDS = 1000
 
 # Sorts before every change: the usernames held when the batch starts.
 BEFORE_ALL = -(2 ** 63)
@@ -149,7 +148,8 @@ def resolve(users: DataFrame, changes: DataFrame) -> DataFrame:
     static = _static(changes).checkpoint()
     start_id = users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     accepted = static.select("seq", F.col("_static_reason").isNull().alias("_ok"))
-    for _ in range(MAX_ROUNDS):
+    # Each round settles at least the first change that was still open.
+    while True:
         verdict = _evaluate(static, accepted, users, start_id).checkpoint()
         nxt = verdict.select("seq", F.col("reason").isNull().alias("_ok"))
         changed = (nxt.join(accepted.withColumnRenamed("_ok", "_was"), "seq")
@@ -157,7 +157,6 @@ def resolve(users: DataFrame, changes: DataFrame) -> DataFrame:
         accepted = nxt
         if not changed:
             return verdict
-    raise RuntimeError("staff changes did not settle")
 
 
 def apply_staff_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -70,7 +70,9 @@ def apply_pricelist_changes(spark: SparkSession, path: str,
     merged = read_back(spark, out, "pricelist_flat")
     stamp = changes.join(rejects.select("seq"), "seq", "left_anti").agg(
         F.max("event_ts")).first()[0]
-    stamp_col = F.lit(stamp).cast("timestamp_ntz") if stamp else F.lit(None).cast("timestamp_ntz")
+    if stamp is None:  # nothing was accepted, so the document keeps its time
+        stamp = docs.agg(F.max("updated_at")).first()[0]
+    stamp_col = F.lit(stamp).cast("timestamp_ntz")
     write_table(PE.renest(merged, stamp_col), out, "pricelist_docs")
     rank = (F.when(F.col("section") == "male", 0).when(F.col("section") == "female", 1)
             .otherwise(2))

@@ -143,3 +143,8 @@ def label_sales_staff(spark: SparkSession, path: str, as_of=REPORT_DATE) -> Data
     listing = L.sales_ledger(ledger, "month", as_of, ordered=False).join(
         ledger.sales.select("id", "payment_method"), "id")
     return D.label_ledger(listing, "staff")
+
+
+def customer_orders_page(spark: SparkSession, path: str, size: int = 50) -> DataFrame:
+    """Order history of all customers in pages; filter customer_id and page to read one."""
+    return D.customer_orders_page(load_ledger(spark, path), size)

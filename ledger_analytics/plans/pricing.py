@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_analytics.operators import pricing as PR
+from ledger_analytics.session import new_output_dir
+from ledger_analytics.sinks.snapshot import read_back, write_table
 from ledger_analytics.sources.ledger import read_feed, read_table
 from ledger_analytics.sources.pricelist import read_pricelist
 
@@ -36,7 +38,13 @@ def quote_feed_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def price_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return PR.price_feed_lines(read_feed(spark, path, "order_feed"), _flat(spark, path, None))
+    """Line rows for every basket line with an offered price; the others go to a quarantine table."""
+    out = new_output_dir(spark, "priced-lines")
+    write_table(PR.price_order_lines(read_feed(spark, path, "order_feed"), _flat(spark, path, None)),
+                out, "lines")
+    lines = read_back(spark, out, "lines")
+    write_table(PR.refused_lines(lines), out, "quarantine")
+    return PR.accepted_lines(lines)
 
 
 def reprice_feed_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_analytics.session import new_output_dir
+from ledger_analytics.sources.ledger import table_path
 from ledger_analytics.streaming import daily_revenue as DR
 from ledger_analytics.streaming import ledger as SL
 
 
 def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     base = new_output_dir(spark, "daily-revenue-stream")
-    DR.run_daily_revenue(spark, path, f"{base}/table", f"{base}/checkpoint",
-                         file_glob="sale_headers.parquet")
+    DR.run_daily_revenue(spark, table_path(path, "sale_headers"), f"{base}/table",
+                         f"{base}/checkpoint")
     return DR.daily_revenue_table(spark, f"{base}/table")
 
 
 def stream_ledger_updates(spark: SparkSession, path: str) -> DataFrame:
     base = new_output_dir(spark, "ledger-stream")
     SL.run_ledger_stream(spark, path, f"{base}/snapshots", f"{base}/checkpoint",
-                         orders_dir=path, payments_dir=path,
-                         orders_glob="order_feed.parquet", payments_glob="payment_updates.parquet")
+                         orders_dir=table_path(path, "order_feed"),
+                         payments_dir=table_path(path, "payment_updates"))
     return SL.current_sales(spark, f"{base}/snapshots", path).orderBy("id")

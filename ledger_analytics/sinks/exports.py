@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ledger_analytics.functions.text import csv_field, csv_quoted
+from ledger_analytics.functions.text import csv_field, csv_quoted, iso_utc
 
 CSV_HEADER = "Sale ID,Date,Customer,Phone,Staff,Amount,Payment Status"
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -25,7 +24,7 @@ def sales_csv_lines(listing: DataFrame) -> DataFrame:
     blank = F.lit("")
     line = F.concat_ws(",",
                        F.coalesce(F.col("id").cast("string"), blank),
-                       F.coalesce(F.date_format("created_at", ISO_UTC), blank),
+                       F.coalesce(iso_utc(F.col("created_at")), blank),
                        csv_quoted(F.col("customer_name")),
                        csv_field(F.col("customer_phone")),
                        csv_quoted(F.col("staff_name")),

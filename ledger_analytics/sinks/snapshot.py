@@ -15,7 +15,7 @@ from ledger_analytics.sources.ledger import Ledger, table_path
 
 
 def sale_month(ts_col: str = "created_at"):
-    return F.date_format(F.col(ts_col), "yyyy-MM")
+    return F.substring(F.col(ts_col).cast("string"), 1, 7)
 
 
 def write_table(df: DataFrame, path: str, name: str, partition_by: str | None = None) -> str:

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from ledger_analytics.schemas import LEDGER_TABLES
 
 
+TIMESTAMP_TEXT = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?$"
+
+
 def _parse_timestamp_text(c: Column) -> Column:
-    text = F.trim(c)
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd")),
-    ).cast(T.TimestampNTZType())
+    # Read without a zone, so that the session's own zone can't shift the time.
+    text = F.regexp_replace(F.trim(c), "Z$", "")
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast(T.TimestampNTZType()))
 
 
 def _conform_column(c: Column, source: T.DataType, target: T.DataType) -> Column:

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ledger_analytics.functions import json as J
 from ledger_analytics.sources.ledger import read_feed
 
-# Line amounts are parsed wide enough to keep the submitted text exactly.
+# Amounts are stored with these types and compared and summed as submitted.
 SUBMITTED_MONEY = "decimal(12,2)"
 SUBMITTED_QTY = "decimal(10,1)"
+EXACT = "decimal(38,10)"
 
 
 LINE_FIELDS = ("service_id", "item_type", "quantity", "total_pieces", "unit_price",
@@ -26,8 +27,8 @@ LINE_FIELDS = ("service_id", "item_type", "quantity", "total_pieces", "unit_pric
 # Line fields are read as text: a JSON string gives its value, a number its
 # digits, anything else its JSON text, so "a number or a numeric string" is
 # exactly "text that casts to a number".
-LINES_AS_TEXT = ("struct<items:array<struct<"
-                 + ",".join(f"{name}:string" for name in LINE_FIELDS) + ">>>")
+LINE_AS_TEXT = "struct<" + ",".join(f"{name}:string" for name in LINE_FIELDS) + ">"
+LINES_AS_TEXT = f"struct<items:array<{LINE_AS_TEXT}>>"
 
 
 def _integral(text: Column) -> Column:
@@ -41,21 +42,25 @@ def line_values(x: Column) -> dict[str, Column]:
         "service_id": _integral(x["service_id"]),
         "item_type": x["item_type"],
         "quantity": x["quantity"].try_cast(SUBMITTED_QTY),
-        "quantity_exact": x["quantity"].try_cast("decimal(20,4)"),
-        "pieces_exact": x["total_pieces"].try_cast("decimal(20,4)"),
+        "quantity_exact": x["quantity"].try_cast(EXACT),
+        "pieces_exact": x["total_pieces"].try_cast(EXACT),
         "unit_price": x["unit_price"].try_cast(SUBMITTED_MONEY),
         "subtotal": x["subtotal"].try_cast(SUBMITTED_MONEY),
+        "subtotal_exact": x["subtotal"].try_cast(EXACT),
         "description": x["description"],
     }
 
 
 def line_is_complete(x: Column) -> Column:
     """The line has a service id, item type, quantity, unit price and
-    subtotal, each amount a number or numeric string."""
+    subtotal, each amount a number or numeric string that the ledger can store."""
     v = line_values(x)
     return F.coalesce(v["service_id"].isNotNull() & v["item_type"].isNotNull()
-                      & v["quantity"].isNotNull() & v["unit_price"].isNotNull()
-                      & v["subtotal"].isNotNull(), F.lit(False))
+                      & v["quantity"].isNotNull()
+                      & v["unit_price"].try_cast("decimal(10,2)").isNotNull()
+                      & v["subtotal"].try_cast("decimal(10,2)").isNotNull()
+                      & (v["pieces_exact"].isNull()
+                         | v["pieces_exact"].try_cast("int").isNotNull()), F.lit(False))
 
 
 def order_lines(requests: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
@@ -87,10 +92,12 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
     phone, address = J.field(v, "customer_phone"), J.field(v, "customer_address")
     status = J.field(v, "payment_status")
     is_list = F.coalesce(J.json_type(J.field(v, "items")).startswith("ARRAY"), F.lit(False))
-    # A list whose elements are not all objects does not read as lines; it
-    # stands for one incomplete line so that validation refuses it.
-    unreadable = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in LINE_FIELDS]))
-    items = F.when(F.col("l").isNotNull(), F.col("l")).when(is_list, unreadable)
+    # A list whose elements are not all objects does not read at once; then each is
+    # read on its own, and one that is no object stands for an incomplete line.
+    blank = F.struct(*[F.lit(None).cast("string").alias(n) for n in LINE_FIELDS])
+    elements = F.from_json(F.col("body"), "struct<items:array<string>>")["items"]
+    one_by_one = F.transform(elements, lambda x: F.coalesce(F.from_json(x, LINE_AS_TEXT), blank))
+    items = F.when(F.col("l").isNotNull(), F.col("l")).when(is_list, one_by_one)
     return parsed.select(
         "seq", "event_ts", "staff_id", "body",
         J.is_object(v).alias("is_object"),

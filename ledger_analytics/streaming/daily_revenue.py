@@ -23,7 +23,9 @@ def partial_totals(sales: DataFrame) -> DataFrame:
 def run_daily_revenue(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None):
     """Consume every available sales file, then stop (a restart resumes)."""
-    reader = spark.readStream.schema(SALES).option("pathGlobFilter", file_glob)
+    # Looking files up by themselves takes a single file, a folder and its partitions alike.
+    reader = (spark.readStream.schema(SALES).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)

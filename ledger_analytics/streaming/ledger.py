@@ -6,7 +6,8 @@ batch ingest does) and then its payment updates, and writes the result as a
 new snapshot named by batch id.  Each snapshot carries two small bookkeeping
 tables so that redelivered rows change nothing: the order seqs already seen,
 and per sale the seq of the last payment update applied (an older update
-arriving later never overwrites a newer one).
+arriving later never overwrites a newer one).  A payment update for a sale that
+is not in the ledger yet stays pending and is tried again with every batch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ledger_analytics.streaming import commits as C
 
 SEEN_ORDERS = "_seen_orders"
 PAYMENT_SEQ = "_payment_seq"
+PENDING_PAYMENTS = "_pending_payments"
 
 CHANGE_COLUMNS = ["kind", "seq", "event_ts", "staff_id", "body", "sale_id", "payment_status",
                   "payment_method"]
@@ -30,7 +32,9 @@ CHANGE_COLUMNS = ["kind", "seq", "event_ts", "staff_id", "body", "sale_id", "pay
 def _changes(spark: SparkSession, orders_dir: str, orders_glob: str, payments_dir: str,
              payments_glob: str, max_files_per_trigger: int | None) -> DataFrame:
     def stream(schema, folder, glob):
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+        # Looking files up by themselves takes a single file, a folder and its partitions alike.
+        reader = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
+                  .option("recursiveFileLookup", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(folder)
@@ -47,11 +51,14 @@ def _changes(spark: SparkSession, orders_dir: str, orders_glob: str, payments_di
     return orders.unionByName(payments)
 
 
-def _bookkeeping(spark: SparkSession, snapshot: str | None) -> tuple[DataFrame, DataFrame]:
+def _bookkeeping(spark: SparkSession,
+                 snapshot: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     if snapshot is None:
         return (spark.createDataFrame([], "seq long"),
-                spark.createDataFrame([], "sale_id long, last_seq long"))
-    return read_back(spark, snapshot, SEEN_ORDERS), read_back(spark, snapshot, PAYMENT_SEQ)
+                spark.createDataFrame([], "sale_id long, last_seq long"),
+                spark.createDataFrame([], PAYMENT_UPDATES))
+    return read_back(spark, snapshot, SEEN_ORDERS), read_back(spark, snapshot, PAYMENT_SEQ),\
+        read_back(spark, snapshot, PENDING_PAYMENTS)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_path: str,
@@ -61,7 +68,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_pat
         return
     previous = C.latest_before(spark, base, batch_id)
     ledger = load_ledger(spark, previous or ledger_path)
-    seen, paid_seq = _bookkeeping(spark, previous)
+    seen, paid_seq, pending = _bookkeeping(spark, previous)
     target = C.attempt_dir(base, batch_id)
 
     orders = (batch.filter(F.col("kind") == "order")
@@ -72,12 +79,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_pat
 
     updates = (batch.filter(F.col("kind") == "payment")
                .select("seq", "event_ts", "sale_id", "payment_status", "payment_method")
+               .unionByName(pending)
                .dropDuplicates(["seq"])
                .join(paid_seq, "sale_id", "left")
                .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
                .drop("last_seq"))
     sales, rejects = U.apply_payments(after_orders.sales, updates)
-    write_table(rejects, target, "payment_quarantine")
+    is_early = F.col("reason") == "unknown_sale"
+    write_table(rejects.filter(~is_early), target, "payment_quarantine")
+    write_table(rejects.filter(is_early).select(pending.columns), target, PENDING_PAYMENTS)
     applied = (updates.join(rejects.select("seq"), "seq", "left_anti")
                .groupBy("sale_id").agg(F.max("seq").alias("last_seq")))
     write_table(paid_seq.join(applied, "sale_id", "left_anti").unionByName(applied),

@@ -79,11 +79,3 @@ def test_running_total_over_many_buckets(spark, monkeypatch):
     assert got == want
     ranks = {r.k: r.id for r in sequence.next_ids(df, "k", 100).collect()}
     assert ranks == {k: 100 + i for i, k in enumerate(sorted(keys), 1)}
-
-
-def test_validation_without_inlined_id_sets(spark, sf_dir, monkeypatch):
-    from ledger_analytics.operators import lookups
-    inline = {r.seq: r.reason for r in P.validate_order_feed(spark, sf_dir).collect()}
-    monkeypatch.setattr(lookups, "INLINE_LIMIT", 0)
-    joined = {r.seq: r.reason for r in P.validate_order_feed(spark, sf_dir).collect()}
-    assert joined == inline
