@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ledger_analytics.operators.sequence import max_id, next_ids, running_total
 from ledger_analytics.session import new_output_dir
 from ledger_analytics.sources.feeds import (
-    distinct_requests, line_is_complete, line_values, order_lines, parse_order_feed)
+    distinct_requests, order_lines, parse_order_feed)
 
 VALID_STATUSES = ("paid", "unpaid")
 
@@ -25,27 +25,18 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _total(items: Column) -> Column:
-    """The exact sum of the submitted subtotals, not yet rounded."""
-    return F.aggregate(
-        items, F.lit(0).cast("decimal(38,10)"),
-        lambda acc, x: F.try_add(acc, F.coalesce(line_values(x)["subtotal_exact"], F.lit(0)))
-        .try_cast("decimal(38,10)"))
-
-
-def _line_flags(requests: DataFrame, services: DataFrame) -> DataFrame:
-    """Requests with ``bad_line``: some line is incomplete or names a service
-    id not in the catalogue, or the lines' total is too large to store."""
-    incomplete = F.exists(F.col("items"), lambda x: ~line_is_complete(x)) | _total(
-        F.col("items")).try_cast("decimal(10,2)").isNull()
-    line_services = (order_lines(requests).select("seq", "service_id")
-                     .filter(F.col("service_id").isNotNull()))
-    catalogue = services.select(F.col("id").alias("service_id")).distinct()
-    unknown = (line_services.join(catalogue, "service_id", "left_anti")
-               .select("seq").distinct().withColumn("_unknown", F.lit(True)))
-    return (requests.join(unknown, "seq", "left")
-            .withColumn("bad_line", incomplete | F.coalesce(F.col("_unknown"), F.lit(False)))
-            .drop("_unknown"))
+def _with_line_checks(requests: DataFrame, services: DataFrame) -> DataFrame:
+    """Requests with the exact sum of their subtotals and ``bad_line``: some line
+    is incomplete or names a service id not in the catalogue, or the sum is too
+    large to store."""
+    catalogue = services.select(F.col("id").alias("service_id"), F.lit(True).alias("_listed")).distinct()
+    checks = (order_lines(requests).select("seq", "service_id", "is_complete", "subtotal_exact")
+              .join(catalogue, "service_id", "left").groupBy("seq").agg(
+                  F.max(~F.col("is_complete") | F.col("_listed").isNull()).alias("bad_line"),
+                  F.try_sum("subtotal_exact").alias("submitted_total")))
+    too_large = F.col("submitted_total").try_cast("decimal(10,2)").isNull()
+    return requests.join(checks, "seq", "left").withColumn(
+        "bad_line", F.coalesce("bad_line", F.lit(False)) | too_large)
 
 
 def _staff_flag(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,8 +49,12 @@ def _staff_flag(requests: DataFrame, users: DataFrame) -> DataFrame:
 def validate_orders(feed: DataFrame, users: DataFrame, services: DataFrame) -> DataFrame:
     """Every distinct request, parsed, with ``reason`` = the first rule it
     fails (null when accepted)."""
-    requests = parse_order_feed(distinct_requests(feed))
-    checked = _staff_flag(_line_flags(requests, services), users)
+    # Written, so that the bodies are parsed once for both the requests and their lines.
+    path = new_output_dir(feed.sparkSession, "parsed-requests")
+    parsed = parse_order_feed(distinct_requests(feed)).drop("body")
+    parsed.write.parquet(path)
+    requests = feed.sparkSession.read.schema(parsed.schema).parquet(path)
+    checked = _staff_flag(_with_line_checks(requests, services), users)
     reason = (F.when(~F.col("is_object"), "malformed")
               .when(_missing(F.col("customer_name")) | _missing(F.col("customer_phone")),
                     "missing_customer")
@@ -121,7 +116,7 @@ def new_sales(orders: DataFrame, customers: DataFrame, sale_start: int) -> DataF
     by_phone = customers.sparkSession.read.parquet(path)
     headers = orders.select(
         "seq", "staff_id", "customer_phone",
-        _total(F.col("items")).alias("_total"), status.alias("payment_status"),
+        F.col("submitted_total").alias("_total"), status.alias("payment_status"),
         F.when(status == "paid", F.col("event_ts")).alias("payment_date"),
         F.when(F.col("payment_method") != "", F.col("payment_method")).alias("payment_method"),
         F.col("event_ts").alias("created_at"),
