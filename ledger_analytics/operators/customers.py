@@ -7,11 +7,14 @@ customer table, so the join never fans out.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, functions as F
 
 from ledger_analytics.sources.feeds import distinct_requests, parse_order_feed
 from ledger_analytics.sources.ledger import Ledger
 
+
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Per customer id: order count, total spent and the exact-'unpaid' amount."""
     amount = F.col("total_amount")
@@ -34,6 +37,28 @@ def customer_summary(ledger: Ledger, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.col("created_at").desc(), F.col("id").desc()) if ordered else out
 
 
+def people(customers: DataFrame) -> DataFrame:
+    """One row per person: the customer row with the lowest id, and ``merged_ids``.
+
+    Customers are one person when the same digits 0-9 remain of their phones.  A
+    phone without digits matches no other.
+    """
+    digits = F.regexp_replace(F.coalesce("phone", F.lit("")), "[^0-9]", "")
+    person = F.when(digits != "", digits).otherwise(F.concat(F.lit("#"), F.col("id").cast("string")))
+    return customers.groupBy(person.alias("person")).agg(
+        F.min(F.struct("id", "name", "phone", "address", "created_at")).alias("kept"),
+        F.sort_array(F.collect_set("id")).alias("merged_ids")).select("kept.*", "merged_ids")
+
+
+def merge_people(ledger: Ledger, persons: DataFrame) -> Ledger:
+    """``ledger`` with one customer per person, to whom all the person's sales move."""
+    moved = persons.where(F.size("merged_ids") > 1).select(
+        F.explode("merged_ids").alias("customer_id"), F.col("id").alias("kept_id"))
+    sales = ledger.sales.join(moved, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")).select(ledger.sales.columns)
+    return replace(ledger, customers=persons.drop("merged_ids"), sales=sales)
+
+
 def search_customers(summary: DataFrame, q: str) -> DataFrame:
     """Rows whose lower-cased name contains lower-cased ``q`` or whose phone
     contains ``q``; a literal match with no trimming and no wildcards."""

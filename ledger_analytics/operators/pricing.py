@@ -243,5 +243,4 @@ def reprice_orders(feed: DataFrame, flat: DataFrame) -> DataFrame:
                     F.col("submitted_subtotal").cast("decimal(12,2)").alias("submitted_subtotal"),
                     F.col("subtotal").alias("expected_subtotal"),
                     (F.col("submitted_subtotal") - F.col("subtotal")).cast("decimal(13,2)")
-                    .alias("difference"))
-            .orderBy("seq", "line_no"))
+                    .alias("difference")))

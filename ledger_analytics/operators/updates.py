@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledger_analytics.operators.sequence import max_id, next_ids
+from ledger_analytics.session import new_output_dir
 
 PAYMENT_STATUSES = ("paid", "unpaid")
 
@@ -57,11 +58,15 @@ def apply_description_edits(items: DataFrame, sales: DataFrame,
     """Set line descriptions from edits by admins or by the staff member who
     made the sale; the last accepted edit per line wins and null or '' are
     stored as given."""
-    owners = (items.select(F.col("id").alias("item_id"), "sale_id")
-              .join(sales.select(F.col("id").alias("sale_id"), F.col("staff_id").alias("_owner")),
-                    "sale_id", "left")
-              .select("item_id", F.lit(True).alias("_known"), "_owner"))
-    checked = edits.join(owners, "item_id", "left")
+    # Only edited lines look up their sale; written, so that Spark knows how few they are.
+    path = new_output_dir(items.sparkSession, "edited-lines")
+    items.select(F.col("id").alias("item_id"), "sale_id").join(
+        edits.select("item_id"), "item_id", "left_semi").write.parquet(path)
+    edited = items.sparkSession.read.parquet(path)
+    owners = edited.join(sales.select(F.col("id").alias("sale_id"), F.col("staff_id").alias("_owner")),
+                         "sale_id").select("item_id", "_owner")
+    checked = (edits.join(edited.select("item_id", F.lit(True).alias("_known")), "item_id", "left")
+               .join(owners, "item_id", "left"))
     admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
     owner = F.coalesce(F.col("actor_id") == F.col("_owner"), F.lit(False))
     checked = checked.withColumn(

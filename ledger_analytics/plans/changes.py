@@ -14,57 +14,61 @@ from ledger_analytics.operators import pricing as PR
 from ledger_analytics.operators import staff as ST
 from ledger_analytics.operators import updates as U
 from ledger_analytics.session import new_output_dir
-from ledger_analytics.sinks.snapshot import read_back, sale_month, write_table
-from ledger_analytics.sources.ledger import read_feed, read_table
+from ledger_analytics.sinks.snapshot import items_with_month, read_back, sale_month, write_table
+from ledger_analytics.sources.ledger import MONTH_COLUMN, read_feed, read_table
 from ledger_analytics.sources.pricelist import read_pricelist
 
 
 def _write_pair(spark: SparkSession, kind: str, table: str, merged: DataFrame,
-                rejects: DataFrame, partition_by: str | None = None) -> DataFrame:
+                rejects: DataFrame) -> DataFrame:
+    """Write both tables; one with a ``sale_month`` is partitioned by it."""
     out = new_output_dir(spark, kind)
     write_table(rejects, out, "quarantine")
-    if partition_by:
-        write_table(merged.withColumn(partition_by, sale_month()), out, table, partition_by)
-        return read_back(spark, out, table).drop(partition_by)
-    write_table(merged, out, table)
-    return read_back(spark, out, table)
+    write_table(merged, out, table, MONTH_COLUMN if MONTH_COLUMN in merged.columns else None)
+    return read_back(spark, out, table).drop(MONTH_COLUMN)
 
 
 def apply_payment_updates(spark: SparkSession, path: str) -> DataFrame:
     merged, rejects = U.apply_payments(read_table(spark, path, "sale_headers"),
                                        read_feed(spark, path, "payment_updates"))
-    return _write_pair(spark, "payment-updates", "sale_headers", merged, rejects,
-                       "sale_month").orderBy("id")
+    return _write_pair(spark, "payment-updates", "sale_headers",
+                       merged.withColumn(MONTH_COLUMN, sale_month()), rejects)
 
 
 def apply_item_description_edits(spark: SparkSession, path: str) -> DataFrame:
-    merged, rejects = U.apply_description_edits(read_table(spark, path, "sale_items"),
-                                                read_table(spark, path, "sale_headers"),
+    sales = read_table(spark, path, "sale_headers")
+    merged, rejects = U.apply_description_edits(read_table(spark, path, "sale_items"), sales,
                                                 read_feed(spark, path, "item_edits"))
-    return _write_pair(spark, "description-edits", "sale_items", merged, rejects).orderBy("id")
+    return _write_pair(spark, "description-edits", "sale_items",
+                       items_with_month(merged, sales), rejects)
 
 
 def apply_service_changes(spark: SparkSession, path: str) -> DataFrame:
     merged, rejects = U.apply_service_changes(read_table(spark, path, "service_catalog"),
                                               read_feed(spark, path, "service_changes"))
-    return _write_pair(spark, "service-changes", "service_catalog", merged, rejects).orderBy("id")
+    return _write_pair(spark, "service-changes", "service_catalog", merged, rejects)
 
 
 def apply_staff_changes(spark: SparkSession, path: str) -> DataFrame:
     merged, rejects = ST.apply_staff_changes(read_table(spark, path, "staff_users"),
                                              read_feed(spark, path, "staff_changes"))
-    return _write_pair(spark, "staff-changes", "staff_users", merged, rejects).orderBy("id")
+    return _write_pair(spark, "staff-changes", "staff_users", merged, rejects)
 
 
 def apply_pricelist_changes(spark: SparkSession, path: str,
                             fallback_path: str | None = None) -> DataFrame:
+    """The flattened price list after the editor's changes."""
+    return edit_pricelist(spark, read_table(spark, path, "pricelist_docs"),
+                          read_feed(spark, path, "pricelist_changes"),
+                          new_output_dir(spark, "pricelist-changes"), fallback_path)
+
+
+def edit_pricelist(spark: SparkSession, docs: DataFrame, changes: DataFrame, out: str,
+                   fallback_path: str | None = None) -> DataFrame:
     """Apply editor changes, write the re-nested document as row 1 of a new
-    ``pricelist_docs`` table, and return the flattened result."""
-    docs = read_table(spark, path, "pricelist_docs")
+    ``pricelist_docs`` table in ``out``, and return the flattened result."""
     flat = PR.flatten_pricelist(read_pricelist(spark, docs, fallback_path))
-    changes = read_feed(spark, path, "pricelist_changes")
     merged, rejects = PE.apply_pricelist_changes(flat, changes)
-    out = new_output_dir(spark, "pricelist-changes")
     write_table(rejects, out, "quarantine")
     write_table(merged, out, "pricelist_flat")
     merged = read_back(spark, out, "pricelist_flat")
@@ -74,6 +78,4 @@ def apply_pricelist_changes(spark: SparkSession, path: str,
         stamp = docs.agg(F.max("updated_at")).first()[0]
     stamp_col = F.lit(stamp).cast("timestamp_ntz")
     write_table(PE.renest(merged, stamp_col), out, "pricelist_docs")
-    rank = (F.when(F.col("section") == "male", 0).when(F.col("section") == "female", 1)
-            .otherwise(2))
-    return merged.orderBy(rank, "position")
+    return merged

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_analytics.operators import orders as O
+from ledger_analytics.operators.customers import customer_summary, merge_people, people
 from ledger_analytics.operators.sequence import max_id
 from ledger_analytics.session import new_output_dir
 from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
@@ -58,8 +59,15 @@ def ingest_feed(spark: SparkSession, ledger: Ledger, feed: DataFrame,
     builds the ledger with ``ingested_ledger`` and writes it itself.
     """
     out = out or new_output_dir(spark, "ledger-snapshots")
+    run = ingest_validated(spark, ledger, validate(spark, ledger, feed, f"{out}/_ingest"), out)
+    if write_snapshot:
+        write_ledger(ingested_ledger(spark, ledger, run), out)
+    return run
+
+
+def ingest_validated(spark: SparkSession, ledger: Ledger, validated: DataFrame, out: str) -> Ingested:
+    """Write the customers, new sales and new lines of validated requests."""
     work = f"{out}/_ingest"
-    validated = validate(spark, ledger, feed, work)
     customers = upsert(spark, ledger, validated, work)
     orders = O.accepted(validated)
     sales = O.new_sales(orders, customers, max_id(ledger.sales))
@@ -67,10 +75,7 @@ def ingest_feed(spark: SparkSession, ledger: Ledger, feed: DataFrame,
     sales = read_back(spark, work, "new_sales")
     lines = O.new_lines(orders, sales, max_id(ledger.items))
     write_table(lines, work, "new_lines")
-    run = Ingested(snapshot=out, work=work)
-    if write_snapshot:
-        write_ledger(ingested_ledger(spark, ledger, run), out)
-    return run
+    return Ingested(snapshot=out, work=work)
 
 
 def ingested_ledger(spark: SparkSession, ledger: Ledger, run: Ingested) -> Ledger:
@@ -88,12 +93,12 @@ def _run(spark: SparkSession, path: str) -> Ingested:
 
 def ingest_order_feed(spark: SparkSession, path: str) -> DataFrame:
     """Accepted requests of the whole feed as new sales (seq to sale id)."""
-    return _run(spark, path).table(spark, "new_sales").orderBy("seq")
+    return _run(spark, path).table(spark, "new_sales")
 
 
 def ingest_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """The sale lines the feed appends, one per submitted line."""
-    return _run(spark, path).table(spark, "new_lines").orderBy("seq", "line_no")
+    return _run(spark, path).table(spark, "new_lines")
 
 
 def validate_order_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +106,7 @@ def validate_order_feed(spark: SparkSession, path: str) -> DataFrame:
     ledger = load_ledger(spark, path)
     work = new_output_dir(spark, "order-validation")
     validate(spark, ledger, read_feed(spark, path, "order_feed"), work)
-    return read_back(spark, work, "order_quarantine").orderBy("seq")
+    return read_back(spark, work, "order_quarantine")
 
 
 def upsert_customers_from_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -109,4 +114,23 @@ def upsert_customers_from_feed(spark: SparkSession, path: str) -> DataFrame:
     ledger = load_ledger(spark, path)
     work = new_output_dir(spark, "customer-upsert")
     validated = validate(spark, ledger, read_feed(spark, path, "order_feed"), work)
-    return upsert(spark, ledger, validated, work).orderBy("id")
+    return upsert(spark, ledger, validated, work)
+
+
+def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Every person with their totals, once customers whose phones differ only in
+    spacing or punctuation are merged in the ledger after the order feed.
+
+    The merged ledger is written as a new snapshot.
+    """
+    ledger = load_ledger(spark, path)
+    out = new_output_dir(spark, "ledger-snapshots")
+    run = ingest_feed(spark, ledger, read_feed(spark, path, "order_feed"), out, write_snapshot=False)
+    ledger = ingested_ledger(spark, ledger, run)
+    write_table(people(ledger.customers), run.work, "people")
+    persons = read_back(spark, run.work, "people")
+    write_ledger(merge_people(ledger, persons), out)
+    summary = customer_summary(load_ledger(spark, out), ordered=False)
+    return summary.join(persons.select("id", "merged_ids"), "id").select(
+        "id", "name", "phone", "address", "created_at", "merged_ids", "total_orders", "total_spent",
+        "outstanding_amount")

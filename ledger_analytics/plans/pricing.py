@@ -29,12 +29,12 @@ def effective_prices(spark: SparkSession, path: str,
 
 def bulk_discount_for_orders(spark: SparkSession, path: str) -> DataFrame:
     return PR.bulk_discount_for_orders(read_feed(spark, path, "order_feed"),
-                                       _flat(spark, path, None)).orderBy("seq")
+                                       _flat(spark, path, None))
 
 
 def quote_feed_orders(spark: SparkSession, path: str) -> DataFrame:
     return PR.quote_orders(read_feed(spark, path, "order_feed"),
-                           _flat(spark, path, None)).orderBy("seq")
+                           _flat(spark, path, None))
 
 
 def price_feed_lines(spark: SparkSession, path: str) -> DataFrame:

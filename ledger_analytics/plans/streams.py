@@ -24,7 +24,7 @@ def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_ledger_updates(spark: SparkSession, path: str) -> DataFrame:
     base = new_output_dir(spark, "ledger-stream")
-    SL.run_ledger_stream(spark, path, f"{base}/snapshots", f"{base}/checkpoint",
+    SL.run_ledger_stream(spark, path, f"{base}/changes", f"{base}/checkpoint",
                          orders_dir=table_path(path, "order_feed"),
                          payments_dir=table_path(path, "payment_updates"))
-    return SL.current_sales(spark, f"{base}/snapshots", path).orderBy("id")
+    return SL.current_ledger(spark, f"{base}/changes", path).sales

@@ -19,11 +19,14 @@ def sale_month(ts_col: str = "created_at"):
 
 
 def write_table(df: DataFrame, path: str, name: str, partition_by: str | None = None) -> str:
+    """Write a new table; partitions come in few files of balanced size."""
     target = table_path(path, name)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
+        # Adaptive execution gathers a partition's rows and splits those of a large one.
+        df.hint("rebalance", F.col(partition_by)).write.mode("errorifexists").partitionBy(
+            partition_by).parquet(target)
+    else:
+        df.write.mode("errorifexists").parquet(target)
     return target
 
 

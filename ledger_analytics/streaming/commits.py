@@ -29,19 +29,9 @@ def committed_path(spark: SparkSession, base: str, batch_id: int) -> str | None:
     return row["path"] if row else None
 
 
-def latest_before(spark: SparkSession, base: str, batch_id: int | None = None) -> str | None:
-    """Path of the newest committed batch (before ``batch_id`` when given)."""
-    table = commits(spark, base)
-    if table is None:
-        return None
-    if batch_id is not None:
-        table = table.filter(F.col("batch_id") < batch_id)
-    row = table.orderBy(F.col("batch_id").desc()).first()
-    return row["path"] if row else None
-
-
 def attempt_dir(base: str, batch_id: int) -> str:
-    return f"{base}/batches/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    # The leading letter keeps Spark from reading the partition value as a number.
+    return f"{base}/batches/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
 
 
 def commit(spark: SparkSession, base: str, batch_id: int, path: str) -> None:

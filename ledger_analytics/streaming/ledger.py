@@ -1,33 +1,31 @@
 """Keep the sales ledger current from the order feed and payment updates.
 
-Both feeds are read as file streams and unioned; every micro-batch applies its
-orders first (validation, customer upsert, new sales and lines, exactly as the
-batch ingest does) and then its payment updates, and writes the result as a
-new snapshot named by batch id.  Each snapshot carries two small bookkeeping
-tables so that redelivered rows change nothing: the order seqs already seen,
-and per sale the seq of the last payment update applied (an older update
-arriving later never overwrites a newer one).  A payment update for a sale that
-is not in the ledger yet stays pending and is tried again with every batch.
+Both feeds are read as file streams and unioned.  Every micro-batch writes only its
+own changes, under its batch id: validated orders, payment updates and the refused
+ones of both.  The current ledger is merged on reading: all orders so far are
+ingested in seq order and all payment updates applied, as the batch jobs do.  So
+the result never depends on how the feeds were cut into batches, on the order in
+which they arrived or on rows that came twice.
+
+Ids of new sales are final once the feed is consumed up to their seq.  To bound
+the work of reading, write the current ledger as a snapshot now and then
+and start a new stream from there.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledger_analytics.operators import updates as U
-from ledger_analytics.plans.ingest import ingest_feed, ingested_ledger
+from ledger_analytics.plans.ingest import ingest_validated, ingested_ledger, validate
 from ledger_analytics.schemas import ORDER_FEED, PAYMENT_UPDATES
-from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
+from ledger_analytics.session import new_output_dir
+from ledger_analytics.sinks.snapshot import read_back, write_table
 from ledger_analytics.sources.ledger import Ledger, load_ledger
 from ledger_analytics.streaming import commits as C
 
-SEEN_ORDERS = "_seen_orders"
-PAYMENT_SEQ = "_payment_seq"
-PENDING_PAYMENTS = "_pending_payments"
-
-CHANGE_COLUMNS = ["kind", "seq", "event_ts", "staff_id", "body", "sale_id", "payment_status",
-                  "payment_method"]
-
 
 def _changes(spark: SparkSession, orders_dir: str, orders_glob: str, payments_dir: str,
              payments_glob: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -51,61 +49,25 @@ def _changes(spark: SparkSession, orders_dir: str, orders_glob: str, payments_di
     return orders.unionByName(payments)
 
 
-def _bookkeeping(spark: SparkSession,
-                 snapshot: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    if snapshot is None:
-        return (spark.createDataFrame([], "seq long"),
-                spark.createDataFrame([], "sale_id long, last_seq long"),
-                spark.createDataFrame([], PAYMENT_UPDATES))
-    return read_back(spark, snapshot, SEEN_ORDERS), read_back(spark, snapshot, PAYMENT_SEQ),\
-        read_back(spark, snapshot, PENDING_PAYMENTS)
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_path: str,
                 base: str) -> None:
-    """Apply one micro-batch on top of the newest committed snapshot."""
+    """Write the changes of one micro-batch, unless an earlier attempt has committed them."""
     if C.committed_path(spark, base, batch_id):
         return
-    previous = C.latest_before(spark, base, batch_id)
-    ledger = load_ledger(spark, previous or ledger_path)
-    seen, paid_seq, pending = _bookkeeping(spark, previous)
     target = C.attempt_dir(base, batch_id)
-
-    orders = (batch.filter(F.col("kind") == "order")
-              .select("seq", "event_ts", "staff_id", "body")
-              .join(seen, "seq", "left_anti"))
-    ingested = ingest_feed(spark, ledger, orders, out=target, write_snapshot=False)
-    after_orders = ingested_ledger(spark, ledger, ingested)
-
-    updates = (batch.filter(F.col("kind") == "payment")
-               .select("seq", "event_ts", "sale_id", "payment_status", "payment_method")
-               .unionByName(pending)
-               .dropDuplicates(["seq"])
-               .join(paid_seq, "sale_id", "left")
-               .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-               .drop("last_seq"))
-    sales, rejects = U.apply_payments(after_orders.sales, updates)
-    is_early = F.col("reason") == "unknown_sale"
-    write_table(rejects.filter(~is_early), target, "payment_quarantine")
-    write_table(rejects.filter(is_early).select(pending.columns), target, PENDING_PAYMENTS)
-    applied = (updates.join(rejects.select("seq"), "seq", "left_anti")
-               .groupBy("sale_id").agg(F.max("seq").alias("last_seq")))
-    write_table(paid_seq.join(applied, "sale_id", "left_anti").unionByName(applied),
-                target, PAYMENT_SEQ)
-    write_table(seen.unionByName(orders.select("seq")).distinct(), target, SEEN_ORDERS)
-    write_ledger(Ledger(users=after_orders.users, services=after_orders.services,
-                        pricelist_docs=after_orders.pricelist_docs,
-                        customers=after_orders.customers, sales=sales,
-                        items=after_orders.items), target)
+    validate(spark, load_ledger(spark, ledger_path), batch.filter(F.col("kind") == "order").select(
+        *[f.name for f in ORDER_FEED.fields]), target)
+    payments = batch.filter(F.col("kind") == "payment").select(*[f.name for f in PAYMENT_UPDATES.fields])
+    write_table(payments, target, "payment_updates")
     C.commit(spark, base, batch_id, target)
 
 
 def run_ledger_stream(spark: SparkSession, ledger_path: str, base: str, checkpoint: str,
                       orders_dir: str, payments_dir: str, orders_glob: str = "*.parquet",
                       payments_glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> str | None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Consume both feeds from the start (or the checkpoint) and stop when
-    caught up; return the newest committed snapshot."""
+    caught up.  Changes go to ``base``; ``current_ledger`` reads them."""
     changes = _changes(spark, orders_dir, orders_glob, payments_dir, payments_glob,
                        max_files_per_trigger)
     query = (changes.writeStream
@@ -114,9 +76,22 @@ def run_ledger_stream(spark: SparkSession, ledger_path: str, base: str, checkpoi
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return C.latest_before(spark, base)
 
 
-def current_sales(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
-    snapshot = C.latest_before(spark, base)
-    return load_ledger(spark, snapshot or ledger_path).sales
+def current_ledger(spark: SparkSession, base: str, ledger_path: str) -> Ledger:
+    """The ledger in ``ledger_path`` after all committed changes in ``base``.
+
+    Payment updates that name no sale so far or have a bad status are written to
+    a quarantine table; they take effect as soon as their sale exists.
+    """
+    ledger = load_ledger(spark, ledger_path)
+    validated = C.committed_rows(spark, base, "validated_requests.parquet")
+    if validated is None:
+        return ledger
+    out = new_output_dir(spark, "current-ledger")
+    run = ingest_validated(spark, ledger, validated.dropDuplicates(["seq"]), out)
+    ledger = ingested_ledger(spark, ledger, run)
+    sales, refused = U.apply_payments(ledger.sales, C.committed_rows(spark, base, "payment_updates.parquet"))
+    write_table(refused, out, "payment_quarantine")
+    write_table(sales, out, "sale_headers")
+    return replace(ledger, sales=read_back(spark, out, "sale_headers"))

@@ -275,6 +275,29 @@ def ingested(path):
     return sales, lines
 
 
+def sales_after_payments(path):
+    """id -> sale row after the order feed and then the payment updates."""
+    sales = {s["id"]: dict(s) for s in rows(path, "sale_headers")}
+    new, _ = ingested(path)
+    for seq, s in new.items():
+        sales[s["sale_id"]] = dict(
+            id=s["sale_id"], customer_id=s["customer_id"], staff_id=s["staff_id"],
+            total_amount=s["total_amount"], payment_status=s["payment_status"],
+            payment_date=s["payment_date"], payment_method=s["payment_method"],
+            created_at=s["created_at"], updated_at=s["created_at"])
+    seen = {}
+    for u in rows(path, "payment_updates"):
+        seen.setdefault(u["seq"], u)
+    for seq in sorted(seen):
+        u = seen[seq]
+        if u["payment_status"] in ("paid", "unpaid") and u["sale_id"] in sales:
+            s = sales[u["sale_id"]]
+            s.update(payment_status=u["payment_status"],
+                     payment_date=u["event_ts"] if u["payment_status"] == "paid" else None,
+                     payment_method=u["payment_method"] or None, updated_at=u["event_ts"])
+    return sales
+
+
 STAFF_ROLES = ("admin", "staff")
 
 

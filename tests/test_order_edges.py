@@ -97,9 +97,9 @@ def test_payment_before_its_order(spark, sf_dir, tmp_path):
     spark.createDataFrame([(1, NOON, new_id, "paid", "cash")],
                           "seq long, event_ts timestamp_ntz, sale_id long, payment_status string, payment_method string"
                           ).coalesce(1).write.mode("append").parquet(str(tmp_path / "payments"))
-    folders = [str(tmp_path / name) for name in ("snapshots", "checkpoint", "orders", "payments")]
+    folders = [str(tmp_path / name) for name in ("changes", "checkpoint", "orders", "payments")]
     SL.run_ledger_stream(spark, sf_dir, *folders)
     feed(spark, [line()]).coalesce(1).write.mode("append").parquet(folders[2])
     SL.run_ledger_stream(spark, sf_dir, *folders)
-    sale = SL.current_sales(spark, folders[0], sf_dir).where(f"id = {new_id}").first()
+    sale = SL.current_ledger(spark, folders[0], sf_dir).sales.where(f"id = {new_id}").first()
     assert (sale.payment_status, sale.payment_method, sale.updated_at) == ("paid", "cash", NOON)

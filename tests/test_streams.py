@@ -21,16 +21,6 @@ def test_daily_revenue_stream_equals_batch(spark, sf_dir, duck):
     assert_same(P.stream_daily_revenue(spark, sf_dir), duck, DAILY_SQL, ordered=True)
 
 
-def _split(src, dest, name, parts, extra=None):
-    table = pq.read_table(os.path.join(src, f"{name}.parquet")).sort_by("seq")
-    step = -(-table.num_rows // parts)
-    os.makedirs(dest, exist_ok=True)
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(dest, f"{name}-{i:03d}.parquet"))
-    if extra is not None:
-        pq.write_table(table.slice(0, extra), os.path.join(dest, f"{name}-zcopy.parquet"))
-
-
 def test_daily_revenue_resumes(spark, sf_dir, duck, tmp_path):
     src = str(tmp_path / "sales")
     table = pq.read_table(os.path.join(sf_dir, "sale_headers.parquet"))
@@ -45,47 +35,32 @@ def test_daily_revenue_resumes(spark, sf_dir, duck, tmp_path):
     assert_same(DR.daily_revenue_table(spark, out), duck, DAILY_SQL, ordered=True)
 
 
-def _batch_model(path):
-    sales = {s["id"]: dict(s) for s in M.rows(path, "sale_headers")}
-    new, _ = M.ingested(path)
-    for seq, s in new.items():
-        sales[s["sale_id"]] = dict(
-            id=s["sale_id"], customer_id=s["customer_id"], staff_id=s["staff_id"],
-            total_amount=s["total_amount"], payment_status=s["payment_status"],
-            payment_date=s["payment_date"], payment_method=s["payment_method"],
-            created_at=s["created_at"], updated_at=s["created_at"])
-    seen = {}
-    for u in M.rows(path, "payment_updates"):
-        seen.setdefault(u["seq"], u)
-    for seq in sorted(seen):
-        u = seen[seq]
-        if u["payment_status"] in ("paid", "unpaid") and u["sale_id"] in sales:
-            s = sales[u["sale_id"]]
-            s.update(payment_status=u["payment_status"],
-                     payment_date=u["event_ts"] if u["payment_status"] == "paid" else None,
-                     payment_method=u["payment_method"] or None, updated_at=u["event_ts"])
-    return sales
-
-
 def test_ledger_stream_equals_batch(spark, sf_dir):
     got = {r.id: r.asDict() for r in P.stream_ledger_updates(spark, sf_dir).collect()}
-    assert got == _batch_model(sf_dir)
+    assert got == M.sales_after_payments(sf_dir)
 
 
-def test_ledger_stream_many_batches_and_redelivery(spark, sf_dir, tmp_path):
+def test_ledger_stream_in_any_order_and_redelivery(spark, sf_dir, tmp_path):
+    """Late orders, early payments, copies and a restart end in the batch result."""
     feeds = str(tmp_path / "feeds")
-    _split(sf_dir, feeds, "order_feed", 3)
-    _split(sf_dir, feeds, "payment_updates", 3)
-    base, cp = str(tmp_path / "snapshots"), str(tmp_path / "cp")
-    SL.run_ledger_stream(spark, sf_dir, base, cp, feeds, feeds, "order_feed-*.parquet",
-                         "payment_updates-*.parquet", max_files_per_trigger=1)
-    first = {r.id: r.asDict() for r in SL.current_sales(spark, base, sf_dir).collect()}
-    # Redeliver the first rows of both feeds as a new file, then restart.
-    for name in ("order_feed", "payment_updates"):
-        table = pq.read_table(os.path.join(sf_dir, f"{name}.parquet")).sort_by("seq")
-        pq.write_table(table.slice(0, 50), os.path.join(feeds, f"{name}-zcopy.parquet"))
-    SL.run_ledger_stream(spark, sf_dir, base, cp, feeds, feeds, "order_feed-*.parquet",
-                         "payment_updates-*.parquet", max_files_per_trigger=1)
-    again = {r.id: r.asDict() for r in SL.current_sales(spark, base, sf_dir).collect()}
-    assert again == first
-    assert len(first) == len(_batch_model(sf_dir))
+    os.makedirs(feeds)
+    base, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+    tables = {name: pq.read_table(os.path.join(sf_dir, f"{name}.parquet")).sort_by([("seq", "descending")])
+              for name in ("order_feed", "payment_updates")}
+
+    def deliver(part, start, length=None):
+        for name, table in tables.items():
+            first = int(start * table.num_rows)
+            pq.write_table(table.slice(first, length and int(length * table.num_rows)),
+                           os.path.join(feeds, f"{name}-{part}.parquet"))
+
+    def run():
+        SL.run_ledger_stream(spark, sf_dir, base, cp, feeds, feeds, "order_feed-*.parquet",
+                             "payment_updates-*.parquet", max_files_per_trigger=1)
+        return {r.id: r.asDict() for r in SL.current_ledger(spark, base, sf_dir).sales.collect()}
+
+    deliver("a", 0, 0.4)
+    assert len(run()) < len(M.sales_after_payments(sf_dir))
+    deliver("b", 0.3, 0.3)
+    deliver("c", 0.5)
+    assert run() == M.sales_after_payments(sf_dir)
