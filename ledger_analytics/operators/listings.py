@@ -162,11 +162,14 @@ def unpaid_sales(ledger: Ledger, q: str | None = None) -> DataFrame:
     sales = (ledger.sales.filter(F.col("payment_status") == "unpaid")
              .join(customers, "customer_id").join(staff, "staff_id"))
     text = (q or "").strip()
+    items = ledger.items
     if text:
         pattern = f"%{text}%"
         sales = sales.filter(F.col("customer_name").ilike(pattern)
                              | F.col("customer_phone").ilike(pattern))
-    counts = piece_counts(ledger.items).withColumnRenamed("sale_id", "id")
+        # Only lines of the few matching sales reach the aggregation.
+        items = items.join(sales.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
+    counts = piece_counts(items).withColumnRenamed("sale_id", "id")
     return (sales.join(counts, "id", "left")
             .select("id", "total_amount", "created_at", "customer_name", "customer_phone",
                     "staff_name", "item_count")
