@@ -12,6 +12,7 @@ some m - d segments and meet in the partition of these.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +28,8 @@ FANOUT = 8
 PAIRS_AT_ONCE = 500_000
 # Expected fingerprints that agree on a set of segments by chance; more segments are used beyond it.
 MAX_CHANCE_GROUP = 512
+# Fingerprints that one task compares with each other.
+MAX_GROUP = 200_000
 
 
 def simhash(text: str, shingle: int) -> int:
@@ -131,28 +134,57 @@ def segment_keys(count: int, distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(masks, segments - distance)]
 
 
+def longer_keys(key: int, distance: int) -> list[int]:
+    """Masks that add to ``key`` a share of the other bits each.
+
+    Of two fingerprints within ``distance`` that agree on ``key``, one share at
+    least holds no differing bit.
+    """
+    free = [1 << bit for bit in range(64) if not key >> bit & 1]
+    return [key | sum(free[part::distance + 1]) for part in range(distance + 1)]
+
+
+def signed(key: int) -> int:
+    return key - (key >> 63 << 64)
+
+
 def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     """(a, b): links that join all fingerprints of ``distinct`` within ``distance`` bits.
 
-    A group of n gets at most n - 1 links from each key, not all its pairs.
+    Fingerprints that agree on a key form a group, which one task searches; a
+    group of n gets at most n - 1 links, not all its pairs.  Groups of more
+    than MAX_GROUP are divided by longer keys until all are small enough.
     """
-    keys = segment_keys(distinct.count(), distance)
-    signed = [key - (key >> 63 << 64) for key in keys]
-    routed = distinct.select("fingerprint", F.posexplode(F.array(*map(F.lit, signed))).alias("k", "mask"))
-    routed = routed.repartition("k", F.col("fingerprint").bitwiseAND(F.col("mask"))).select("k", "fingerprint")
-
     def index(batches):
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy().view(np.uint64)) for b in batches]
+        parts = [[column.to_numpy().view(np.uint64) for column in b.columns] for b in batches]
         if not parts:
             return
         which, values = (np.concatenate(x) for x in zip(*parts))
-        for k in np.unique(which):
-            ordered, labels = linked_groups(values[which == k], keys[k], distance)
+        for key in np.unique(which):
+            ordered, labels = linked_groups(values[which == key], int(key), distance)
             moved = labels != np.arange(len(labels))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ordered[labels[moved]].view(np.int64)), pa.array(ordered[moved].view(np.int64))], ["a", "b"])
 
-    return routed.mapInArrow(index, "a long, b long").distinct()
+    keys = segment_keys(distinct.count(), distance)
+    routed = distinct.select(F.explode(F.array(*[F.lit(signed(key)) for key in keys])).alias("key"), "fingerprint")
+    group = ["key", "shared"]
+    found = []
+    while True:
+        routed = routed.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("key")))
+        # With no more than ``distance`` bits left, a group is small and all linked.
+        large = written(routed.where(F.bit_count("key") < 64 - distance).groupBy(group).count().where(
+            F.col("count") > MAX_GROUP).select(group), "large-groups")
+        found.append(routed.join(large, group, "left_anti").repartition(*group).select("key", "fingerprint")
+                     .mapInArrow(index, "a long, b long"))
+        divided = [r.key for r in large.select("key").distinct().collect()]
+        if not divided:
+            return reduce(DataFrame.unionByName, found).distinct()
+        longer = distinct.sparkSession.createDataFrame(
+            [(key, signed(new)) for key in divided for new in longer_keys(key % (1 << 64), distance)],
+            "key long, longer long")
+        routed = written(routed.join(large, group, "left_semi").join(F.broadcast(longer), "key").select(
+            F.col("longer").alias("key"), "fingerprint"), "divided-groups")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
