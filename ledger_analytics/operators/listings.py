@@ -8,9 +8,11 @@ threshold; otherwise adaptive execution splits a hot customer's partition.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledger_analytics.functions.periods import in_period
+from ledger_analytics.functions.periods import in_period, local_date
 from ledger_analytics.sources.ledger import Ledger
 
 LIST_COLUMNS = ["id", "total_amount", "created_at", "payment_status", "staff_id",
@@ -62,13 +64,15 @@ def _named(sales: DataFrame, ledger: Ledger) -> DataFrame:
 
 def sales_ledger(ledger: Ledger, period: str, as_of=None, year: int | None = None,
                  payment_status: str | None = None, staff_id=None, service_id=None,
-                 customer_id=None, tz: str = "UTC", ordered: bool = True) -> DataFrame:
-    """The sales list of a period with staff and customer names, newest first."""
+                 customer_id=None, tz: str = "UTC", ordered: bool = True,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """The sales list of a period with staff and customer names, newest first,
+    and further columns of the sales in ``extra``."""
     sales = sales_in_period(ledger.sales, period, as_of, year, tz)
     sales = filter_sales(sales, payment_status, staff_id, customer_id)
     if _given(service_id):
         sales = sales_with_service(sales, ledger.items, service_id)
-    listed = _named(sales, ledger).select(*LIST_COLUMNS)
+    listed = _named(sales, ledger).select(*LIST_COLUMNS, *extra)
     return listed.orderBy(*newest_first()) if ordered else listed
 
 
@@ -86,15 +90,27 @@ def sales_page(ledger: Ledger, year: int, page: int = 1, limit: int | None = Non
                tz: str = "UTC") -> DataFrame:
     """One page of a year's filtered list with each row's 1-based position.
 
-    Spark plans ``orderBy().offset().limit()`` as a per-task top-(offset+size)
-    followed by one merge, so no task ever sorts the whole list.
+    Counts per day (at most 366) tell which days the page touches, so any page
+    numbers only the sales of these, a day in each task.  Names are looked up
+    for the rows of the page alone.
     """
     offset, size = page_bounds(page, limit)
-    listed = sales_ledger(ledger, "year", year=year, payment_status=payment_status,
-                          staff_id=staff_id, service_id=service_id, tz=tz, ordered=False)
-    rows = listed.orderBy(*newest_first()).offset(offset).limit(size)
-    position = (F.row_number().over(Window.orderBy(*newest_first())) + F.lit(offset))
-    return (rows.select(position.cast("bigint").alias("position"), *LIST_COLUMNS)
+    sales = filter_sales(sales_in_period(ledger.sales, "year", year=year, tz=tz),
+                         payment_status, staff_id)
+    if _given(service_id):
+        sales = sales_with_service(sales, ledger.items, service_id)
+    sales = sales.withColumn("day", local_date(F.col("created_at"), tz))
+    newer = F.coalesce(F.sum("n").over(Window.orderBy(F.col("day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    days = (sales.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select("day", "n", newer.alias("newer"))
+            .filter((F.col("newer") < offset + size) & (F.col("newer") + F.col("n") > offset)))
+    within_day = F.row_number().over(Window.partitionBy("day").orderBy(*newest_first()))
+    rows = (sales.join(F.broadcast(days), "day")
+            .withColumn("position", (F.col("newer") + within_day).cast("bigint"))
+            .filter(F.col("position").between(offset + 1, offset + size)))
+    buyers = ledger.customers.join(
+        F.broadcast(rows.select(F.col("customer_id").alias("id"))), "id", "left_semi")
+    return (_named(rows, replace(ledger, customers=buyers)).select("position", *LIST_COLUMNS)
             .orderBy("position"))
 
 

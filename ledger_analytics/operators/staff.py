@@ -109,13 +109,14 @@ def _evaluate(static: DataFrame, accepted: DataFrame, users: DataFrame,
                .withColumn("_holders", F.sum("_delta").over(by_name))
                .filter("_ask").select("seq", "_holders"))
     # The acting account may already hold the name it asks for.
-    own = intervals.select("_user", F.col("_name").alias("username"),
-                           F.col("seq").alias("_from"), "_until")
-    self_held = (wanted.select("seq", "_user", "username")
-                 .join(own, ["_user", "username"])
-                 .filter((F.col("_from") < F.col("seq"))
-                         & (F.col("_until").isNull() | (F.col("_until") >= F.col("seq"))))
-                 .select("seq", F.lit(1).alias("_self")).distinct())
+    by_user = (Window.partitionBy("_user").orderBy("seq", F.col("_ask").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    own_name = F.last(F.when(~F.col("_ask"), F.col("_name")), ignorenulls=True).over(by_user)
+    self_held = (held.withColumn("_ask", F.lit(False))
+                 .unionByName(wanted.select("_user", F.col("username").alias("_name"), "seq",
+                                            F.lit(True).alias("_ask")))
+                 .withColumn("_own_name", own_name).filter("_ask")
+                 .select("seq", (F.col("_own_name") == F.col("_name")).cast("int").alias("_self")))
     checked = (acting.join(holders, "seq", "left").join(self_held, "seq", "left")
                .withColumn("_others", F.coalesce(F.col("_holders"), F.lit(0))
                            - F.coalesce(F.col("_self"), F.lit(0))))

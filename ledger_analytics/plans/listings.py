@@ -139,9 +139,8 @@ def label_sales_admin(spark: SparkSession, path: str, year: int = REPORT_YEAR) -
 
 
 def label_sales_staff(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    ledger = _period_ledger(spark, path, "month", as_of)
-    listing = L.sales_ledger(ledger, "month", as_of, ordered=False).join(
-        ledger.sales.select("id", "payment_method"), "id")
+    listing = L.sales_ledger(_period_ledger(spark, path, "month", as_of), "month", as_of,
+                             ordered=False, extra=("payment_method",))
     return D.label_ledger(listing, "staff")
 
 
