@@ -45,8 +45,8 @@ def chunk_edges(text: str, is_first: bool, is_last: bool, chunk: int, overlap: i
     return head, tail
 
 
-def piece_bounds(length: int, heads: list[list[int]], tails: list[list[int]], chunk: int) -> list[tuple[int, int]]:
-    """Cut positions of a text from the edges of its chunks in order.
+def cut_positions(heads: list[list[int]], tails: list[list[int]], chunk: int) -> list[int]:
+    """Where the pieces of a text start, from the edges of its chunks in order.
 
     Each cut is the first position where two neighbours agree.  A chunk without
     such a position (one unbroken run longer than the overlap) breaks the chain:
@@ -58,7 +58,7 @@ def piece_bounds(length: int, heads: list[list[int]], tails: list[list[int]], ch
         if not common:
             break
         cuts.append(k * chunk + min(common))
-    return list(zip(cuts, [*cuts[1:], length]))
+    return cuts
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -82,24 +82,22 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     # A row number of its own keeps repeated ids apart.
     long_texts = written(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    chunks = long_texts.select(
-        "row", F.ceil(F.length("text") / chunk).alias("n"), "text",
-        F.explode(F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)).alias("k"),
-    ).select("row", "k", "n", F.substring("text", F.col("k") * chunk + 1, F.lit(chunk + overlap)).alias("text"))
+    chunks = map_rows(
+        long_texts.select("row", "text"), "row long, chunks array<string>",
+        lambda: lambda row, text: (row, [text[at:at + chunk + overlap] for at in range(0, len(text), chunk)]),
+    ).select("row", F.size("chunks").alias("n"), F.posexplode("chunks").alias("k", "text")).select("row", "k", "n", "text")
     edges = map_rows(
         chunks.repartition("row", "k"), "row long, k int, head array<int>, tail array<int>",
         lambda: lambda row, k, n, text: (row, k, *chunk_edges(text, k == 0, k == n - 1, chunk, overlap)))
     bounds = map_rows(
         edges.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("k", "head", "tail"))).alias("edges")),
-        "row long, cuts array<struct<start:int,end:int>>",
-        lambda: lambda row, edges: (row, [
-            {"start": a, "end": b} for a, b in piece_bounds(
-                0, [e["head"] for e in edges], [e["tail"] for e in edges], chunk)]))
-    pieces = long_texts.join(bounds, "row").select(
-        "row", "doc_id", "text", F.posexplode("cuts").alias("k", "cut")
-    ).select("row", "doc_id", "k", F.when(F.col("cut.end") > 0, F.substring(
-        "text", F.col("cut.start") + 1, F.col("cut.end") - F.col("cut.start")))
-        .otherwise(F.substring("text", F.col("cut.start") + 1, F.length("text"))).alias("text"))
+        "row long, cuts array<int>",
+        lambda: lambda row, edges: (row, cut_positions([e["head"] for e in edges], [e["tail"] for e in edges], chunk)))
+    pieces = map_rows(
+        long_texts.join(bounds, "row").select("row", "doc_id", "text", "cuts"),
+        "row long, doc_id long, pieces array<string>",
+        lambda: lambda row, doc_id, text, cuts: (row, doc_id, [text[a:b] for a, b in zip(cuts, [*cuts[1:], None])]),
+    ).select("row", "doc_id", F.posexplode("pieces").alias("k", "text"))
     encoded = map_rows(pieces.repartition("row", "k"), "row long, doc_id long, k int, token_ids binary", encoder)
     joined = map_rows(
         encoded.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "token_ids"))).alias("parts")),
