@@ -2,9 +2,10 @@
 
 A long text is cut into chunks that overlap.  Each chunk is split into
 pre-tokens on its own, in parallel; a cut is then moved to the first position
-in the overlap where both neighbours start a pre-token.  The split pattern never
-looks back, so from such a position on both agree, and the pieces between these
-positions can be encoded separately with exactly the ids of the whole text.
+in the overlap where both neighbours start a pre-token after a character that is
+not white space.  The split pattern never looks back, so from such a position on
+both agree.  It looks ahead only at the end of white space, so the piece before is
+split as in the whole text too, and encoding each piece gives exactly its ids.
 """
 
 from __future__ import annotations
@@ -36,12 +37,15 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def chunk_edges(text: str, is_first: bool, is_last: bool, chunk: int, overlap: int) -> tuple:
-    """Pre-token starts in the overlaps at both ends of a chunk, relative to its start."""
+    """Pre-token starts in the overlaps at both ends of a chunk, relative to the overlap's start.
+
+    Those at the end leave out starts after white space, where no cut is safe.
+    """
     starts = [m.start() for m in regex.finditer(PATTERN, text)]
     # The last pre-token of a chunk may go on beyond its end, so positions after
     # it prove nothing; those up to its start do.
     head = [] if is_first else [s for s in starts if s < overlap]
-    tail = [] if is_last else [s - chunk for s in starts if s >= chunk]
+    tail = [] if is_last else [s - chunk for s in starts if s >= chunk and not text[s - 1].isspace()]
     return head, tail
 
 
