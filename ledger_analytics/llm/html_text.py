@@ -19,6 +19,8 @@ from ledger_analytics.llm.common import map_rows
 
 # Elements whose text is never shown as text.
 HIDDEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea"}
+# Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -64,7 +66,13 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def end_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCK:
@@ -104,6 +112,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) * bool(self.links)
