@@ -4,12 +4,14 @@ Three fixed patterns catch assigned passwords and tokens, cloud access keys and
 long hexadecimal strings.  Other strings in a sensitive context are judged by
 novelty: the bytes by which a string lengthens the zstandard compression of the
 text around it, when the compressor is primed with a dictionary of ordinary
-identifiers.  Names, paths and repeated words compress well; keys do not.
+identifiers.  Names, paths and repeated words compress well; keys do not.  The
+body of a private key needs no such test, as its header says what it is.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
@@ -23,11 +25,20 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A word that announces a credential, up to 40 characters before a long string.
+# Words that announce a credential: a long string that starts up to REACH characters later in the line.
 CONTEXT = re.compile(
-    r"(?:secret|token|passw|api.?key|access.?key|private.?key|credential|authorization|bearer|signature)"
-    r"""[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})""", re.I | re.A)
+    r"secret|token|passw|api.?key|access.?key|private.?key|credential|authorization|bearer|signature", re.I | re.A)
+REACH = 40
 CONTEXT_WORDS = ASSIGN_WORDS + ("key", "credential", "authorization", "bearer", "signature")
+# URLs write +, / and = as escapes.  An equals sign belongs to a string only as padding at its end.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]|%2[BbFf]){16,}+(?:(?:=|%3[Dd]){1,2}(?![A-Za-z0-9+/_=-]))?")
+# The body of a private key after its header, also in source code with escaped or quoted line ends.  Its
+# lines may follow fields such as Proc-Type; only the last ones, before the footer, may be short.
+BREAK = r"""(?>(?:\\+[nr]|\+\s|[\s"'>#*|;,])*)"""
+LINE = "[A-Za-z0-9+/=]"
+PRIVATE_KEY = re.compile(
+    rf"PRIVATE KEY(?: BLOCK)? ?-{{4,}}{BREAK}(?:[A-Z][A-Za-z-]+: [^\n\\]*+{BREAK})*+"
+    rf"({LINE}{{16,}}+(?:{BREAK}{LINE}{{16,}}+)*+(?:(?:{BREAK}{LINE}++){{1,2}}(?={BREAK}-{{4,}}))?)")
 
 # Ordinary names of code and configuration that prime the compressor.
 IDENTIFIERS = """
@@ -63,6 +74,22 @@ def novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: in
     return (len(compressor.compress(around + value)) - len(compressor.compress(around))) / len(value)
 
 
+def announced(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every long string that a context word announces.
+
+    A string that follows another by a dot, as in a signed web token, shares its context.
+    """
+    words = [m.end() for m in CONTEXT.finditer(text)]
+    at, last = 0, -1
+    for m in LONG.finditer(text, words[0]) if words else ():
+        start, end = m.span()
+        while at + 1 < len(words) and words[at + 1] <= start:
+            at += 1
+        if (start - words[at] <= REACH and "\n" not in text[words[at]:start]) or (start == last + 1 and text[last] == "."):
+            yield start, end
+            last = end
+
+
 def span_finder():
     """A function giving all spans of a text, by start and then kind."""
     primed = zstandard.ZstdCompressor(
@@ -73,9 +100,9 @@ def span_finder():
         found = base_spans(text)
         lower = text.lower()
         if any(word in lower for word in CONTEXT_WORDS):
-            for m in CONTEXT.finditer(text):
-                start, end = m.span(1)
-                value = m[1]
+            found += [("novel", *m.span(1)) for m in PRIVATE_KEY.finditer(text)]
+            for start, end in announced(text):
+                value = text[start:end]
                 mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
                 if mixed and not any(s < end and start < e for _, s, e in found) \
                         and novelty(primed, text, start, end) >= MIN_NOVELTY:
