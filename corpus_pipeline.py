@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder): the documents that the one before it
 kept, and the folder of tables it may consult.  ``run`` writes and rereads the
 documents between stages, so a lost executor repeats one stage at most.
+
+Ids may be null or repeated: stages that drop documents tell rows apart by a key
+of their own, which stays with a row until the last stage.
 """
 
 from __future__ import annotations
@@ -18,25 +21,43 @@ from ledger_analytics.llm.secrets import redact_secrets
 from ledger_analytics.llm.simhash import near_duplicates
 
 
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique KEY for each row, written so that the keys stay the same."""
+    return docs if KEY in docs.columns else written(
+        docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def without(docs: DataFrame, dropped: DataFrame, kind: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, written first so that Spark knows how many there are."""
-    return docs.join(written(dropped.select("doc_id"), kind), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the keys in ``dropped``, written first so that Spark knows how many there are."""
+    return docs.join(written(dropped.select(KEY), kind), KEY, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = quality_rules(docs, trusted_documents(spark, folder))
-    return without(docs, verdicts.where("not kept"), "rejected")
+    docs = keyed(docs)
+    trusted = docs.join(trusted_documents(spark, folder), "doc_id", "left_semi").select(F.col(KEY).alias("doc_id"))
+    verdicts = quality_rules(docs.select(F.col(KEY).alias("doc_id"), "text"), trusted)
+    return without(docs, verdicts.where("not kept").withColumnRenamed("doc_id", KEY), "rejected")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicates(docs, shingle=4, distance=4).where("doc_id <> component_id"), "near-duplicates")
+    """Keep one row of each group of near duplicates: the first with the smallest id, null ids last."""
+    docs = keyed(docs)
+    groups = near_duplicates(docs, shingle=4, distance=4, id_col=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    members = written(docs.select(KEY, "doc_id").join(groups, KEY), "near-duplicate-groups")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY].alias(KEY))
+    return without(docs, members.join(first, KEY, "left_anti"), "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark text."""
-    return without(docs, contaminated(docs, read(spark, folder, "benchmark")), "contaminated")
+    docs = keyed(docs)
+    found = contaminated(docs, read(spark, folder, "benchmark"), id_col=KEY)
+    return without(docs, found.withColumnRenamed("doc_id", KEY), "contaminated")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
