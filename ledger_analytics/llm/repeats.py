@@ -9,7 +9,9 @@ Identifiers are 64-bit hashes instead of ranks, so that tasks agree on them
 without a common sort.  Not every suffix enters the first buckets: each passage
 is represented by the smallest q-gram in it, its anchor.  Equal passages have
 equal anchors at the same place, so only passages whose anchor's bucket holds
-several need refinement.
+several need refinement.  Small buckets are refined by one task each.  For anchors
+common in the corpus, tasks refine each document by itself, down to one identifier
+for each passage, and Spark finds the identifiers that occur more than once.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ GRAM = 32
 PLACES = LENGTH - GRAM + 1
 BLOCK = 1 << 22
 POSITION = np.uint64((1 << 24) - 1)
-# An anchor with more places than this in the corpus is refined in parts of PART starts each.
+# No task holds the bucket of an anchor with more places than this in the corpus.
 COMMON = 2_000
-PART = 64
 REFINE_BYTES = 4_000_000
 
 
@@ -88,6 +89,16 @@ def anchors(text: bytes) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
+def passage_buckets(data: np.ndarray) -> np.ndarray:
+    """Bucket of the whole passage at each position of a byte array."""
+    bucket, width = gram_buckets(data), GRAM
+    while width < LENGTH:
+        step = min(width, LENGTH - width)
+        bucket = join_buckets(bucket[:-step], bucket[step:])
+        width += step
+    return bucket
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which of the passages at ``starts`` equal another of them, by refining buckets."""
     bucket, width = gram_buckets(data), GRAM
@@ -136,32 +147,50 @@ def refine(passages: DataFrame) -> DataFrame:
     def find(batches):
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in range(6))):
-                # Rows come by bucket and part, and a part is refined together.
-                if size >= REFINE_BYTES and row[:2] != held[-1][:2]:
+            for row in zip(*(batch.column(c).to_pylist() for c in range(5))):
+                # Rows come by bucket, and a bucket is refined together.
+                if size >= REFINE_BYTES and row[0] != held[-1][0]:
                     yield from refined(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[5])
+                size += len(row[4])
         if held:
             yield from refined(held)
 
     def refined(rows):
-        data = np.frombuffer(b"".join(r[5] for r in rows), np.uint8)
-        counts = np.array([len(r[5]) - LENGTH + 1 for r in rows])
-        offsets = np.cumsum([0, *(len(r[5]) for r in rows[:-1])])
+        data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
+        counts = np.array([len(r[4]) - LENGTH + 1 for r in rows])
+        offsets = np.cumsum([0, *(len(r[4]) for r in rows[:-1])])
         ends = np.cumsum(counts)
         starts = np.arange(ends[-1]) + np.repeat(offsets - (ends - counts), counts)
         found = repeated_starts(data, starts)
-        out = [(key, first + a, first + b) for (_, _, key, first, wanted, _), low, high in zip(rows, ends - counts, ends)
+        out = [(key, first + a, first + b) for (_, key, first, wanted, _), low, high in zip(rows, ends - counts, ends)
                if wanted for a, b in runs(np.flatnonzero(found[low:high]))]
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["key", "first", "last"])
 
-    return passages.repartition("bucket", "part").sortWithinPartitions("bucket", "part").mapInArrow(
+    return passages.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         find, "key long, first long, last long")
 
 
+def refine_common(texts: DataFrame) -> DataFrame:
+    """(key, first, last): repeated passages among the ``examples`` of common anchors in each text."""
+    def identify(batches):
+        for batch in batches:
+            for key, content, examples in zip(*(batch.column(c) for c in range(3))):
+                key, content = key.as_py(), content.as_py()
+                for e in examples.as_py():
+                    found = passage_buckets(np.frombuffer(content[e["first"]:e["last"] + LENGTH], np.uint8))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.view(np.int64)), pa.array(np.full(len(found), key)),
+                         pa.array(np.arange(e["first"], e["last"] + 1)), pa.array(np.full(len(found), e["wanted"]))],
+                        ["passage", "key", "start", "wanted"])
+
+    passages = texts.mapInArrow(identify, "passage long, key long, start long, wanted boolean")
+    repeated = written(passages.groupBy("passage").count().where("count > 1").select("passage"), "common-passages")
+    return passages.where("wanted").join(repeated, "passage").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
 def repeated_passages(texts: DataFrame) -> DataFrame:
     """(key, first, last): runs of starts of passages that also start elsewhere in ``texts`` (key, content)."""
     every = written(find_anchors(texts), "anchors")
@@ -176,29 +205,22 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     whole = every.join(copied, "context").select("key", "first", "last")
 
     # One example of each context is compared with the other contexts of its bucket.
-    examples = contexts.where("one.mixed").select("one.*", (F.col("copies") == 1).alias("wanted")).groupBy("key").agg(
-        F.collect_list(F.struct("bucket", "n", "place", "first", "last", "wanted")).alias("examples"))
+    examples = written(contexts.where("one.mixed").select("one.*", (F.col("copies") == 1).alias("wanted")),
+                       "anchor-examples")
+
+    def with_examples(chosen):
+        by_text = written(examples.where(chosen).groupBy("key").agg(
+            F.collect_list(F.struct("bucket", "first", "last", "wanted")).alias("examples")), "text-examples")
+        return texts.join(by_text, "key").select("key", "content", "examples")
 
     def cut(key, content, examples):
-        found = []
-        for e in examples:
-            part = PART if e["n"] > COMMON else PLACES
-            # Parts are counted from the anchor, as equal passages have it at the same place.
-            at = e["last"]
-            while at >= e["first"]:
-                number = (e["place"] - at) // part
-                low = max(e["first"], e["place"] - (number + 1) * part + 1)
-                found.append({"bucket": e["bucket"], "part": number, "first": low, "wanted": e["wanted"],
-                              "passage": content[low:at + LENGTH]})
-                at = low - 1
-        return key, found
-
-    passages = map_rows(texts.join(written(examples, "anchor-examples"), "key").select("key", "content", "examples"),
-                        "key long, found array<struct<bucket:long,part:int,first:long,wanted:boolean,passage:binary>>",
-                        lambda: cut)
+        return key, [{**e, "passage": content[e["first"]:e["last"] + LENGTH]} for e in examples]
+
+    passages = map_rows(with_examples(F.col("n") <= COMMON),
+                        "key long, found array<struct<bucket:long,first:long,wanted:boolean,passage:binary>>", lambda: cut)
     partial = refine(passages.select("key", F.explode("found").alias("f")).select(
-        "f.bucket", "f.part", "key", "f.first", "f.wanted", "f.passage"))
-    return whole.unionByName(partial)
+        "f.bucket", "key", "f.first", "f.wanted", "f.passage"))
+    return whole.unionByName(partial).unionByName(refine_common(with_examples(F.col("n") > COMMON)))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
