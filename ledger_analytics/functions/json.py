@@ -2,14 +2,28 @@
 
 Requests arrive as raw JSON text in which fields may be absent or null, values
 may be strings or numbers, and whole bodies may be truncated.
-``try_parse_json`` turns each body into a VARIANT once (null when it is not
-JSON at all); these helpers read one field with its JSON type in view, all
-inside the JVM.
+``document`` turns each body into a VARIANT once (null when it is not one JSON
+value and nothing else); the other helpers read one field with its JSON type in
+view, all inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
+
+
+def document(spark: SparkSession, body: Column) -> Column:
+    """``body`` as a VARIANT if the whole text is one JSON value, else null.
+
+    Spark's parser stops after the first value and ignores what follows.  So the
+    body is read as the first element of a list whose second and last element is the
+    body's own hash: only a body that ends with its value lets that be found.
+    Of a key given twice the last value counts, which is a setting of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.xxhash64(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == end, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledger_analytics.sources.feeds import distinct_requests, parse_order_feed
+from ledger_analytics.sources.feeds import parse_order_feed
 from ledger_analytics.sources.ledger import Ledger
 
 
@@ -81,10 +81,9 @@ def lookup_customers(phones: DataFrame, customers: DataFrame) -> DataFrame:
 def feed_phones(feed: DataFrame) -> DataFrame:
     """Distinct phones sent as JSON strings in well-formed order requests.
 
-    Copies are removed first: that shuffle also spreads the JSON parsing over
-    all tasks when the feed arrives in few large files.
+    Phones are read where the feed is scanned, so only they are shuffled.
     """
-    parsed = parse_order_feed(distinct_requests(feed))
+    parsed = parse_order_feed(feed)
     return (parsed.filter(F.col("is_object") & F.col("phone_is_string"))
             .select(F.col("customer_phone").alias("phone")).distinct())
 

@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledger_analytics.functions.periods import in_period, local_date
+from ledger_analytics.session import stored
 from ledger_analytics.sources.ledger import Ledger
 
 LIST_COLUMNS = ["id", "total_amount", "created_at", "payment_status", "staff_id",
@@ -105,9 +106,11 @@ def sales_page(ledger: Ledger, year: int, page: int = 1, limit: int | None = Non
     days = (sales.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select("day", "n", newer.alias("newer"))
             .filter((F.col("newer") < offset + size) & (F.col("newer") + F.col("n") > offset)))
     within_day = F.row_number().over(Window.partitionBy("day").orderBy(*newest_first()))
-    rows = (sales.join(F.broadcast(days), "day")
-            .withColumn("position", (F.col("newer") + within_day).cast("bigint"))
-            .filter(F.col("position").between(offset + 1, offset + size)))
+    # Written, so that the name lookups below do not find the page again.
+    rows = stored(
+        sales.join(F.broadcast(days), "day")
+        .withColumn("position", (F.col("newer") + within_day).cast("bigint"))
+        .filter(F.col("position").between(offset + 1, offset + size)), "sales-page")
     buyers = ledger.customers.join(
         F.broadcast(rows.select(F.col("customer_id").alias("id"))), "id", "left_semi")
     return (_named(rows, replace(ledger, customers=buyers)).select("position", *LIST_COLUMNS)
@@ -183,7 +186,10 @@ def unpaid_sales(ledger: Ledger, q: str | None = None) -> DataFrame:
         pattern = f"%{text}%"
         sales = sales.filter(F.col("customer_name").ilike(pattern)
                              | F.col("customer_phone").ilike(pattern))
-        # Only lines of the few matching sales reach the aggregation.
+        # Only lines of the few matching sales reach the aggregation.  The sales are
+        # written, so that they are found once for both their lines and the result.
+        sales = stored(sales.select("id", "total_amount", "created_at", "customer_name",
+                                    "customer_phone", "staff_name"), "matching-sales")
         items = items.join(sales.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
     counts = piece_counts(items).withColumnRenamed("sale_id", "id")
     return (sales.join(counts, "id", "left")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledger_analytics.operators.sequence import max_id, next_ids, running_total
-from ledger_analytics.session import new_output_dir
+from ledger_analytics.session import stored
 from ledger_analytics.sources.feeds import (
     distinct_requests, order_lines, parse_order_feed)
 
@@ -50,10 +50,7 @@ def validate_orders(feed: DataFrame, users: DataFrame, services: DataFrame) -> D
     """Every distinct request, parsed, with ``reason`` = the first rule it
     fails (null when accepted)."""
     # Written, so that the bodies are parsed once for both the requests and their lines.
-    path = new_output_dir(feed.sparkSession, "parsed-requests")
-    parsed = parse_order_feed(distinct_requests(feed)).drop("body")
-    parsed.write.parquet(path)
-    requests = feed.sparkSession.read.schema(parsed.schema).parquet(path)
+    requests = stored(parse_order_feed(distinct_requests(feed)).drop("body"), "parsed-requests")
     checked = _staff_flag(_with_line_checks(requests, services), users)
     reason = (F.when(~F.col("is_object"), "malformed")
               .when(_missing(F.col("customer_name")) | _missing(F.col("customer_phone")),
@@ -69,10 +66,11 @@ def validate_orders(feed: DataFrame, users: DataFrame, services: DataFrame) -> D
 def quarantined(feed: DataFrame, validated: DataFrame) -> DataFrame:
     """Refused requests with their reason and body as received.
 
-    Bodies are fetched from the raw feed for the refused seqs only (a semi
-    join against a small set), so the parsed requests never carry them.
+    Bodies are fetched from the raw feed for the refused seqs only, so the parsed
+    requests never carry them.  These seqs are written first: few as they are, Spark
+    then sends them to the scan of the feed instead of shuffling it.
     """
-    refused = validated.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    refused = stored(validated.filter(F.col("reason").isNotNull()).select("seq", "reason"), "refused-requests")
     return (feed.join(refused, "seq").dropDuplicates(["seq"])
             .select("seq", "event_ts", "staff_id", "reason", "body"))
 
@@ -110,10 +108,8 @@ def new_sales(orders: DataFrame, customers: DataFrame, sale_start: int) -> DataF
     status = F.col("payment_status")
     # Written, so that the join has a plain side on either hand and Spark can split a
     # phone with very many requests.
-    path = new_output_dir(customers.sparkSession, "customer-phones")
-    customers.groupBy(F.col("phone").alias("customer_phone")).agg(
-        F.min("id").alias("customer_id")).write.parquet(path)
-    by_phone = customers.sparkSession.read.parquet(path)
+    by_phone = stored(customers.groupBy(F.col("phone").alias("customer_phone")).agg(
+        F.min("id").alias("customer_id")), "customer-phones")
     headers = orders.select(
         "seq", "staff_id", "customer_phone",
         F.col("submitted_total").alias("_total"), status.alias("payment_status"),

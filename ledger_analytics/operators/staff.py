@@ -1,30 +1,35 @@
 """Staff account changes: create, patch and soft-delete in seq order.
 
-Whether a change is accepted can depend on earlier accepted changes: an
-update needs its account to exist (possibly created earlier in the batch),
-and a username may be taken only if no other account holds it at that point,
-which renames and creates earlier in the batch decide.  The changes are
-therefore resolved by iterating to a fixpoint: starting from the changes that
-pass their own checks, every change is re-evaluated against the state implied
-by the earlier changes currently accepted.  A change depends only on earlier
-ones, so after k rounds the first k changes are final and the fixpoint is the
-result of applying the changes one by one; in practice two or three rounds
-suffice.  Each round is a few joins and windows over the change table, and
-username holders are counted with a running sum per username, never by
-pairing changes with each other.
+Whether a change is accepted can depend on earlier ones: a username may be taken
+only if no other account holds it at that point, which earlier creates and renames
+decide, and a change may name an account that an earlier change creates.  Changes
+that neither claim a username nor name a new account depend on nothing but the
+stored accounts, so joins settle them all at once.  The others are dealt into
+blocks by seq.  Each block is judged once, in order, against the accounts that it
+concerns as the blocks before it left them.  So a long chain of dependent changes
+costs one pass, settled changes are never judged again, and no task holds more than
+``BLOCK`` changes with their accounts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import math
+from collections import Counter
+from functools import reduce
 
-from ledger_analytics.operators.sequence import next_ids
-from ledger_analytics.session import shared_dir
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F
+
+from ledger_analytics.operators.sequence import max_id
+from ledger_analytics.session import stored
 
 ROLES = ("admin", "staff")
 USER_COLUMNS = ["id", "username", "full_name", "role", "address", "phone", "is_active",
                 "created_at", "updated_at"]
 
+# So many changes at most are judged in order by one task.
+BLOCK = 50_000
+
 # Sorts before every change: the usernames held when the batch starts.
 BEFORE_ALL = -(2 ** 63)
 
@@ -62,112 +67,97 @@ def _static(changes: DataFrame) -> DataFrame:
         sets_role.alias("_sets_role"), static_reason.alias("_static_reason"))
 
 
-def _created_ids(creates: DataFrame, start_id: int) -> DataFrame:
-    """(seq, _new_id): accepted creates numbered in seq order after ``start_id``."""
-    return next_ids(creates.select("seq"), "seq", start_id, "_new_id")
-
-
-def _evaluate(static: DataFrame, accepted: DataFrame, users: DataFrame,
-              start_id: int) -> DataFrame:
-    """(seq, reason) for every change, given the changes accepted so far."""
-    ok = static.join(accepted, "seq")
-    ranked = _created_ids(ok.filter((F.col("op") == "create") & F.col("_ok")), start_id)
-    # Each change acts on an account: the target id, or the id a create gets.
-    acting = (ok.join(ranked, "seq", "left")
-              .withColumn("_user", F.coalesce(F.col("_new_id"), F.col("id"))))
-    known_from = (users.select(F.col("id").alias("_user"),
-                               F.lit(BEFORE_ALL).cast("bigint").alias("_since"))
-                  .unionByName(ranked.select(F.col("_new_id").alias("_user"),
-                                             F.col("seq").alias("_since")))
-                  .groupBy("_user").agg(F.min("_since").alias("_since")))
-    acting = acting.join(known_from, "_user", "left")
-    exists_then = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))
-
-    # Who holds which username over time: the names held at the start of the
-    # batch, then every accepted claim; an account holds a name until its
-    # next claim.
-    claims = (acting.filter(F.col("_ok") & F.col("_sets_username")
-                            & F.col("op").isin("create", "update"))
-              .select("_user", F.col("username").alias("_name"), "seq"))
-    held = (users.filter(F.col("username").isNotNull())
-            .select(F.col("id").alias("_user"), F.col("username").alias("_name"),
-                    F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
-            .unionByName(claims))
-    intervals = held.withColumn(
-        "_until", F.lead("seq").over(Window.partitionBy("_user").orderBy("seq")))
-    marks = (intervals.select("_name", "seq", F.lit(1).alias("_delta"))
-             .unionByName(intervals.filter(F.col("_until").isNotNull())
-                          .select("_name", F.col("_until").alias("seq"),
-                                  F.lit(-1).alias("_delta"))))
-    wanted = acting.filter(F.col("_sets_username") & F.col("op").isin("create", "update"))
-    asks = wanted.select(F.col("username").alias("_name"), "seq", F.lit(0).alias("_delta"),
-                         F.lit(True).alias("_ask"))
-    # A request sees the holders just before it: at an equal seq it sorts first.
-    by_name = (Window.partitionBy("_name").orderBy("seq", F.col("_ask").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    holders = (marks.withColumn("_ask", F.lit(False)).unionByName(asks)
-               .withColumn("_holders", F.sum("_delta").over(by_name))
-               .filter("_ask").select("seq", "_holders"))
-    # The acting account may already hold the name it asks for.
-    by_user = (Window.partitionBy("_user").orderBy("seq", F.col("_ask").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    own_name = F.last(F.when(~F.col("_ask"), F.col("_name")), ignorenulls=True).over(by_user)
-    self_held = (held.withColumn("_ask", F.lit(False))
-                 .unionByName(wanted.select("_user", F.col("username").alias("_name"), "seq",
-                                            F.lit(True).alias("_ask")))
-                 .withColumn("_own_name", own_name).filter("_ask")
-                 .select("seq", (F.col("_own_name") == F.col("_name")).cast("int").alias("_self")))
-    checked = (acting.join(holders, "seq", "left").join(self_held, "seq", "left")
-               .withColumn("_others", F.coalesce(F.col("_holders"), F.lit(0))
-                           - F.coalesce(F.col("_self"), F.lit(0))))
-    taken = F.col("_sets_username") & (F.col("_others") > 0)
-    static_reason = F.col("_static_reason")
-    op = F.col("op")
-    reason = (F.when(op == "create", F.coalesce(static_reason,
-                                                F.when(taken, F.lit("username_taken"))))
-              .when(op == "update", F.when(~exists_then, "unknown_id")
-                    .when(static_reason.isNotNull(), static_reason)
-                    .when(taken, "username_taken"))
-              .when(op == "delete", F.coalesce(static_reason,
-                                               F.when(~exists_then, F.lit("unknown_id"))))
-              .otherwise(static_reason))
-    return checked.select("seq", reason.alias("reason"))
+def _settled_alone(static: DataFrame, users: DataFrame) -> DataFrame:
+    """(seq, reason) of changes that name no new account and claim no username."""
+    known = users.select("id", F.lit(True).alias("_known")).distinct()
+    reason = F.col("_static_reason")
+    missing = F.when(F.col("_known").isNull(), "unknown_id")
+    return static.join(known, "id", "left").select("seq", F.when(
+        F.col("op") == "update", F.coalesce(missing, reason)).when(
+        F.col("op") == "delete", F.coalesce(reason, missing)).otherwise(reason).alias("reason"))
 
 
-def _last(sets: Column, value: Column) -> Column:
-    """The value of the latest accepted change (by seq) that sets it."""
-    return F.max(F.when(sets, F.struct(F.col("seq"), value.alias("v"))))
+def _judge_block(block: DataFrame, accounts: DataFrame, largest_id: int) -> DataFrame:
+    """(seq, reason, new_id) of the changes in ``block``, judged in seq order.
+
+    ``accounts`` has the id and the username, as the block finds them, of every
+    stored or new account that the block names or that holds a username it wants.
+    """
+    def judge(accounts: pa.Table, changes: pa.Table) -> pa.Table:
+        username_of = {row["id"]: row["username"] for row in accounts.to_pylist()}
+        holders, last_id, verdicts = Counter(username_of.values()), largest_id, []
+        for c in sorted(changes.to_pylist(), key=lambda row: row["seq"]):
+            creates, account = c["op"] == "create", c["id"]
+            missing = "unknown_id" if not creates and account not in username_of else None
+            reasons = [missing, c["_static_reason"]] if c["op"] == "update" else [c["_static_reason"], missing]
+            reason = next(filter(None, reasons), None)
+            claimed = c["username"] if c["_sets_username"] and c["op"] != "delete" else None
+            own = None if creates else username_of.get(account)
+            if reason is None and claimed and holders[claimed] > (own == claimed):
+                reason = "username_taken"
+            if reason is None and creates:
+                account = last_id = last_id + 1
+            if reason is None and claimed:
+                holders[own] -= 1
+                holders[claimed] += 1
+                username_of[account] = claimed
+            verdicts.append((c["seq"], reason, account if creates and reason is None else None))
+        seqs, reasons, new_ids = zip(*verdicts) if verdicts else ((), (), ())
+        return pa.table({"seq": pa.array(seqs, pa.int64()), "reason": pa.array(reasons, pa.string()),
+                         "new_id": pa.array(new_ids, pa.int64())})
+
+    one = F.lit(0).alias("_one")
+    return (accounts.select("id", "username", one).groupBy("_one")
+            .cogroup(block.select("seq", "op", "id", "username", "_sets_username", "_static_reason", one).groupBy("_one"))
+            .applyInArrow(judge, "seq long, reason string, new_id long"))
+
+
+def _accounts_of(block: DataFrame, held: DataFrame) -> DataFrame:
+    """Latest username of each account that ``block`` names or whose username it wants.
+
+    ``held`` lists every username an account has had, with the seq of its claim.
+    """
+    wanted = held.join(block.select("username"), "username", "left_semi").select("id")
+    concerned = stored(wanted.unionByName(block.select("id")).distinct(), "staff-accounts")
+    return held.join(concerned, "id", "left_semi").groupBy("id").agg(
+        F.max_by("username", "seq").alias("username"))
 
 
 def resolve(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """(seq, reason) of every change, reason null when accepted.
+    """(seq, reason, new_id) of every change: reason is null when accepted, new_id
+    the account that an accepted create adds."""
+    last_id = max_id(users)
+    static = _static(changes)
+    linked = F.coalesce(F.col("id") > last_id, F.lit(False)) | (
+        F.col("_static_reason").isNull() & ((F.col("op") == "create") | F.col("_sets_username")))
+    verdicts = [_settled_alone(static.filter(~linked), users).withColumn("new_id", F.lit(None).cast("bigint"))]
+    open_changes = static.filter(linked)
+    blocks = max(1, math.ceil(open_changes.count() / BLOCK))
+    open_changes = stored(open_changes.repartitionByRange(blocks, "seq").withColumn(
+        "_block", F.spark_partition_id()), "staff-changes")
+    held = users.select("id", "username", F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
+    for number in range(blocks):
+        block = open_changes.filter(F.col("_block") == number)
+        judged = stored(_judge_block(block, _accounts_of(block, held), last_id), "staff-verdicts")
+        verdicts.append(judged)
+        last_id = max(last_id, max_id(judged, "new_id"))
+        claims = block.join(judged.filter("reason is null"), "seq").filter(
+            F.col("_sets_username") & (F.col("op") != "delete"))
+        held = held.unionByName(claims.select(F.coalesce("new_id", "id").alias("id"), "username", "seq"))
+    return reduce(DataFrame.unionByName, verdicts)
 
-    Each round's verdict is checkpointed to the shared folder, which keeps
-    the plan of the next round short.
-    """
-    shared_dir(changes.sparkSession)
-    static = _static(changes).checkpoint()
-    start_id = users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    accepted = static.select("seq", F.col("_static_reason").isNull().alias("_ok"))
-    # Each round settles at least the first change that was still open.
-    while True:
-        verdict = _evaluate(static, accepted, users, start_id).checkpoint()
-        nxt = verdict.select("seq", F.col("reason").isNull().alias("_ok"))
-        changed = (nxt.join(accepted.withColumnRenamed("_ok", "_was"), "seq")
-                   .filter(F.col("_ok") != F.col("_was")).limit(1).count())
-        accepted = nxt
-        if not changed:
-            return verdict
+
+def _last(sets: Column, value: Column) -> Column:
+    """The value of the latest accepted change (by seq) that sets it."""
+    return F.max(F.when(sets, F.struct(F.col("seq"), value.alias("v"))))
 
 
 def apply_staff_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Users after the changes, and the refused changes with a reason."""
-    verdict = resolve(users, changes)
-    start_id = users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    good = _static(changes).join(verdict.filter(F.col("reason").isNull()), "seq", "left_semi")
-    ranked = _created_ids(good.filter(F.col("op") == "create"), start_id)
-    acts = (good.join(ranked, "seq", "left")
-            .withColumn("_user", F.coalesce(F.col("_new_id"), F.col("id"))))
+    verdict = stored(resolve(users, changes), "staff-verdicts")
+    accepted = verdict.filter(F.col("reason").isNull())
+    acts = _static(changes).join(accepted.select("seq", "new_id"), "seq").withColumn(
+        "_user", F.coalesce("new_id", "id"))
     op = F.col("op")
     has_address = F.coalesce(F.col("has_address"), F.lit(False))
     has_phone = F.coalesce(F.col("has_phone"), F.lit(False))
@@ -183,7 +173,7 @@ def apply_staff_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame
     blanks = [F.lit(None).cast(users.schema[c].dataType).alias(c)
               for c in USER_COLUMNS if c != "id"]
     base = users.select(*USER_COLUMNS).unionByName(
-        ranked.select(F.col("_new_id").alias("id"), *blanks))
+        accepted.filter("new_id is not null").select(F.col("new_id").alias("id"), *blanks))
 
     def latest(name: str) -> Column:
         change = F.col(f"n_{name}")
@@ -197,5 +187,5 @@ def apply_staff_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame
         .alias("is_active"),
         F.coalesce(F.col("n_created"), F.col("created_at")).alias("created_at"),
         F.coalesce(F.col("n_touched.v"), F.col("updated_at")).alias("updated_at"))
-    rejects = changes.join(verdict.filter(F.col("reason").isNotNull()), "seq")
+    rejects = changes.join(verdict.filter(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
     return merged, rejects

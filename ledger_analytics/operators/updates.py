@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledger_analytics.operators.sequence import max_id, next_ids
-from ledger_analytics.session import new_output_dir
+from ledger_analytics.session import stored
 
 PAYMENT_STATUSES = ("paid", "unpaid")
 
@@ -26,8 +26,11 @@ def apply_payments(sales: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
     """Set status, payment date, method and update time from the last valid
     request per sale.  Status must be exactly 'paid' or 'unpaid' and the sale
     must exist; copies of one seq count once."""
-    distinct = updates.dropDuplicates(["seq"])
-    known = sales.select(F.col("id").alias("sale_id"), F.lit(True).alias("_known")).distinct()
+    distinct = stored(updates.dropDuplicates(["seq"]), "payment-requests")
+    # Only the sales that requests name are looked up.
+    named = stored(distinct.select(F.col("sale_id").alias("id")).distinct(), "paid-sales")
+    known = sales.select("id").join(named, "id", "left_semi").select(
+        F.col("id").alias("sale_id"), F.lit(True).alias("_known")).distinct()
     checked = distinct.join(known, "sale_id", "left").withColumn(
         "reason",
         F.when(~F.coalesce(F.col("payment_status").isin(*PAYMENT_STATUSES), F.lit(False)),
@@ -59,10 +62,8 @@ def apply_description_edits(items: DataFrame, sales: DataFrame,
     made the sale; the last accepted edit per line wins and null or '' are
     stored as given."""
     # Only edited lines look up their sale; written, so that Spark knows how few they are.
-    path = new_output_dir(items.sparkSession, "edited-lines")
-    items.select(F.col("id").alias("item_id"), "sale_id").join(
-        edits.select("item_id"), "item_id", "left_semi").write.parquet(path)
-    edited = items.sparkSession.read.parquet(path)
+    edited = stored(items.select(F.col("id").alias("item_id"), "sale_id").join(
+        edits.select("item_id"), "item_id", "left_semi"), "edited-lines")
     owners = edited.join(sales.select(F.col("id").alias("sale_id"), F.col("staff_id").alias("_owner")),
                          "sale_id").select("item_id", "_owner")
     checked = (edits.join(edited.select("item_id", F.lit(True).alias("_known")), "item_id", "left")
@@ -78,10 +79,8 @@ def apply_description_edits(items: DataFrame, sales: DataFrame,
             .groupBy(F.col("item_id").alias("id"))
             .agg(F.max(F.struct("seq", "description")).alias("e")))
     merged = items.join(last, "id", "left").select(
-        "id", "sale_id", "service_id", "item_type", "quantity", "total_pieces", "unit_price",
-        "subtotal",
-        F.when(F.col("e").isNotNull(), F.col("e.description")).otherwise(F.col("description"))
-        .alias("description"))
+        *[F.when(F.col("e").isNotNull(), F.col("e.description")).otherwise(F.col(name)).alias(name)
+          if name == "description" else name for name in items.columns])
     return merged, checked.filter(F.col("reason").isNotNull())
 
 

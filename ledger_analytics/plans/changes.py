@@ -37,8 +37,8 @@ def apply_payment_updates(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_item_description_edits(spark: SparkSession, path: str) -> DataFrame:
     sales = read_table(spark, path, "sale_headers")
-    merged, rejects = U.apply_description_edits(read_table(spark, path, "sale_items"), sales,
-                                                read_feed(spark, path, "item_edits"))
+    merged, rejects = U.apply_description_edits(
+        read_table(spark, path, "sale_items", keep_month=True), sales, read_feed(spark, path, "item_edits"))
     return _write_pair(spark, "description-edits", "sale_items",
                        items_with_month(merged, sales), rejects)
 

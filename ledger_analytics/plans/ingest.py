@@ -23,8 +23,8 @@ from ledger_analytics.operators import orders as O
 from ledger_analytics.operators.customers import customer_summary, merge_people, people
 from ledger_analytics.operators.sequence import max_id
 from ledger_analytics.session import new_output_dir
-from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
-from ledger_analytics.sources.ledger import Ledger, load_ledger, read_feed
+from ledger_analytics.sinks.snapshot import items_with_month, read_back, write_ledger, write_table
+from ledger_analytics.sources.ledger import MONTH_COLUMN, Ledger, load_ledger, read_feed
 
 
 @dataclass(frozen=True)
@@ -79,12 +79,18 @@ def ingest_validated(spark: SparkSession, ledger: Ledger, validated: DataFrame,
 
 
 def ingested_ledger(spark: SparkSession, ledger: Ledger, run: Ingested) -> Ledger:
-    """``ledger`` with the customers, sales and lines of an ingest run."""
+    """``ledger`` with the customers, sales and lines of an ingest run.
+
+    Where old lines have their sale's month, new ones get theirs from the new sales.
+    """
+    sales = O.as_sale_headers(run.table(spark, "new_sales"))
+    lines = O.as_sale_items(run.table(spark, "new_lines"))
+    if MONTH_COLUMN in ledger.items.columns:
+        lines = items_with_month(lines, sales)
     return Ledger(
         users=ledger.users, services=ledger.services, pricelist_docs=ledger.pricelist_docs,
         customers=run.table(spark, "customers"),
-        sales=ledger.sales.unionByName(O.as_sale_headers(run.table(spark, "new_sales"))),
-        items=ledger.items.unionByName(O.as_sale_items(run.table(spark, "new_lines"))))
+        sales=ledger.sales.unionByName(sales), items=ledger.items.unionByName(lines))
 
 
 def _run(spark: SparkSession, path: str) -> Ingested:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
 # skew-join splitting (one customer or staff member can own a large share of
@@ -65,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, kind: str) -> str:
     """A folder no earlier run has used, under the shared folder."""
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    What follows neither computes it again nor loses it with an executor, and
+    Spark knows its size when it picks a join.
+    """
+    path = new_output_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

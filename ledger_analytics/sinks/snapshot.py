@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledger_analytics.operators.pricelist_edits import renest
-from ledger_analytics.sources.ledger import Ledger, table_path
+from ledger_analytics.sources.ledger import MONTH_COLUMN, Ledger, table_path
 
 
 def sale_month(ts_col: str = "created_at"):
@@ -31,9 +31,14 @@ def write_table(df: DataFrame, path: str, name: str, partition_by: str | None =
 
 
 def items_with_month(items: DataFrame, sales: DataFrame) -> DataFrame:
-    """Lines tagged with their sale's month; lines of a missing sale get null."""
-    months = sales.select(F.col("id").alias("sale_id"), sale_month().alias("sale_month"))
-    return items.join(months, "sale_id", "left").select(*items.columns, "sale_month")
+    """Lines tagged with their sale's month; lines of a missing sale get null.
+
+    Lines that already have a month keep it without a look at the sales.
+    """
+    if MONTH_COLUMN in items.columns:
+        return items
+    months = sales.select(F.col("id").alias("sale_id"), sale_month().alias(MONTH_COLUMN))
+    return items.join(months, "sale_id", "left").select(*items.columns, MONTH_COLUMN)
 
 
 def write_ledger(ledger: Ledger, path: str) -> str:

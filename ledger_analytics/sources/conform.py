@@ -55,8 +55,8 @@ def _conform_column(c: Column, source: T.DataType, target: T.DataType) -> Column
     return (c).try_cast(target)
 
 
-def conform_schema(df: DataFrame, table: str) -> DataFrame:
-    """Return ``df`` with exactly the canonical columns of ``table``.
+def conform_schema(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Return ``df`` with exactly the canonical columns of ``table`` and those in ``keep``.
 
     Columns the variant lacks are null; extra columns (such as a password
     hash) are dropped, so credentials never enter the ledger jobs.
@@ -70,4 +70,4 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

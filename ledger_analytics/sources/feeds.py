@@ -1,6 +1,7 @@
 """Order-feed requests: parse raw JSON bodies into typed, flagged columns.
 
-Each feed row holds one submitted sale request as raw JSON.  Request fields
+Each feed row holds one submitted sale request as raw JSON, which must fill the
+whole body.  Request fields
 are read from a VARIANT parse with their JSON type in view (absent vs. null,
 string vs. number, and whether the body is a JSON object at all); the lines
 are read with ``from_json`` as text fields and typed after exploding, where
@@ -85,7 +86,7 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
     has_status, payment_status, payment_method, items (null unless a JSON
     list; each line a struct of text fields, see ``order_lines``).
     """
-    v = F.try_parse_json(F.col("body"))
+    v = J.document(feed.sparkSession, F.col("body"))
     lines = F.from_json(F.col("body"), LINES_AS_TEXT)["items"]
     parsed = feed.select("seq", "event_ts", "staff_id", "body", v.alias("v"), lines.alias("l"))
     v = F.col("v")

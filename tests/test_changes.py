@@ -90,7 +90,7 @@ def test_staff_changes(spark, where):
 
 def _ts(day):
     import datetime as dt
-    return dt.datetime(2026, 4, day)
+    return dt.datetime(2026, 3, 31) + dt.timedelta(days=day)
 
 
 def _change(seq, op, id=None, actor=1, by="admin", **kw):
@@ -220,3 +220,29 @@ def test_pricelist_changes(spark, where):
 
 
 TIER_FIELDS = ("label", "threshold", "discountPct")
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_long_chain_of_staff_changes(spark, monkeypatch, block):
+    """Each rename waits for the one before it, and new accounts rename themselves in turn."""
+    # Made-up staff accounts and change requests for the test.
+    from ledger_analytics.operators import staff
+    from ledger_analytics.schemas import STAFF_CHANGES, USERS
+    monkeypatch.setattr(staff, "BLOCK", block)
+    n = 200 if block == 1000 else 12
+    users = [dict(id=i, username=f"u{i}", full_name="N", role="staff", address=None, phone=None, is_active=True,
+                  created_at=_ts(1), updated_at=_ts(1)) for i in range(1, n + 1)]
+    # Account 1 cannot take a held name, so no later account gets the name before its own.
+    changes = [_change(i, "update", i, username=f"u{i - 1 or n}") for i in range(1, n + 1)]
+    changes += [_change(n + 1, "update", n, username="free")]
+    changes += [_change(n + 1 + i, "update", i, username=f"u{i - 1 or n}") for i in range(1, n)]
+    changes += [_change(2 * n + 1, "create", username="new", full_name="New", role="staff"),
+                _change(2 * n + 2, "update", n + 1, username="u1"), _change(2 * n + 3, "update", n + 1, username="new"),
+                _change(2 * n + 4, "delete", n + 2), _change(2 * n + 5, "update", n + 1, username="newer"),
+                _change(2 * n + 6, "create", username="new", full_name="Next", role="staff")]
+    want, refused = M.fold_changes(users, changes)
+    got, rejects = staff.apply_staff_changes(
+        spark.createDataFrame(users, USERS), spark.createDataFrame(changes, STAFF_CHANGES))
+    assert {r.id: r.asDict() for r in got.collect()} == want
+    assert {r.seq: r.reason for r in rejects.collect()} == dict(refused)
+    assert len(refused) >= n
