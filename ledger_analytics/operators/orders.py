@@ -79,28 +79,43 @@ def accepted(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNull())
 
 
-def upsert_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers after the accepted ``orders``: exact-phone match; name from the
-    latest request, address from the latest non-empty one (else kept); a new
-    phone gets the next id in order of its first request and that request's time."""
+def customer_changes(orders: DataFrame) -> DataFrame:
+    """Per phone of the accepted ``orders``: latest name, latest non-empty address and
+    first request, each with its seq.  Changes of several sets of orders can be merged
+    by taking the largest, or for ``first`` the smallest, again."""
     has_address = F.col("address_is_string") & (F.col("customer_address") != "")
-    changes = orders.groupBy(F.col("customer_phone").alias("phone")).agg(
+    return orders.groupBy(F.col("customer_phone").alias("phone")).agg(
         F.max(F.struct("seq", F.col("customer_name").alias("v"))).alias("latest_name"),
         F.max(F.when(has_address, F.struct("seq", F.col("customer_address").alias("v"))))
         .alias("latest_address"),
         F.min(F.struct("seq", "event_ts")).alias("first"))
-    existing = customers.join(changes, "phone", "left").select(
+
+
+def update_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """``customers`` with the names and addresses of ``changes``."""
+    return customers.join(changes, "phone", "left").select(
         "id", F.coalesce(F.col("latest_name.v"), F.col("name")).alias("name"), "phone",
         F.coalesce(F.col("latest_address.v"), F.col("address")).alias("address"),
         "created_at")
+
+
+def new_customers(customers: DataFrame, changes: DataFrame, start: int) -> DataFrame:
+    """A customer for each phone in ``changes`` that ``customers`` lack, with the seq of
+    its first request; ids follow ``start`` in that order."""
     fresh = changes.join(customers.select("phone"), "phone", "left_anti").select(
-        F.col("first.seq").alias("first_seq"), "phone",
+        F.col("first.seq").alias("seq"), "phone",
         F.col("latest_name.v").alias("name"), F.col("latest_address.v").alias("address"),
         F.col("first.event_ts").alias("created_at"))
-    start = max_id(customers)
-    added = next_ids(fresh, "first_seq", start).select("id", "name", "phone", "address",
-                                                       "created_at")
-    return existing.unionByName(added)
+    return next_ids(fresh, "seq", start).select("seq", "id", "name", "phone", "address", "created_at")
+
+
+def upsert_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers after the accepted ``orders``: exact-phone match; name from the
+    latest request, address from the latest non-empty one (else kept); a new
+    phone gets the next id in order of its first request and that request's time."""
+    changes = customer_changes(orders)
+    added = new_customers(customers, changes, max_id(customers)).drop("seq")
+    return update_customers(customers, changes).unionByName(added)
 
 
 def new_sales(orders: DataFrame, customers: DataFrame, sale_start: int) -> DataFrame:

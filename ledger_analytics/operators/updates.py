@@ -22,27 +22,33 @@ def _blank_to_null(c):
     return F.when(c != "", c)
 
 
-def apply_payments(sales: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Set status, payment date, method and update time from the last valid
-    request per sale.  Status must be exactly 'paid' or 'unpaid' and the sale
-    must exist; copies of one seq count once."""
+def check_payments(sales: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every distinct request with ``reason``, null where the status is exactly 'paid'
+    or 'unpaid' and the sale exists; copies of one seq count once."""
     distinct = stored(updates.dropDuplicates(["seq"]), "payment-requests")
     # Only the sales that requests name are looked up.
     named = stored(distinct.select(F.col("sale_id").alias("id")).distinct(), "paid-sales")
     known = sales.select("id").join(named, "id", "left_semi").select(
         F.col("id").alias("sale_id"), F.lit(True).alias("_known")).distinct()
-    checked = distinct.join(known, "sale_id", "left").withColumn(
+    return distinct.join(known, "sale_id", "left").withColumn(
         "reason",
         F.when(~F.coalesce(F.col("payment_status").isin(*PAYMENT_STATUSES), F.lit(False)),
                "bad_status")
         .when(F.col("_known").isNull(), "unknown_sale")).drop("_known")
-    last = (checked.filter(F.col("reason").isNull())
+
+
+def latest_payments(updates: DataFrame) -> DataFrame:
+    """Per sale id the last of ``updates`` with a valid status, as ``u``."""
+    return (updates.filter(F.col("payment_status").isin(*PAYMENT_STATUSES))
             .groupBy(F.col("sale_id").alias("id"))
-            .agg(F.max(F.struct("seq", "payment_status", "payment_method", "event_ts"))
-                 .alias("u")))
+            .agg(F.max(F.struct("seq", "payment_status", "payment_method", "event_ts")).alias("u")))
+
+
+def pay(sales: DataFrame, last: DataFrame) -> DataFrame:
+    """``sales`` with status, payment date, method and update time of ``latest_payments``."""
     has = F.col("u").isNotNull()
     paid = F.col("u.payment_status") == "paid"
-    merged = sales.join(last, "id", "left").select(
+    return sales.join(last, "id", "left").select(
         "id", "customer_id", "staff_id", "total_amount",
         F.when(has, F.col("u.payment_status")).otherwise(F.col("payment_status"))
         .alias("payment_status"),
@@ -52,8 +58,13 @@ def apply_payments(sales: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
         .alias("payment_method"),
         "created_at",
         F.when(has, F.col("u.event_ts")).otherwise(F.col("updated_at")).alias("updated_at"))
-    rejects = checked.filter(F.col("reason").isNotNull())
-    return merged, rejects
+
+
+def apply_payments(sales: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales after the last valid request of each, and the refused requests."""
+    checked = check_payments(sales, updates)
+    return (pay(sales, latest_payments(checked.filter(F.col("reason").isNull()))),
+            checked.filter(F.col("reason").isNotNull()))
 
 
 def apply_description_edits(items: DataFrame, sales: DataFrame,

@@ -39,15 +39,25 @@ def commit(spark: SparkSession, base: str, batch_id: int, path: str) -> None:
     record.coalesce(1).write.mode("append").json(f"{base}/_commits")
 
 
-def committed_rows(spark: SparkSession, base: str, table: str | None = None) -> DataFrame | None:
+def committed_rows(spark: SparkSession, base: str, table: str | None = None,
+                   keep_batch: bool = False) -> DataFrame | None:
     """Rows of all committed attempts under ``base/batches`` (a semi join with
-    the commit records, so half-written attempts are never read)."""
+    the commit records, so half-written attempts are never read).
+
+    None if no attempt has written ``table``; ``keep_batch`` keeps ``batch_id``.
+    """
     records = commits(spark, base)
     if records is None:
         return None
     suffix = f"/{table}" if table else ""
     done = records.select(
         "batch_id", F.regexp_extract("path", r"attempt=([0-9a-f]+)", 1).alias("attempt"))
-    rows = spark.read.option("basePath", f"{base}/batches").parquet(
-        f"{base}/batches/batch_id=*/attempt=*{suffix}")
-    return rows.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    try:
+        rows = spark.read.option("basePath", f"{base}/batches").parquet(
+            f"{base}/batches/batch_id=*/attempt=*{suffix}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    rows = rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows if keep_batch else rows.drop("batch_id")

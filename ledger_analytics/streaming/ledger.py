@@ -1,29 +1,32 @@
 """Keep the sales ledger current from the order feed and payment updates.
 
-Both feeds are read as file streams and unioned.  Every micro-batch writes only its
-own changes, under its batch id: validated orders, payment updates and the refused
-ones of both.  The current ledger is merged on reading: all orders so far are
-ingested in seq order and all payment updates applied, as the batch jobs do.  So
-the result never depends on how the feeds were cut into batches, on the order in
-which they arrived or on rows that came twice.
-
-Ids of new sales are final once the feed is consumed up to their seq.  To bound
-the work of reading, write the current ledger as a snapshot now and then
-and start a new stream from there.
+Both feeds are read as file streams and unioned.  Every micro-batch validates its own
+orders and numbers them where the orders before them ended, so it works through
+what it brings and leaves earlier batches alone.  An order that comes late
+moves the ids of all orders with a higher seq; these alone are numbered again, and
+what earlier batches wrote for them is no longer read.  So work grows with how late
+orders come, not with the history.
+
+Reading the current ledger puts together what the batches have written, with names,
+addresses and payment states of the highest seq.  The result never depends on how the
+feeds were cut into batches, on the order in which they arrived or on rows that came
+twice.  Ids of new sales are final once the feed is consumed up to their seq.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ledger_analytics.operators import orders as O
 from ledger_analytics.operators import updates as U
-from ledger_analytics.plans.ingest import ingest_validated, ingested_ledger, validate
+from ledger_analytics.operators.sequence import max_id
+from ledger_analytics.plans.ingest import validate
 from ledger_analytics.schemas import ORDER_FEED, PAYMENT_UPDATES
-from ledger_analytics.session import new_output_dir
-from ledger_analytics.sinks.snapshot import read_back, write_table
-from ledger_analytics.sources.ledger import Ledger, load_ledger
+from ledger_analytics.session import stored
+from ledger_analytics.sinks.snapshot import items_with_month, read_back, write_table
+from ledger_analytics.sources.ledger import MONTH_COLUMN, Ledger, load_ledger
 from ledger_analytics.streaming import commits as C
 
 
@@ -49,16 +52,92 @@ def _changes(spark: SparkSession, orders_dir: str, orders_glob: str, payments_di
     return orders.unionByName(payments)
 
 
+def _parts(spark: SparkSession, base: str) -> DataFrame | None:
+    """One row per batch that numbered orders: the seq from which it did and the ids in
+    use before that.  A later batch may have taken over from ``until`` on."""
+    parts = C.committed_rows(spark, base, "parts.parquet", keep_batch=True)
+    later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    return parts and parts.withColumn("until", F.min("from_seq").over(later))
+
+
+def _numbered(spark: SparkSession, base: str, table: str) -> DataFrame | None:
+    """Rows of ``table``, less those whose seq a later batch has numbered again."""
+    parts = _parts(spark, base)
+    return parts and (C.committed_rows(spark, base, f"{table}.parquet", keep_batch=True)
+                      .join(F.broadcast(parts.select("batch_id", "until")), "batch_id")
+                      .filter("until is null or seq < until").drop("until"))
+
+
+def _ids_before(spark: SparkSession, base: str, ledger: Ledger, seq: int) -> dict[str, int]:
+    """The last id in use before ``seq``, by the table of new rows."""
+    parts = _parts(spark, base)
+    part = parts and parts.filter((F.col("from_seq") <= seq) & (F.col("until").isNull() | (F.col("until") > seq))).first()
+    if not part:
+        return {"new_sales": max_id(ledger.sales), "new_lines": max_id(ledger.items),
+                "new_customers": max_id(ledger.customers)}
+    return {table: part[table] + _numbered(spark, base, table).filter(
+        (F.col("batch_id") == part["batch_id"]) & (F.col("seq") < seq)).count()
+        for table in ("new_sales", "new_lines", "new_customers")}
+
+
+def _number_orders(spark: SparkSession, ledger: Ledger, accepted: DataFrame, base: str,
+                   target: str) -> DataFrame | None:
+    """Write the sales, lines and customers of ``accepted`` orders that have not come before,
+    and again those of earlier orders with a higher seq than the first of them.
+
+    Returns these sales, or None if all orders have come before.
+    """
+    earlier = C.committed_rows(spark, base, "validated_requests.parquet")
+    fresh = accepted
+    if earlier is not None:
+        earlier = O.accepted(earlier)
+        fresh = accepted.join(earlier.select("seq"), "seq", "left_anti")
+    first = fresh.agg(F.min("seq")).first()[0]
+    if first is None:
+        return None
+    start = _ids_before(spark, base, ledger, first)
+    orders = fresh
+    if earlier is not None:
+        orders = stored(fresh.unionByName(earlier.filter(F.col("seq") >= first).dropDuplicates(["seq"])), "open-orders")
+    write_table(O.customer_changes(orders), target, "customer_changes")
+    changes = read_back(spark, target, "customer_changes")
+    customers = ledger.customers.select("id", "phone")
+    added = _numbered(spark, base, "new_customers")
+    if added is not None:
+        customers = customers.unionByName(added.filter(F.col("seq") < first).select("id", "phone"))
+    customers = customers.join(changes.select("phone"), "phone", "left_semi")
+    write_table(O.new_customers(customers, changes, start["new_customers"]), target, "new_customers")
+    customers = customers.unionByName(read_back(spark, target, "new_customers").select("id", "phone"))
+    write_table(O.new_sales(orders, customers, start["new_sales"]), target, "new_sales")
+    sales = read_back(spark, target, "new_sales")
+    write_table(O.new_lines(orders, sales, start["new_lines"]), target, "new_lines")
+    write_table(spark.createDataFrame([{"from_seq": first, **start}],
+                                      "from_seq long, new_sales long, new_lines long, new_customers long"),
+                target, "parts")
+    return sales
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_path: str,
                 base: str) -> None:
-    """Write the changes of one micro-batch, unless an earlier attempt has committed them."""
+    """Write the changes of one micro-batch, unless an earlier attempt has committed them.
+
+    Refused orders and payment updates go to quarantine tables.  An update that
+    names no sale so far is among these, but takes effect as soon as its sale exists.
+    """
     if C.committed_path(spark, base, batch_id):
         return
     target = C.attempt_dir(base, batch_id)
-    validate(spark, load_ledger(spark, ledger_path), batch.filter(F.col("kind") == "order").select(
-        *[f.name for f in ORDER_FEED.fields]), target)
-    payments = batch.filter(F.col("kind") == "payment").select(*[f.name for f in PAYMENT_UPDATES.fields])
+    ledger = load_ledger(spark, ledger_path)
+    orders, payments = (batch.filter(F.col("kind") == kind).select(*[f.name for f in schema.fields])
+                        for kind, schema in (("order", ORDER_FEED), ("payment", PAYMENT_UPDATES)))
+    new_sales = _number_orders(spark, ledger, O.accepted(validate(spark, ledger, orders, target)), base, target)
     write_table(payments, target, "payment_updates")
+    payments = read_back(spark, target, "payment_updates")
+    sales = ledger.sales.select("id")
+    for table in (_numbered(spark, base, "new_sales"), new_sales):
+        if table is not None:
+            sales = sales.unionByName(table.select(F.col("sale_id").alias("id")))
+    write_table(U.check_payments(sales, payments).filter("reason is not null"), target, "payment_quarantine")
     C.commit(spark, base, batch_id, target)
 
 
@@ -79,19 +158,18 @@ def run_ledger_stream(spark: SparkSession, ledger_path: str, base: str, checkpoi
 
 
 def current_ledger(spark: SparkSession, base: str, ledger_path: str) -> Ledger:
-    """The ledger in ``ledger_path`` after all committed changes in ``base``.
-
-    Payment updates that name no sale so far or have a bad status are written to
-    a quarantine table; they take effect as soon as their sale exists.
-    """
+    """The ledger in ``ledger_path`` after all committed changes in ``base``."""
     ledger = load_ledger(spark, ledger_path)
-    validated = C.committed_rows(spark, base, "validated_requests.parquet")
-    if validated is None:
-        return ledger
-    out = new_output_dir(spark, "current-ledger")
-    run = ingest_validated(spark, ledger, validated.dropDuplicates(["seq"]), out)
-    ledger = ingested_ledger(spark, ledger, run)
-    sales, refused = U.apply_payments(ledger.sales, C.committed_rows(spark, base, "payment_updates.parquet"))
-    write_table(refused, out, "payment_quarantine")
-    write_table(sales, out, "sale_headers")
-    return replace(ledger, sales=read_back(spark, out, "sale_headers"))
+    new_sales = _numbered(spark, base, "new_sales")
+    if new_sales is not None:
+        new_sales = O.as_sale_headers(new_sales)
+        lines = O.as_sale_items(_numbered(spark, base, "new_lines"))
+        if MONTH_COLUMN in ledger.items.columns:
+            lines = items_with_month(lines, new_sales)
+        customers = _numbered(spark, base, "new_customers").select(ledger.customers.columns)
+        changes = C.committed_rows(spark, base, "customer_changes.parquet").groupBy("phone").agg(
+            *[F.max(name).alias(name) for name in ("latest_name", "latest_address")])
+        ledger = replace(ledger, sales=ledger.sales.unionByName(new_sales), items=ledger.items.unionByName(lines),
+                         customers=O.update_customers(ledger.customers.unionByName(customers), changes))
+    payments = C.committed_rows(spark, base, "payment_updates.parquet")
+    return ledger if payments is None else replace(ledger, sales=U.pay(ledger.sales, U.latest_payments(payments)))

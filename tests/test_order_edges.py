@@ -17,6 +17,7 @@ from ledger_analytics.plans.ingest import ingest_feed
 from ledger_analytics.schemas import ORDER_FEED
 from ledger_analytics.sources.conform import conform_schema
 from ledger_analytics.sources.ledger import load_ledger
+from ledger_analytics.sources.pricelist import read_pricelist
 from ledger_analytics.streaming import ledger as SL
 
 NOON = dt.datetime(2026, 4, 2, 12)
@@ -103,3 +104,26 @@ def test_payment_before_its_order(spark, sf_dir, tmp_path):
     SL.run_ledger_stream(spark, sf_dir, *folders)
     sale = SL.current_ledger(spark, folders[0], sf_dir).sales.where(f"id = {new_id}").first()
     assert (sale.payment_status, sale.payment_method, sale.updated_at) == ("paid", "cash", NOON)
+
+
+def test_body_must_be_one_object(spark, sf_dir, tmp_path):
+    """Text or a second object after the first refuses an order in every job; of a key given twice the last counts."""
+    good = json.dumps({"customer_name": "Test Person", "customer_phone": "08000000001", "items": [line()],
+                       "payment_status": "unpaid"})
+    bodies = {1: good, 2: good + " trailing", 3: good + good, 4: f"  {good}\n", 5: good + ',"end"',
+              6: '{"customer_name": "Old", ' + good[1:], 7: f"[{good}]", 8: good + "]"}
+    requests = spark.createDataFrame([(seq, NOON, 7, body) for seq, body in bodies.items()], ORDER_FEED)
+    ledger, one_object = load_ledger(spark, sf_dir), {1, 4, 6}
+    run = ingest_feed(spark, ledger, requests)
+    assert {r.seq: r.body for r in run.table(spark, "order_quarantine").where("reason = 'malformed'").collect()} == {
+        seq: body for seq, body in bodies.items() if seq not in one_object}
+    assert {r.seq for r in run.table(spark, "new_sales").collect()} == one_object
+    assert run.table(spark, "customers").where("phone = '08000000001'").first().name == "Test Person"
+    flat = PR.flatten_pricelist(read_pricelist(spark, ledger.pricelist_docs))
+    for job in (PR.bulk_discount_for_orders, PR.price_order_lines):
+        assert {r.seq for r in job(requests, flat).collect()} == one_object, job.__name__
+    (tmp_path / "orders").mkdir(), (tmp_path / "payments").mkdir()
+    requests.coalesce(1).write.mode("append").parquet(str(tmp_path / "orders"))
+    folders = [str(tmp_path / name) for name in ("changes", "checkpoint", "orders", "payments")]
+    SL.run_ledger_stream(spark, sf_dir, *folders)
+    assert SL.current_ledger(spark, folders[0], sf_dir).sales.count() == ledger.sales.count() + len(one_object)

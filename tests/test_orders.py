@@ -21,9 +21,10 @@ def test_validation_reasons(spark, where):
 
 def test_customer_upsert(spark, where):
     want = M.upserted(where)
+    known = {c["phone"] for c in M.rows(where, "customers")}
     got = P.upsert_customers_from_feed(spark, where).collect()
     assert len(got) == len(M.rows(where, "customers")) + sum(
-        1 for p in want if p not in {c["phone"] for c in M.rows(where, "customers")})
+        1 for p in want if p not in known)
     for r in got:
         row = want[r.phone]
         if row[0] == r.id:

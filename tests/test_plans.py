@@ -3,13 +3,19 @@ Python row evaluation, and figures that must add up."""
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_analytics import session
+from ledger_analytics.operators import listings as listings_operators
 from ledger_analytics.operators import pricing as PR
-from ledger_analytics.plans import changes, listings, pricing, reports
+from ledger_analytics.operators import updates
+from ledger_analytics.plans import changes, ingest, listings, pricing, reports
 from ledger_analytics.session import shared_dir
+from ledger_analytics.sinks.snapshot import items_with_month, write_ledger
+from ledger_analytics.sources.ledger import load_ledger, read_feed
 from ledger_analytics.sources.pricelist import read_pricelist
 
 JOBS = [reports.daily_revenue, reports.revenue_kpis, reports.revenue_by_service,
@@ -82,3 +88,52 @@ def test_read_order_feed_keeps_one_row_per_request(spark, sf_dir):
     raw = spark.read.parquet(f"{sf_dir}/order_feed.parquet")
     assert parsed.count() == raw.select("seq").distinct().count()
     assert parsed.filter(~F.col("is_object")).count() > 0
+
+
+def _scans(df, table):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return len(re.findall(rf"Location: .*{table}", df._jdf.queryExecution().explainString(mode)))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The tables that a job writes on its way."""
+    plans = []
+
+    def record(df, kind):
+        plans.append(df)
+        return session.stored(df, kind)
+
+    for module in (listings_operators, updates):
+        monkeypatch.setattr(module, "stored", record)
+    return plans
+
+
+def test_lists_scan_their_tables_once_or_twice(spark, sf_dir, stored_plans):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [listings.yearly_sales_page(spark, sf_dir), *stored_plans]
+        assert sum(_scans(df, "sale_headers") for df in plans) == 2
+        stored_plans.clear()
+        plans = [listings.unpaid_sales_search(spark, sf_dir), *stored_plans]
+        assert [sum(_scans(df, table) for df in plans) for table in ("sale_headers", "customers", "sale_items")] == [1, 1, 1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_order_bodies_are_not_shuffled_to_look_phones_up(spark, sf_dir):
+    plan = listings.lookup_feed_customers(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "body" in plan
+    assert not any("Exchange" in line and "body" in line for line in plan.splitlines())
+
+
+def test_next_snapshot_does_not_look_up_months_of_old_lines(spark, sf_dir, tmp_path):
+    first = write_ledger(load_ledger(spark, sf_dir), str(tmp_path / "first"))
+    ledger = load_ledger(spark, first)
+    run = ingest.ingest_feed(spark, ledger, read_feed(spark, sf_dir, "order_feed"), str(tmp_path / "second"))
+    lines = ingest.ingested_ledger(spark, ledger, run).items
+    assert _scans(items_with_month(lines, ledger.sales), "first/sale_headers") == 0
+    months = spark.read.parquet(f"{run.snapshot}/sale_items.parquet").selectExpr("id", "sale_id", "sale_month")
+    sales = load_ledger(spark, run.snapshot).sales.selectExpr("id sale_id", "substring(cast(created_at as string), 1, 7) m")
+    assert months.count() > ledger.items.count()
+    assert months.join(sales, "sale_id", "left").where("not sale_month <=> m").isEmpty()

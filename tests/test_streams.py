@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import feed_model as M
 from compare import assert_same
 from ledger_analytics.plans import streams as P
+from ledger_analytics.streaming import commits as C
 from ledger_analytics.streaming import daily_revenue as DR
 from ledger_analytics.streaming import ledger as SL
 
@@ -59,8 +60,38 @@ def test_ledger_stream_in_any_order_and_redelivery(spark, sf_dir, tmp_path):
                              "payment_updates-*.parquet", max_files_per_trigger=1)
         return {r.id: r.asDict() for r in SL.current_ledger(spark, base, sf_dir).sales.collect()}
 
+    # Lowest seqs last, so that each delivery moves the ids of all before it.
     deliver("a", 0, 0.4)
     assert len(run()) < len(M.sales_after_payments(sf_dir))
     deliver("b", 0.3, 0.3)
     deliver("c", 0.5)
     assert run() == M.sales_after_payments(sf_dir)
+
+
+def test_ledger_stream_works_through_new_orders_only(spark, sf_dir, tmp_path):
+    feed = pq.read_table(os.path.join(sf_dir, "order_feed.parquet")).sort_by("seq")
+    feeds, base = tmp_path / "feeds", str(tmp_path / "changes")
+    feeds.mkdir()
+    (tmp_path / "payments").mkdir()
+    late, n = 120, feed.num_rows
+    # The second delivery follows the first; the third brings one order from near its end.
+    seq = feed["seq"].to_pylist()
+    keep = [i for i in range(n) if seq[i] != seq[n - late]]
+    parts = [keep[:n // 2], keep[n // 2:], [n - late]]
+    numbered = []
+    for number, part in enumerate(parts):
+        pq.write_table(feed.take(part), feeds / f"{number}.parquet")
+        SL.run_ledger_stream(spark, sf_dir, base, str(tmp_path / "checkpoint"), str(feeds), str(tmp_path / "payments"))
+        rows = C.committed_rows(spark, base, "new_sales.parquet", keep_batch=True).where(f"batch_id = {number}")
+        numbered.append({r.seq for r in rows.select("seq").collect()})
+    accepted = M.ingested(sf_dir)[0]
+    assert numbered[0] | numbered[1] | numbered[2] == set(accepted)
+    assert not numbered[0] & (numbered[1] | numbered[2])
+    assert numbered[2] == {s for s in accepted if s >= seq[n - late]}
+    ledger = SL.current_ledger(spark, base, sf_dir)
+    sales = {r.id: r.customer_id for r in ledger.sales.collect()}
+    assert {s["sale_id"]: s["customer_id"] for s in accepted.values()}.items() <= sales.items()
+    assert {r.phone: (r.id, r.name, r.address) for r in ledger.customers.collect()} == {
+        phone: tuple(c[:3]) for phone, c in M.upserted(sf_dir).items()}
+    lines = {line["item_id"] for line in M.ingested(sf_dir)[1].values()}
+    assert lines <= {r.id for r in ledger.items.select("id").collect()}
