@@ -6,12 +6,17 @@ result for every row, with digests in place of long texts and byte strings.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledger_analytics.llm import bpe
 from ledger_analytics.llm.common import written
+from ledger_analytics.llm.conversation_tree import conversation_tree
 from ledger_analytics.llm.cotraining import classify_quality
 from ledger_analytics.llm.decontaminate import contaminated
 from ledger_analytics.llm.html_text import extract_text
@@ -117,3 +122,43 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by the co-trained text and metadata classifiers."""
     return classify_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def id_list_digests(members: DataFrame) -> DataFrame:
+    """(key, digest): SHA-256 of each key's conv_ids in ascending order, joined by commas.
+
+    Tasks join the ids of their own range of (key, conv_id) into long pieces, so the task
+    that digests a key with very many ids reads few rows and holds one piece.
+    """
+    def pieces(batches):
+        for batch in batches:
+            rows = [(key, ids[0], ",".join(map(str, ids))) for key, group in groupby(
+                zip(*(c.to_pylist() for c in batch.columns)), key=itemgetter(0)) for ids in [[i for _, i in group]]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "first", "ids"])
+
+    def digests(batches):
+        last, digest = None, None
+        for batch in batches:
+            done = []
+            for key, _, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != last:
+                    done += [(last, digest.hexdigest())] if digest else []
+                    last, digest = key, hashlib.sha256(ids.encode())
+                else:
+                    digest.update(f",{ids}".encode())
+            yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], pa.string()) for i in (0, 1)], ["key", "digest"])
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([last]), pa.array([digest.hexdigest()])], ["key", "digest"])
+
+    joined = members.select("key", "conv_id").repartitionByRange("key", "conv_id").sortWithinPartitions(
+        "key", "conv_id").mapInArrow(pieces, "key string, first long, ids string")
+    return joined.repartition("key").sortWithinPartitions("key", "first").mapInArrow(digests, "key string, digest string")
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the tree of shared openings, with a digest of the conversations that end there."""
+    nodes, ends = conversation_tree(turns, conversations)
+    return nodes.join(id_list_digests(ends), "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
