@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -13,6 +13,7 @@ from ledger_analytics.session import new_output_dir
 
 # The six ASCII white-space characters that separate words.
 SPACE = " \t\n\x0b\x0c\r"
+SLICE_BYTES = 4 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -25,20 +26,31 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def row_slices(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most ``most_bytes``, or of one row that is longer."""
+    start, average = 0, batch.nbytes / max(1, batch.num_rows)
+    while start < batch.num_rows:
+        rows = max(1, int(most_bytes / max(1, average)))
+        while rows > 1 and batch.slice(start, rows).nbytes > most_bytes:
+            rows //= 2
+        yield batch.slice(start, rows)
+        start += rows
+
+
 def map_rows(df: DataFrame, schema: str | StructType, make: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Apply a Python function to each row through Arrow batches.
 
     ``make`` runs once per task and returns the function, which gets a row's
-    values in column order and returns the values of ``schema``.  Only one
-    Arrow batch (64 MB by Spark's default) is held at a time.
+    values in column order and returns the values of ``schema``.  Only a slice of
+    SLICE_BYTES, or one longer row, is held as Python values at a time.
     """
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
     def run(batches):
         function, arrow = make(), to_arrow_schema(fields)
         for batch in batches:
-            if batch.num_rows:
-                rows = [function(*values) for values in zip(*(c.to_pylist() for c in batch.columns))]
+            for part in row_slices(batch, SLICE_BYTES):
+                rows = [function(*values) for values in zip(*(c.to_pylist() for c in part.columns))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in zip(zip(*rows), arrow)],
                     schema=arrow)

@@ -20,6 +20,7 @@ from ledger_analytics.llm.conversation_tree import conversation_tree
 from ledger_analytics.llm.cotraining import classify_quality
 from ledger_analytics.llm.decontaminate import contaminated
 from ledger_analytics.llm.html_text import extract_text
+from ledger_analytics.llm.phrases import collocations
 from ledger_analytics.llm.quality_rules import quality_rules
 from ledger_analytics.llm.repeats import remove_repeats
 from ledger_analytics.llm.secrets import scan_secrets, span_digest
@@ -162,3 +163,8 @@ def conversation_openings(turns: DataFrame, conversations: DataFrame | None = No
     return nodes.join(id_list_digests(ends), "key", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
         F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language."""
+    return collocations(read(spark, folder, "documents"))
