@@ -20,6 +20,7 @@ from ledger_analytics.llm.conversation_tree import conversation_tree
 from ledger_analytics.llm.cotraining import classify_quality
 from ledger_analytics.llm.decontaminate import contaminated
 from ledger_analytics.llm.html_text import extract_text
+from ledger_analytics.llm.language import identify_languages, learn_languages
 from ledger_analytics.llm.phrases import collocations
 from ledger_analytics.llm.quality_rules import quality_rules
 from ledger_analytics.llm.repeats import remove_repeats
@@ -168,3 +169,11 @@ def conversation_openings(turns: DataFrame, conversations: DataFrame | None = No
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most cohesive phrases of each language."""
     return collocations(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, learn_languages(docs.where(F.coalesce(~held_out, F.lit(True)))))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
