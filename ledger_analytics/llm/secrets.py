@@ -4,14 +4,19 @@ Three fixed patterns catch assigned passwords and tokens, cloud access keys and
 long hexadecimal strings.  Other strings in a sensitive context are judged by
 novelty: the bytes by which a string lengthens the zstandard compression of the
 text around it, when the compressor is primed with a dictionary of ordinary
-identifiers.  Names, paths and repeated words compress well; keys do not.  The
+identifiers.  Other such strings are taken out of that text first, so that keys
+which stand together do not make each other look ordinary, and the bytes are compared
+with those of random strings of the same kinds of characters.  Names, paths and
+repeated words cost clearly less; keys do not.  The
 body of a private key needs no such test, as its header says what it is.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from random import Random
 
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
@@ -47,11 +52,21 @@ application/json content-type content-length user-agent http https www example l
 username password passwd secret token access_token refresh_token api_key apikey client_id client_secret
 authorization bearer basic credential private_key public_key access_key secret_access_key signature session
 get_value set_value configuration environment production development database connection_string
+user account customer address line number name value type status order item list group role policy permission
+application server client service host proxy gateway controller listener database storage network system cluster
+internal external local global default primary shared config settings options manager provider factory handler
+version release checksum artifact container registry namespace deployment certificate ingress kubernetes docker
+directory share path file folder project variable very long short first last start end time date 2023-01-01T00-00-00
+2024-12-31 2025-10-01 127.0.0.1:8080 v1 v2 sha256 md5 utf-8 linux windows github google amazon aws azure cloud
 created_at updated_at customer_id document_id request_id response_code description attributes properties
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000000000000000 xxxxxxxxxxxxxxxxxxxx
 """
+LEVEL = 19
 SURROUNDING = 512
-MIN_NOVELTY = 0.8
+# Novelty from which a string is a secret; a random one has 1 on average.
+MIN_NOVELTY = 0.85
+# Random strings that a candidate is compared with.
+CONTROLS = 4
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -67,11 +82,54 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """Marginal compressed bytes per byte of text[start:end], given the text around it."""
-    around = (text[max(0, start - SURROUNDING):start] + text[end:end + SURROUNDING] + "\n").encode()
-    value = text[start:end].encode()
-    return (len(compressor.compress(around + value)) - len(compressor.compress(around))) / len(value)
+def typical_letters() -> str:
+    """Letters at the frequencies that they have in IDENTIFIERS, in random order.
+
+    The compressor learns from them which letters are common in names, so that unknown
+    words cost less than random strings even where there is little text around.
+    """
+    return "".join(Random(0).choices(IDENTIFIERS, k=2 * SURROUNDING))
+
+
+def random_strings(value: str) -> list[bytes]:
+    """CONTROLS strings of the length of ``value``, drawn from the kinds of characters in it."""
+    kinds = ("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789")
+    alphabet = "".join(kind for kind in kinds if set(kind) & set(value)) + "".join(sorted(set(value) & set("+/=_%-")))
+    return ["".join(Random(f"{number} {len(value)} {alphabet}").choices(alphabet, k=len(value))).encode()
+            for number in range(CONTROLS)]
+
+
+def novelty(compressor: zstandard.ZstdCompressor, around: str, value: str) -> float:
+    """Marginal compressed bytes of ``value`` after ``around``, as a share of what random strings add."""
+    plain = len(compressor.compress(around.encode()))
+
+    def added(content: bytes) -> int:
+        return len(compressor.compress(around.encode() + content)) - plain
+
+    return CONTROLS * added(value.encode()) / max(1, sum(map(added, random_strings(value))))
+
+
+def surroundings(text: str, spans: list[tuple[int, int]], start: int, end: int) -> str:
+    """Up to SURROUNDING characters on either side of text[start:end], without the ordered ``spans``."""
+    before, after, left, right = [], [], SURROUNDING, SURROUNDING
+    at = bisect_left(spans, (start, end))
+    for number in range(at - 1, -2, -1):
+        edge = spans[number][1] if number >= 0 else 0
+        if edge < start:
+            before.append(text[max(edge, start - left):start])
+            left -= len(before[-1])
+        if left <= 0 or number < 0:
+            break
+        start = min(start, spans[number][0])
+    for number in range(at + 1, len(spans) + 1):
+        edge = spans[number][0] if number < len(spans) else len(text)
+        if edge > end:
+            after.append(text[end:min(edge, end + right)])
+            right -= len(after[-1])
+        if right <= 0 or number == len(spans):
+            break
+        end = max(end, spans[number][1])
+    return "".join(before[::-1] + after) + "\n"
 
 
 def announced(text: str) -> Iterator[tuple[int, int]]:
@@ -92,20 +150,25 @@ def announced(text: str) -> Iterator[tuple[int, int]]:
 
 def span_finder():
     """A function giving all spans of a text, by start and then kind."""
-    primed = zstandard.ZstdCompressor(
-        level=9, dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS.encode(),
-                                                         dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    primed = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
+        IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    letters = typical_letters()
 
     def find(text: str) -> list[tuple[str, int, int]]:
         found = base_spans(text)
         lower = text.lower()
         if any(word in lower for word in CONTEXT_WORDS):
             found += [("novel", *m.span(1)) for m in PRIVATE_KEY.finditer(text)]
-            for start, end in announced(text):
-                value = text[start:end]
-                mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                if mixed and not any(s < end and start < e for _, s, e in found) \
-                        and novelty(primed, text, start, end) >= MIN_NOVELTY:
+            taken = sorted((s, e) for _, s, e in found)
+            mixed = [(s, e) for s, e in announced(text)
+                     if any(c.isdigit() for c in text[s:e]) and any(c.isalpha() for c in text[s:e])]
+            apart = sorted({*taken, *mixed})
+            at = reach = 0
+            for start, end in mixed:
+                while at < len(taken) and taken[at][0] < end:
+                    reach = max(reach, taken[at][1])
+                    at += 1
+                if reach <= start and novelty(primed, letters + surroundings(text, apart, start, end), text[start:end]) >= MIN_NOVELTY:
                     found.append(("novel", start, end))
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
