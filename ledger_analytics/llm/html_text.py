@@ -9,7 +9,7 @@ is a minimum cut between content and boilerplate, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import numpy as np
@@ -33,6 +33,11 @@ BOILERPLATE = set("""nav menu navbar navigation header footer aside sidebar ad a
 sponsored banner cookie cookies consent notice notices gdpr popup modal newsletter subscribe signup login search form share
 sharing social related recommended breadcrumb breadcrumbs pagination pager comment comments comentarios disqus reply replies
 respond widget toolbar copyright legal button dialog contentinfo complementary alert disclaimer""".split())
+# Those words that name readers' comments, however much of the page these take.
+COMMENTS = set("comment comments comentarios disqus reply replies respond".split())
+# What a class says by other words of BOILERPLATE; it may describe the layout of a part that holds the article.
+DOUBTFUL = -0.5
+PARTS = {"div", "section", "td", "center"}
 CONTENT = set("article main content post entry story body-text article-body post-content entry-content main-content".split())
 
 # Bounds of the pages that train the classifier on the driver.
@@ -48,9 +53,9 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements as (tag, purpose, number); purpose: 1 content, -1 boilerplate, 0 unknown.
-        self.open: list[tuple[str, int, int]] = []
-        self.blocks: list[tuple[str, int, list[tuple[str, int, int]]]] = []
+        # Open elements as (tag, purpose, number); purpose: 1 content, -1 or DOUBTFUL boilerplate, 0 unknown.
+        self.open: list[tuple[str, float, int]] = []
+        self.blocks: list[tuple[str, int, list[tuple[str, float, int]]]] = []
         self.text: list[str] = []
         self.linked = self.links = self.hidden = self.elements = 0
 
@@ -92,7 +97,12 @@ class Blocks(HTMLParser):
             if name in ("class", "id", "role") and value:
                 names |= {value.lower(), *re.split(r"[\s_-]+", value.lower())}
         # The name of the element itself outweighs its class.
-        purpose = 1 if tag in CONTENT or names & CONTENT and not names & BOILERPLATE else -1 if names & BOILERPLATE else 0
+        if tag in CONTENT or names & CONTENT and not names & BOILERPLATE:
+            purpose = 1
+        elif names & BOILERPLATE:
+            purpose = -1 if tag in BOILERPLATE or names & COMMENTS else DOUBTFUL
+        else:
+            purpose = 0
         self.elements += 1
         self.open.append((tag, purpose, self.elements))
         self.hidden += tag in HIDDEN
@@ -119,7 +129,7 @@ class Blocks(HTMLParser):
             self.linked += len(data) * bool(self.links)
 
 
-def blocks_of(html: str) -> list[tuple[str, int, list[tuple[str, int, int]]]]:
+def blocks_of(html: str) -> list[tuple[str, int, list[tuple[str, float, int]]]]:
     """(text, linked characters, open elements) of each block in page order."""
     parser = Blocks()
     parser.feed(html)
@@ -128,10 +138,39 @@ def blocks_of(html: str) -> list[tuple[str, int, list[tuple[str, int, int]]]]:
     return parser.blocks
 
 
+def purpose_of(path: list[tuple[str, float, int]]) -> float:
+    """Purpose of the nearest element that has one."""
+    return next((p for _, p, _ in reversed(path) if p), 0)
+
+
+def with_main_part(blocks: list[tuple[str, int, list]]) -> list[tuple[str, int, list]]:
+    """``blocks`` of a page that marks no content, with its main part marked.
+
+    That is the innermost part with several blocks and more than half of the text
+    outside links.  Doubtful marks on elements that hold so much are ignored.
+    """
+    if any(purpose_of(path) > 0 for _, _, path in blocks):
+        return blocks
+    plain, several, main = Counter(), Counter(), 0
+    for text, linked, path in blocks:
+        for _, _, number in path:
+            plain[number] += len(text) - linked
+            several[number] += 1
+    half = sum(len(text) - linked for text, linked, _ in blocks) / 2
+    for _, _, path in blocks:
+        for tag, purpose, number in path:
+            if purpose == -1:
+                break
+            if tag in PARTS and several[number] > 1 and plain[number] > half:
+                main = max(main, number)
+    return [(text, linked, [(tag, 1 if number == main else 0 if purpose == DOUBTFUL and plain[number] > half else purpose, number)
+                            for tag, purpose, number in path]) for text, linked, path in blocks]
+
+
 def features(block) -> list[float]:
     """Bias, boilerplate part, content part, link share, length, full sentence."""
     text, linked, path = block
-    purpose = next((p for _, p, _ in reversed(path) if p), 0)
+    purpose = purpose_of(path)
     return [1.0, float(purpose < 0), float(purpose > 0), min(1.0, linked / len(text)),
             min(len(text), 2_000) ** 0.5 / 10, float(text[-1] in ".!?:\"'”»)")]
 
@@ -148,7 +187,7 @@ def train_costs(pages: list[str], steps: int = 200) -> np.ndarray:
         blocks = blocks_of(html)
         if any(tag in ("article", "main") for _, _, path in blocks for tag, _, _ in path):
             rows += map(features, blocks)
-            labels += [next((p for _, p, _ in reversed(path) if p), 0) > 0 for _, _, path in blocks]
+            labels += [purpose_of(path) > 0 for _, _, path in blocks]
     weights = PRIOR.copy()
     if rows:
         x, y = np.array(rows), np.array(labels, float)
@@ -212,7 +251,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str, weights: np.ndarray) -> str:
     """The content blocks of a page, joined by one space."""
-    blocks = blocks_of(html)
+    blocks = with_main_part(blocks_of(html))
     scores = [float(weights @ features(block)) for block in blocks]
     edges, last = [], {}
     for at, (_, _, path) in enumerate(blocks):
