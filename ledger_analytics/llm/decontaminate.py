@@ -15,7 +15,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from ledger_analytics.llm.common import id_and_text, map_rows
+from ledger_analytics.llm.common import id_and_text, map_rows, written
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.8
@@ -34,39 +34,54 @@ def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+def common_runs(item: np.ndarray, doc: np.ndarray, min_tile: int) -> np.ndarray:
+    """Longest common runs of at least ``min_tile`` words, as rows of item start, document start and length.
+
+    Seeds that follow each other in both texts are held as one run, so a phrase
+    repeated all through both takes a row for each shift, not for each pair of places.
+    """
+    hashes = running_hashes(doc, min_tile)
+    order = np.argsort(hashes, kind="stable")
+    values = running_hashes(item, min_tile)
+    low, high = (np.searchsorted(hashes[order], values, side=side) for side in ("left", "right"))
+    runs, shifts, starts = [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for i in range(len(values) + 1):
+        # Shifts between the texts at which a seed starts at word i of the item.
+        places = order[low[i]:high[i]] if i < len(values) else order[:0]
+        for k in range(min_tile if len(places) else 0):
+            places = places[doc[places + k] == item[i + k]]
+        now = places - i
+        ended = ~np.isin(shifts, now, assume_unique=True)
+        if ended.any():
+            runs.append(np.stack([starts[ended], starts[ended] + shifts[ended], i - 1 - starts[ended] + min_tile], axis=1))
+        new = now[~np.isin(now, shifts, assume_unique=True)]
+        shifts = np.concatenate([shifts[~ended], new])
+        starts = np.concatenate([starts[~ended], np.full(len(new), i)])
+    return np.concatenate(runs) if runs else np.zeros((0, 3), np.int64)
+
+
+def without_words(runs: np.ndarray, side: int, start: int, end: int, min_tile: int) -> np.ndarray:
+    """What is left of ``runs`` when words ``start`` to ``end`` of the item (side 0) or document (1) are taken."""
+    first = runs[:, side]
+    last = first + runs[:, 2]
+    before, after = runs.copy(), runs.copy()
+    before[:, 2] = np.minimum(last, start) - first
+    skipped = np.maximum(end - first, 0)
+    after += np.stack([skipped, skipped, -skipped], axis=1)
+    return np.concatenate([before[before[:, 2] >= min_tile], after[(after[:, 2] >= min_tile)]])
+
+
 def tile(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
     """Non-overlapping common runs as (item start, document start, length), longest first.
 
     Ties go to the earliest place in the item, then in the document.
     """
-    free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
-    places = defaultdict(list)
-    for at, value in enumerate(running_hashes(doc, min_tile).tolist()):
-        places[value].append(at)
-    seeds = [(i, j) for i, value in enumerate(running_hashes(item, min_tile).tolist())
-             for j in places.get(value, ()) if np.array_equal(item[i:i + min_tile], doc[j:j + min_tile])]
-    tiles = []
-    while seeds:
-        found, longer = [], {}
-        for i, j in reversed(seeds):
-            # A run that starts one word earlier is one longer.
-            after = longer.get((i + 1, j + 1))
-            if after is None:
-                length = min_tile
-                while i + length < len(item) and j + length < len(doc) and item[i + length] == doc[j + length] \
-                        and free_item[i + length] and free_doc[j + length]:
-                    length += 1
-            else:
-                length = after + 1
-            longer[i, j] = length
-            found.append((-length, i, j))
-        longest = min(found)[0]
-        for length, i, j in sorted(f for f in found if f[0] == longest):
-            if free_item[i:i - length].all() and free_doc[j:j - length].all():
-                free_item[i:i - length] = free_doc[j:j - length] = False
-                tiles.append((i, j, -length))
-        seeds = [(i, j) for i, j in seeds
-                 if free_item[i:i + min_tile].all() and free_doc[j:j + min_tile].all()]
+    runs, tiles = common_runs(item, doc, min_tile), []
+    while len(runs):
+        longest = runs[runs[:, 2] == runs[:, 2].max()]
+        i, j, length = longest[np.lexsort((longest[:, 1], longest[:, 0]))[0]].tolist()
+        tiles.append((i, j, length))
+        runs = without_words(without_words(runs, 0, i, i + length, min_tile), 1, j, j + length, min_tile)
     return tiles
 
 
@@ -145,5 +160,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE
             covered = contamination(sent.value, min_tile, min_coverage)
             return lambda doc_id, text: (doc_id, covered(text))
 
-        found = found.unionByName(map_rows(texts, schema, make).where(F.size("items") > 0))
+        # Written, so that the block can be dropped before the next one is sent.
+        found = found.unionByName(written(map_rows(texts, schema, make).where(F.size("items") > 0), "contaminated"))
+        sent.destroy()
     return found
