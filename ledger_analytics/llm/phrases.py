@@ -7,9 +7,8 @@ smaller than a corpus full of copies.  Chunks overlap by up to three words, so t
 phrase lies whole in the chunk in which it starts, and is counted there alone, once
 for each time that the chunk occurs.
 
-Phrases are counted by length.  A phrase can only be frequent if its first and its last
-part are, so each pass leaves out what the one before it found to be rare.  A
-bit table of fixed size tells it; where bits are shared, rare phrases are counted as
+A phrase can only be frequent if all its parts are.  So words are counted first, then
+pairs of frequent words, and then longer phrases made of frequent pairs.  A bit table of fixed size tells it; where bits are shared, rare phrases are counted as
 well and dropped by their exact count.
 """
 
@@ -148,43 +147,51 @@ def frequent_bits(phrases: DataFrame, n: int) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def count_phrases(dictionary: DataFrame, n: int, frequent) -> DataFrame:
-    """(lang, phrase, count) of the phrases of ``n`` words.
+def count_phrases(dictionary: DataFrame, lengths: list[int], part: int, frequent) -> DataFrame:
+    """(lang, phrase, length, count) of the phrases with these numbers of words.
 
-    ``frequent`` is the broadcast bit table of phrases one word shorter; phrases with
-    a part that is not in it may be missing.
+    ``frequent`` is the broadcast bit table of phrases of ``part`` words; phrases that
+    hold one that is not in it may be missing.  With ``part`` 0 every phrase counts.
     """
     def count(batches):
         for batch in batches:
-            for part in row_slices(batch, SLICE_BYTES):
-                for language, rows in by_language(part):
-                    words = Words(rows.column(1))
-                    number = np.arange(len(words.length))
-                    place = number - np.searchsorted(words.text, words.text)
-                    own, times = (rows.column(i).to_numpy()[words.text] for i in (2, 3))
-                    at = number[(place < own) & (number + n <= words.piece_end)]
-                    encoded = words.array().dictionary_encode()
-                    word, known = encoded.indices.to_numpy(), encoded.dictionary
-                    if n > 1:
-                        digests, table = digests_of(known)[word], frequent.value
-                        for first in (0, 1):
-                            bit = bits_of(language, [digests[at + first + i] for i in range(n - 1)])
-                            at = at[(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                    # Phrases are numbered word by word, so that equal numbers mean equal words.
-                    phrase = np.zeros(len(at), np.int64)
-                    for i in range(n):
-                        _, sample, phrase = np.unique(phrase * len(known) + word[at + i], return_index=True, return_inverse=True)
-                    if len(at):
-                        text = [known.take(pa.array(word[at[sample] + i])) for i in range(n)]
-                        text = pc.binary_join_element_wise(*text, pa.scalar(" ", pa.large_string())) if n > 1 else text[0]
-                        total = np.zeros(len(sample), np.int64)
-                        np.add.at(total, phrase, times[at])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([language] * len(total), pa.string()), text.cast(pa.string()), pa.array(total)],
-                            ["lang", "phrase", "count"])
+            for rows in row_slices(batch, SLICE_BYTES):
+                for language, chunks in by_language(rows):
+                    yield from count_chunks(language, Words(chunks.column(1)), *(chunks.column(i).to_numpy() for i in (2, 3)))
+
+    def count_chunks(language, words, own, times):
+        number = np.arange(len(words.length))
+        first_word = np.append(0, np.cumsum(np.bincount(words.text, minlength=len(own))))[:-1]
+        starts = number - first_word[words.text] < own[words.text]
+        encoded = words.array().dictionary_encode()
+        word, known = encoded.indices.to_numpy(), encoded.dictionary
+        common = np.ones(len(number), bool)
+        if part:
+            digests, at = digests_of(known)[word], number[number + part <= words.piece_end]
+            bit = bits_of(language, [digests[at + i] for i in range(part)])
+            common[:] = False
+            common[at] = frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+        for n in lengths:
+            at = number[starts & common & (number + n <= words.piece_end)]
+            for later in range(1, n - part + 1 if part else 1):
+                at = at[common[at + later]]
+            if not len(at):
+                continue
+            # Phrases are numbered word by word, so that equal numbers mean equal words.
+            phrase = np.zeros(len(at), np.int64)
+            for i in range(n):
+                _, sample, phrase = np.unique(phrase * len(known) + word[at + i], return_index=True, return_inverse=True)
+            text = [known.take(pa.array(word[at[sample] + i])) for i in range(n)]
+            text = pc.binary_join_element_wise(*text, pa.scalar(" ", pa.large_string())) if n > 1 else text[0]
+            total = np.zeros(len(sample), np.int64)
+            np.add.at(total, phrase, times[words.text[at]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(total), pa.string()), text.cast(pa.string()), pa.array(np.full(len(total), n, np.int32)),
+                 pa.array(total)], ["lang", "phrase", "length", "count"])
 
     return dictionary.select("lang", "chunk", "own", "times").mapInArrow(
-        count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        count, "lang string, phrase string, length int, count long").groupBy("lang", "phrase", "length").agg(
+        F.sum("count").alias("count"))
 
 
 def part_of(words: Column, first: Column | int, length: Column | int) -> Column:
@@ -202,15 +209,14 @@ def collocations(docs: DataFrame, top: int = 2_000, least_count: int = LEAST_COU
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     dictionary = written(chunk_dictionary(texts), "chunks")
-    counted, sizes, frequent = [], None, None
-    for n in range(1, LONGEST_PHRASE + 1):
-        counts = count_phrases(dictionary, n, frequent)
-        if n == 1:
-            counts = written(counts, "words")
-            sizes = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-        counted.append(written(counts.where(F.col("count") >= least_count), "frequent-phrases").withColumn("length", F.lit(n)))
-        if n < LONGEST_PHRASE:
-            frequent = docs.sparkSession.sparkContext.broadcast(frequent_bits(counted[-1], n))
+    words = written(count_phrases(dictionary, [1], 0, None), "words")
+    sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    counted = [written(words.where(F.col("count") >= least_count), "frequent-phrases")]
+    # All longer phrases are told from their pairs of words, in one pass.
+    for part, lengths in ((1, [2]), (2, list(range(3, LONGEST_PHRASE + 1)))):
+        frequent = docs.sparkSession.sparkContext.broadcast(frequent_bits(counted[-1], part))
+        counted.append(written(count_phrases(dictionary, lengths, part, frequent).where(
+            F.col("count") >= least_count), "frequent-phrases"))
     counts = reduce(DataFrame.unionByName, counted)
     candidates = counts.where("length > 1").withColumn("words", F.split("phrase", " "))
 
