@@ -31,6 +31,8 @@ CONFIDENT = 0.95
 # What a label given by the other view counts against a reviewer's.
 PSEUDO_WEIGHT = 0.25
 RIDGE = 1.0
+# So many labelled documents, picked by a digest of their ids, are about the most that are learned from.
+MAX_LABELLED = 50_000
 # One labelled document in so many is kept aside for calibration.
 HELD_OUT = 5
 PUNCTUATION = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
@@ -190,7 +192,7 @@ def calibrate(rows: DataFrame, models: tuple[np.ndarray, np.ndarray]) -> list[np
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, threshold: float = 0.5,
-                     label_col: str = "quality", toxic_col: str = "toxic") -> DataFrame:
+                     label_col: str = "quality", toxic_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> DataFrame:
     """(doc_id, text_score, metadata_score, score, clean_score, kept) for every row of ``docs``.
 
     ``docs`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id, a
@@ -198,11 +200,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, t
     probabilities of being good, clean_score that of not being toxic; ``kept``
     needs both.  Null texts are empty, null metadata carries no evidence, of
     several labels of a document the worst counts, and without any labels every
-    score is one half.
+    score is one half.  Of more than ``max_labelled`` labelled documents a random
+    share of about that many is used.
     """
     known = written(labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.min(F.col(label_col).cast("double")).alias("good"),
         F.min(1 - F.col(toxic_col).cast("double")).alias("clean")), "document-labels")
+    share = max_labelled / max(1, known.count())
+    # Small enough to be sent to where the documents are read, so that no text is shuffled.
+    known = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id", F.lit("labelled")), F.lit(1 << 20)) < share * (1 << 20)))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source", "n_chars")
     evidence = docs.sparkSession.sparkContext.broadcast(label_evidence(texts.where(~held).join(known, "doc_id")))
