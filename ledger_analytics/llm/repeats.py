@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ledger_analytics.llm.common import id_and_text, map_rows, written
+from ledger_analytics.session import new_output_dir
 
 LENGTH = 400
 GRAM = 32
@@ -188,7 +189,22 @@ def refine_common(texts: DataFrame) -> DataFrame:
 
     passages = texts.mapInArrow(identify, "passage long, key long, start long, wanted boolean")
     repeated = written(passages.groupBy("passage").count().where("count > 1").select("passage"), "common-passages")
-    return passages.where("wanted").join(repeated, "passage").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    return passages.where("wanted").join(repeated, "passage", "left_semi").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
+def bucketed(df: DataFrame, column: str) -> DataFrame:
+    """``df`` written in as many buckets of ``column`` as a shuffle has partitions.
+
+    Joins on that column read the buckets as they are and shuffle the other side
+    only.  The catalogue needs the table's name no longer than it takes to read it.
+    """
+    spark = df.sparkSession
+    path, count = new_output_dir(spark, "bucketed"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bucketed_{path.rsplit('/', 1)[1]}"
+    df.repartition(count, column).write.option("path", path).bucketBy(count, column).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
@@ -231,8 +247,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     removed runs as (start, end) in bytes, ``kept`` the bytes left.  Null text is
     empty, and shorter texts are kept whole.  Equal rows are copies of each other.
     """
-    texts = id_and_text(docs, id_col, text_col).select(
-        F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("binary").alias("content"))
+    texts = bucketed(id_and_text(docs, id_col, text_col).select(
+        F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("binary").alias("content")), "key")
     found = written(repeated_passages(texts.select("key", "content")), "repeated-passages")
     spans = written(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("found")),
                     "repeated-spans")
