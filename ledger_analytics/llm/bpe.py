@@ -75,12 +75,15 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     texts = id_and_text(docs, id_col, text_col)
     is_long = F.length("text") > chunk
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(ranks)
+    vocabulary = spark.sparkContext.broadcast({"ranks": ranks})
 
     def encoder():
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                                     mergeable_ranks=parse_ranks(vocabulary.value))
-        return lambda *row: (*row[:-1], np.array(encoding.encode_ordinary(row[-1]), "<u4").tobytes())
+        # A worker process keeps the broadcast value, and with it the encoding, for all its tasks.
+        held = vocabulary.value
+        if "encoding" not in held:
+            held["encoding"] = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
+                                                 mergeable_ranks=parse_ranks(held["ranks"]))
+        return lambda *row: (*row[:-1], np.array(held["encoding"].encode_ordinary(row[-1]), "<u4").tobytes())
 
     short = map_rows(texts.where(~is_long), "doc_id long, token_ids binary", encoder)
 
