@@ -28,8 +28,12 @@ def parse_float(value: Column, dtype: str) -> Column:
     return F.when(prefix != "", prefix.try_cast("double").try_cast(dtype))
 
 
-def apply_pricelist_changes(flat: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flattened price list after the batch, and the refused changes."""
+def edit_entries(flat: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries after the batch, not yet renumbered, and the refused changes.
+
+    Stored entries have ``_group`` 0 and their old position as ``_order``, added ones
+    ``_group`` 1 and the seq of their change.
+    """
     sizes = flat.groupBy("section").agg(F.count(F.lit(1)).alias("_size"))
     op, section, field = F.col("op"), F.col("section"), F.col("field")
     is_items = section.isin("male", "female")
@@ -83,13 +87,19 @@ def apply_pricelist_changes(flat: DataFrame, changes: DataFrame) -> tuple[DataFr
           for i, p in enumerate(NEW_ITEM_PRICES)],
         F.when(~item_add, F.lit(NEW_TIER_THRESHOLD)).cast("int").alias("threshold"),
         F.when(~item_add, F.lit(NEW_TIER_PCT)).cast("decimal(5,2)").alias("discount_pct"))
+    return kept.unionByName(added), checked.filter(F.col("reason").isNotNull())
+
+
+def apply_pricelist_changes(flat: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flattened price list after the batch, and the refused changes."""
+    entries, refused = edit_entries(flat, changes)
     order = Window.partitionBy("section").orderBy("_group", "_order")
-    result = (kept.unionByName(added)
+    result = (entries
               .withColumn("position", (F.row_number().over(order) - 1).cast("int"))
               .select(*FLAT_COLUMNS))
     rank = (F.when(F.col("section") == "male", 0).when(F.col("section") == "female", 1)
             .otherwise(2))
-    return result.orderBy(rank, "position"), checked.filter(F.col("reason").isNotNull())
+    return result.orderBy(rank, "position"), refused
 
 
 def renest(flat: DataFrame, updated_at: Column) -> DataFrame:

@@ -15,7 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledger_analytics.session import new_output_dir
+from ledger_analytics.session import new_output_dir, stored
 
 ROWS_PER_BUCKET = 200_000
 
@@ -51,6 +51,29 @@ def running_total(df: DataFrame, key: str, out: str, weight: Column | None = Non
             .drop("_bucket", "_w", "_inside", "_offset"))
 
 
+def running_sums(df: DataFrame, group: str, order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add each of ``sums`` as a running sum within ``group``, in ascending ``order``.
+
+    ``order`` must be unique within a group, and ``df`` cheap to read again.  Rows are
+    dealt into balanced ranges of (group, order), so a group with very many rows spans
+    many tasks.  At most one group of a range began before it; only these groups need
+    the sums of earlier ranges, a table no longer than there are ranges.
+    """
+    ranges = max(1, math.ceil(df.count() / ROWS_PER_BUCKET))
+    dealt = stored(df.repartitionByRange(ranges, group, *order).withColumn("_range", F.spark_partition_id()),
+                   "running-sums")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.groupBy(group, "_range").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+               .select(group, "_range", *[F.sum(name).over(earlier).alias(f"_{name}") for name in sums],
+                       F.count("*").over(earlier).alias("_earlier"))
+               .filter("_earlier > 0").drop("_earlier"))
+    inside = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = dealt.select("*", *[F.sum(value).over(inside).alias(name) for name, value in sums.items()])
+    return summed.join(F.broadcast(carried), [group, "_range"], "left").select(
+        *df.columns, *[(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in sums])
+
+
 def next_ids(df: DataFrame, key: str, start: int, out: str = "id") -> DataFrame:
     """``out`` = ``start`` + rank of the row by ``key`` (1, 2, ...)."""
     return running_total(df, key, "_rank").withColumn(
