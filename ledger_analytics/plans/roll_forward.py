@@ -13,18 +13,23 @@ the input, so a rerun gives the same snapshot.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledger_analytics.operators import change_log as CL
 from ledger_analytics.operators import details as D
+from ledger_analytics.operators import orders as O
 from ledger_analytics.operators import staff as ST
 from ledger_analytics.operators import updates as U
+from ledger_analytics.operators.pricing import flatten_pricelist
 from ledger_analytics.operators.quality import check_constraints
 from ledger_analytics.plans.changes import edit_pricelist
 from ledger_analytics.plans.ingest import ingest_feed, ingested_ledger
 from ledger_analytics.session import new_output_dir
 from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
 from ledger_analytics.sources.ledger import load_ledger, read_feed
+from ledger_analytics.sources.pricelist import read_pricelist
 
 
 def roll_forward(spark: SparkSession, path: str, out: str) -> str:
@@ -60,3 +65,45 @@ def roll_forward(spark: SparkSession, path: str, out: str) -> str:
 def roll_forward_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Details of every sale, old and new, after all change feeds."""
     return D.sale_details(load_ledger(spark, roll_forward(spark, path, new_output_dir(spark, "ledger-snapshots"))))
+
+
+def change_log(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """What ``roll_forward`` from ``path`` to ``out`` added and changed, and by which request.
+
+    Undoing all logged changes in the new snapshot gives the old staff, services,
+    customers, sales and lines again.
+    """
+    old, new = load_ledger(spark, path), load_ledger(spark, out)
+
+    def requests(feed: str) -> tuple[DataFrame, DataFrame]:
+        return read_feed(spark, path, feed), read_back(spark, f"{out}/_work/{feed}", "quarantine")
+
+    ingest = f"{out}/_work/order_feed/_ingest"
+    orders = O.accepted(read_back(spark, ingest, "validated_requests"))
+    new_sales = read_back(spark, ingest, "new_sales").select(F.col("sale_id").alias("id"), "seq")
+    new_lines = read_back(spark, ingest, "new_lines").select(F.col("item_id").alias("id"), "seq")
+    new_staff, staff = CL.staff_requests(old.users, *requests("staff_changes"))
+    new_services, services = CL.service_requests(old.services, *requests("service_changes"))
+    new_customers, customers = CL.customer_requests(old.customers, new.customers, orders)
+    sales = CL.sale_requests(read_feed(spark, path, "payment_updates"))
+    lines = CL.line_requests(*requests("item_edits"))
+    return reduce(DataFrame.unionByName, [
+        CL.added_rows("staff_users", "staff_changes", new_staff),
+        CL.added_rows("service_catalog", "service_changes", new_services),
+        CL.added_rows("customers", "order_feed", new_customers),
+        CL.added_rows("sale_headers", "order_feed", new_sales),
+        CL.added_rows("sale_items", "order_feed", new_lines),
+        CL.changed_values("staff_users", "staff_changes", staff, old.users, new.users),
+        CL.changed_values("service_catalog", "service_changes", services, old.services, new.services),
+        CL.changed_values("customers", "order_feed", customers, old.customers, new.customers),
+        CL.changed_values("sale_headers", "payment_updates", sales, old.sales, new.sales),
+        CL.changed_values("sale_items", "item_edits", lines, old.items, new.items),
+        CL.changed_pricelist(*[flatten_pricelist(read_pricelist(spark, ledger.pricelist_docs))
+                               for ledger in (old, new)])])
+
+
+def ledger_change_log(spark: SparkSession, path: str) -> DataFrame:
+    """Roll the ledger forward and keep the log of all changes with the new snapshot."""
+    out = roll_forward(spark, path, new_output_dir(spark, "ledger-snapshots"))
+    write_table(change_log(spark, path, out), out, "change_log")
+    return read_back(spark, out, "change_log")
