@@ -58,24 +58,27 @@ def pseudonymise_orders(feed: DataFrame, secret: str) -> DataFrame:
     ``items`` that are no list, or lines that are no object, become null.  So does an
     address that is not text, which the ledger ignores.
     """
-    document = feed.select("seq", "event_ts", "staff_id", J.document(feed.sparkSession, F.col("body")).alias("v"))
     v = F.col("v")
     null = F.parse_json(F.lit("null"))
     address, items = J.field(v, "customer_address"), J.field(v, "items")
+    parsed = feed.select("seq", "event_ts", "staff_id", J.document(feed.sparkSession, F.col("body")).alias("v")).select(
+        "*", F.try_variant_get(items, "$", "array<variant>").alias("lines"))
 
     def line(x: Column) -> Column:
-        return F.when(J.is_object(x), F.parse_json(_json(
+        return F.when(J.is_object(x), F.struct(
             *[J.field(x, name).alias(name) for name in LINE_VALUES],
-            _coded(J.field(x, "description"), "description", secret).alias("description")))).otherwise(null)
-
-    lines = F.transform(F.try_variant_get(items, "$", "array<variant>"), line)
-    body = _json(
-        _coded(J.field(v, "customer_name"), "name", secret).alias("customer_name"),
-        _coded(J.field(v, "customer_phone"), "phone", secret).alias("customer_phone"),
-        F.when(J.is_string(address), _coded(address, "address", secret))
-        .when(address.isNotNull(), null).alias("customer_address"),
-        F.when(items.isNotNull(), F.coalesce(lines.cast("variant"), null)).alias("items"),
-        J.field(v, "payment_status").alias("payment_status"),
-        J.field(v, "payment_method").alias("payment_method"))
-    return document.select("seq", "event_ts", "staff_id",
-                           F.when(J.is_object(v), body).otherwise("").alias("body"))
+            _coded(J.field(x, "description"), "description", secret).alias("description")))
+
+    def body(lines: Column) -> Column:
+        return _json(
+            _coded(J.field(v, "customer_name"), "name", secret).alias("customer_name"),
+            _coded(J.field(v, "customer_phone"), "phone", secret).alias("customer_phone"),
+            F.when(J.is_string(address), _coded(address, "address", secret))
+            .when(address.isNotNull(), null).alias("customer_address"),
+            lines.alias("items"),
+            J.field(v, "payment_status").alias("payment_status"),
+            J.field(v, "payment_method").alias("payment_method"))
+
+    return parsed.select("seq", "event_ts", "staff_id", F.when(~J.is_object(v), "").when(
+        F.col("lines").isNull() & items.isNotNull(), body(null)).otherwise(
+        body(F.transform("lines", line))).alias("body"))
