@@ -13,7 +13,6 @@ the input, so a rerun gives the same snapshot.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,9 +25,9 @@ from ledger_analytics.operators.pricing import flatten_pricelist
 from ledger_analytics.operators.quality import check_constraints
 from ledger_analytics.plans.changes import edit_pricelist
 from ledger_analytics.plans.ingest import ingest_feed, ingested_ledger
-from ledger_analytics.session import new_output_dir
+from ledger_analytics.session import new_output_dir, stored
 from ledger_analytics.sinks.snapshot import read_back, write_ledger, write_table
-from ledger_analytics.sources.ledger import load_ledger, read_feed
+from ledger_analytics.sources.ledger import load_ledger, read_feed, table_path
 from ledger_analytics.sources.pricelist import read_pricelist
 
 
@@ -68,10 +67,12 @@ def roll_forward_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def change_log(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """What ``roll_forward`` from ``path`` to ``out`` added and changed, and by which request.
+    """Log in ``out`` what ``roll_forward`` from ``path`` to ``out`` added and changed,
+    and by which request.
 
     Undoing all logged changes in the new snapshot gives the old staff, services,
-    customers, sales and lines again.
+    customers, sales and lines again.  The log is written table by table, as one plan
+    over all of them would take much of the driver's memory.
     """
     old, new = load_ledger(spark, path), load_ledger(spark, out)
 
@@ -87,7 +88,8 @@ def change_log(spark: SparkSession, path: str, out: str) -> DataFrame:
     new_customers, customers = CL.customer_requests(old.customers, new.customers, orders)
     sales = CL.sale_requests(read_feed(spark, path, "payment_updates"))
     lines = CL.line_requests(*requests("item_edits"))
-    return reduce(DataFrame.unionByName, [
+    pricelist = flatten_pricelist(read_pricelist(spark, old.pricelist_docs))
+    for part in (
         CL.added_rows("staff_users", "staff_changes", new_staff),
         CL.added_rows("service_catalog", "service_changes", new_services),
         CL.added_rows("customers", "order_feed", new_customers),
@@ -98,12 +100,13 @@ def change_log(spark: SparkSession, path: str, out: str) -> DataFrame:
         CL.changed_values("customers", "order_feed", customers, old.customers, new.customers),
         CL.changed_values("sale_headers", "payment_updates", sales, old.sales, new.sales),
         CL.changed_values("sale_items", "item_edits", lines, old.items, new.items),
-        CL.changed_pricelist(*[flatten_pricelist(read_pricelist(spark, ledger.pricelist_docs))
-                               for ledger in (old, new)])])
+        CL.changed_pricelist(stored(pricelist, "old-pricelist"),
+                             read_back(spark, f"{out}/_work/pricelist_changes", "pricelist_flat")),
+    ):
+        part.write.mode("append").parquet(table_path(out, "change_log"))
+    return read_back(spark, out, "change_log")
 
 
 def ledger_change_log(spark: SparkSession, path: str) -> DataFrame:
     """Roll the ledger forward and keep the log of all changes with the new snapshot."""
-    out = roll_forward(spark, path, new_output_dir(spark, "ledger-snapshots"))
-    write_table(change_log(spark, path, out), out, "change_log")
-    return read_back(spark, out, "change_log")
+    return change_log(spark, path, roll_forward(spark, path, new_output_dir(spark, "ledger-snapshots")))
