@@ -1,10 +1,15 @@
 """Order-feed validation, customer upsert and ingest agree with a sequential model."""
 
+from datetime import datetime
+
 import pytest
 
 import feed_model as M
+from ledger_analytics.operators.orders import validate_orders
 from ledger_analytics.operators.sequence import running_total
 from ledger_analytics.plans import ingest as P
+from ledger_analytics.schemas import ORDER_FEED
+from ledger_analytics.session import stored
 from ledger_analytics.sources.ledger import load_ledger
 
 
@@ -80,3 +85,19 @@ def test_running_total_over_many_buckets(spark, monkeypatch):
     assert got == want
     ranks = {r.k: r.id for r in sequence.next_ids(df, "k", 100).collect()}
     assert ranks == {k: 100 + i for i, k in enumerate(sorted(keys), 1)}
+
+
+def test_large_feed_is_validated_without_a_shuffle_of_all_bodies(spark, sf_dir):
+    # Made-up bodies; some requests came more than once.
+    rows = [(seq, datetime(2025, 1, 1), 1, f"body {seq}") for seq in (*range(40), 7, 7, 9)]
+    feed = stored(spark.createDataFrame(rows, ORDER_FEED).repartition(
+        2 * spark.sparkContext.defaultParallelism), "made-up-feed")
+    ledger = load_ledger(spark, sf_dir)
+    checked = validate_orders(feed, ledger.users, ledger.services)
+    assert sorted((r.seq, r.body, r.reason) for r in checked.collect()) == sorted(
+        {(r[0], r[3], "malformed") for r in rows})
+    plan = checked._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan
+    # Only repeated requests are grouped, next to the list of service ids.
+    grouped = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert grouped.count("Aggregate [seq") == 1 and grouped.count("LeftSemi") == 1
