@@ -27,7 +27,8 @@ def nested_lines(items: DataFrame, services: DataFrame, line_type: T.StructType,
                  service_join: str = "inner") -> DataFrame:
     """(sale_id, items): each sale's lines as a list ordered by line id."""
     names = services.select(F.col("id").alias("service_id"), F.col("name").alias("service_name"))
-    lines = items.join(names, "service_id", service_join).withColumnRenamed("id", "item_id")
+    # Lines are gathered by sale before they get the longer service names.
+    lines = items.repartition("sale_id").join(names, "service_id", service_join).withColumnRenamed("id", "item_id")
     struct = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in line_type.fields])
     return lines.groupBy("sale_id").agg(F.sort_array(F.collect_list(struct)).alias("items"))
 
@@ -53,9 +54,9 @@ def sale_details(ledger: Ledger, sale_ids=None) -> DataFrame:
     staff = ledger.users.select(
         F.col("id").alias("staff_id"), F.col("full_name").alias("staff_name"),
         F.col("address").alias("staff_address"), F.col("phone").alias("staff_phone"))
-    headers = sales.join(customers, "customer_id").join(staff, "staff_id")
     lines = nested_lines(items, ledger.services, DETAIL_LINE)
-    return _with_lines(headers, lines, DETAIL_LINE).select(
+    # The few staff members come last, so that their contacts are not shuffled with each sale.
+    return _with_lines(sales.join(customers, "customer_id"), lines, DETAIL_LINE).join(staff, "staff_id").select(
         "id", "total_amount", "payment_status", "payment_date", "payment_method", "created_at",
         "customer_name", "customer_phone", "customer_address", "staff_name", "staff_address",
         "staff_phone", "items")

@@ -6,6 +6,7 @@ import re
 import pytest
 
 import feed_model as M
+from ledger_analytics.operators import updates
 from ledger_analytics.plans import changes as P
 
 D = decimal.Decimal
@@ -246,3 +247,12 @@ def test_long_chain_of_staff_changes(spark, monkeypatch, block):
     assert {r.id: r.asDict() for r in got.collect()} == want
     assert {r.seq: r.reason for r in rejects.collect()} == dict(refused)
     assert len(refused) >= n
+
+
+def test_few_rows_are_looked_up_in_the_changes(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) id", "id % 7 v")
+    changed = [3, 64, 8191, 19_999]
+    named, others = updates.split_by_ids(rows, spark.createDataFrame([(i,) for i in changed], "id long"))
+    found = {r.id for r in named.collect()}
+    assert found >= set(changed) and len(found) < 100
+    assert named.unionByName(others).exceptAll(rows).isEmpty() and named.count() + others.count() == 20_000
