@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 
 import feed_model as M
+from ledger_analytics.operators import orders
 from ledger_analytics.operators.orders import validate_orders
-from ledger_analytics.operators.sequence import running_total
+from ledger_analytics.operators.sequence import next_ids, running_total
 from ledger_analytics.plans import ingest as P
 from ledger_analytics.schemas import ORDER_FEED
 from ledger_analytics.session import stored
-from ledger_analytics.sources.ledger import load_ledger
+from ledger_analytics.sources.ledger import load_ledger, read_feed
 
 
 @pytest.fixture(scope="module", params=["sf", "odd"])
@@ -101,3 +102,18 @@ def test_large_feed_is_validated_without_a_shuffle_of_all_bodies(spark, sf_dir):
     # Only repeated requests are grouped, next to the list of service ids.
     grouped = checked._jdf.queryExecution().optimizedPlan().toString()
     assert grouped.count("Aggregate [seq") == 1 and grouped.count("LeftSemi") == 1
+
+
+def test_sales_are_numbered_without_their_other_columns(spark, sf_dir, tmp_path, monkeypatch):
+    numbered = []
+
+    def record(df, *args):
+        numbered.append(df.columns)
+        return next_ids(df, *args)
+
+    monkeypatch.setattr(orders, "next_ids", record)
+    ledger = load_ledger(spark, sf_dir)
+    validated = P.validate(spark, ledger, read_feed(spark, sf_dir, "order_feed"), str(tmp_path))
+    accepted = orders.accepted(validated)
+    sales = orders.new_sales(accepted, ledger.customers, 10)
+    assert sales.count() == accepted.count() and numbered == [["seq", "customer_phone"]]
