@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledger_analytics.operators.updates import split_by_ids
 from ledger_analytics.sources.feeds import parse_order_feed
 from ledger_analytics.sources.ledger import Ledger
 
@@ -51,11 +52,15 @@ def people(customers: DataFrame) -> DataFrame:
 
 
 def merge_people(ledger: Ledger, persons: DataFrame) -> Ledger:
-    """``ledger`` with one customer per person, to whom all the person's sales move."""
+    """``ledger`` with one customer per person, to whom all the person's sales move.
+
+    Only sales of customers with duplicates are shuffled to find the kept id.
+    """
     moved = persons.where(F.size("merged_ids") > 1).select(
         F.explode("merged_ids").alias("customer_id"), F.col("id").alias("kept_id"))
-    sales = ledger.sales.join(moved, "customer_id", "left").withColumn(
-        "customer_id", F.coalesce("kept_id", "customer_id")).select(ledger.sales.columns)
+    possible, others = split_by_ids(ledger.sales, moved, "customer_id")
+    sales = possible.join(moved, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")).select(ledger.sales.columns).unionByName(others)
     return replace(ledger, customers=persons.drop("merged_ids"), sales=sales)
 
 

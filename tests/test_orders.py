@@ -3,14 +3,18 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import feed_model as M
 from ledger_analytics.operators import orders
+from ledger_analytics.operators.customers import merge_people, people
 from ledger_analytics.operators.orders import validate_orders
 from ledger_analytics.operators.sequence import next_ids, running_total
 from ledger_analytics.plans import ingest as P
 from ledger_analytics.schemas import ORDER_FEED
 from ledger_analytics.session import stored
+from ledger_analytics.sinks.snapshot import items_with_month
+from ledger_analytics.sources.feeds import LINE_AS_TEXT
 from ledger_analytics.sources.ledger import load_ledger, read_feed
 
 
@@ -117,3 +121,49 @@ def test_sales_are_numbered_without_their_other_columns(spark, sf_dir, tmp_path,
     accepted = orders.accepted(validated)
     sales = orders.new_sales(accepted, ledger.customers, 10)
     assert sales.count() == accepted.count() and numbered == [["seq", "customer_phone"]]
+
+
+def test_lines_are_numbered_across_ranges_of_requests(spark, monkeypatch):
+    # Made-up requests of 1 to 3 lines, with gaps between their numbers.
+    line = ("3", "Shirt", "2", None, "10.00", "20.00", "")
+    rows = [(7 * n, datetime(2025, 1 + n % 3, 1), [line] * (1 + n % 3)) for n in range(60)]
+    requests = spark.createDataFrame(rows, f"seq long, event_ts timestamp_ntz, items array<{LINE_AS_TEXT}>")
+    sales = spark.createDataFrame([(seq, 500 + n) for n, (seq, _, _) in enumerate(rows)], "seq long, sale_id long")
+    for name, value in {"coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1"}.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    ranges = []
+    monkeypatch.setattr(orders, "stored", lambda df, kind: ranges.append(stored(df, kind)) or ranges[-1])
+    try:
+        lines = orders.new_lines(requests, sales, 1000)
+        got = sorted((r.item_id, r.seq, r.line_no, r.sale_id, r.sale_month, r.total_pieces) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert ranges[0].select(F.shiftright("_order", 33)).distinct().count() > 1
+    want = [(seq, k + 1, 500 + n, f"{ts:%Y-%m}", 1) for n, (seq, ts, items) in enumerate(rows) for k in range(len(items))]
+    assert got == [(1001 + i, *row) for i, row in enumerate(want)]
+
+
+def test_lines_are_shuffled_once_to_find_their_month(spark):
+    # Made-up sales and lines; one line has no sale.
+    sales = spark.createDataFrame([(n, datetime(2025, 1 + n % 12, 3)) for n in range(50)], "id long, created_at timestamp_ntz")
+    items = spark.createDataFrame([(n, n // 3, "Shirt") for n in range(151)], "id long, sale_id long, item_type string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = items_with_month(items, sales)
+        assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, found.collect())) == [
+        (n, n // 3, "Shirt", f"2025-{1 + n // 3 % 12:02}" if n < 150 else None) for n in range(151)]
+
+
+def test_only_sales_of_duplicate_customers_look_up_the_kept_one(spark, sf_dir):
+    ledger = load_ledger(spark, sf_dir)
+    persons = stored(people(ledger.customers), "people")
+    merged = merge_people(ledger, persons).sales
+    kept = {old: r.id for r in persons.collect() for old in r.merged_ids}
+    assert {r.id: r.customer_id for r in merged.collect()} == {
+        r.id: kept.get(r.customer_id, r.customer_id) for r in ledger.sales.collect()}
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
